@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
 from tributary.plans.common import start_run, topic_messages
+from tributary.sinks.csvfiles import csv_export as write_csv
+from tributary.sinks.csvfiles import csv_read_back
 from tributary.sinks.tables import write_and_read
 from tributary.sources.relational import RelationalStore
 
@@ -288,3 +290,16 @@ def star_schema(orders: DataFrame, store: RelationalStore, insert_ts: Column) ->
     store.write(ops.dim_products(fact, insert_ts), "dim_products", "overwrite")
     store.write(ops.daily_revenue(fact, insert_ts), "daily_revenue", "overwrite")
     return {name: store.read(spark, name) for name in ("fact_orders", "dim_users", "dim_products", "daily_revenue")}
+
+
+FACT_CSV_SCHEMA = (
+    "order_id string, user_id string, product_id string, order_amount double, order_ts timestamp, order_date date"
+)
+
+
+def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the fact table as CSV with a header; returns the rows parsed back from the files."""
+    folder, insert_ts = start_run(spark, "csv_export")
+    fact = fact_rows(spark, tables_dir, insert_ts).select(*ops.FACT_COLUMNS)
+    write_csv(fact, f"{folder}/fact_orders_csv")
+    return csv_read_back(spark, f"{folder}/fact_orders_csv", FACT_CSV_SCHEMA)
