@@ -24,7 +24,8 @@ def parse_json(text: Column) -> Column:
 
 
 def json_path(*parts: str | int) -> str:
-    """A VARIANT path: names are object keys (dots allowed inside), integers are array positions."""
+    """A VARIANT path: names are object keys (dots allowed inside), integers are array positions;
+    no parts is the whole value."""
     out = "$"
     for p in parts:
         out += f"[{p}]" if isinstance(p, int) else "['" + p.replace("'", "\\'") + "']"

@@ -30,6 +30,7 @@ class Topic:
     bootstrap_servers: str | None = None
     glob: str | None = None
     partitions: int = 3
+    max_files_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -82,8 +83,9 @@ def stream_topic(
     reader = spark.readStream.schema(MESSAGE)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    max_files = max_files_per_trigger or topic.max_files_per_trigger
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(topic.path)
     if starting_offsets == "latest":
         started = dt.datetime.now(dt.timezone.utc)
