@@ -64,3 +64,8 @@ def stage_for_write(df: DataFrame, partitions: int = 10, writers: int = 5) -> It
         yield staged.coalesce(writers)
     finally:
         staged.unpersist()
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """Any ``n`` rows of ``df``, or the first ``n`` in ``order_by`` order (a bounded top-k)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

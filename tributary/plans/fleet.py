@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import fleet as ops
-from tributary.plans.common import start_run, table, topic_messages
-from tributary.sinks.tables import write_and_read
+from tributary.plans.common import landed_topic, start_run, table, topic_messages
+from tributary.schemas import POSITION_EVENT
+from tributary.sinks.keyed import KeyedTable
+from tributary.sinks.topics import publish, to_messages
+from tributary.sources.topics import Topic, read_topic, stream_topic
+from tributary.streaming import drain, keyed_state_stream
 
 POSITION_TOPIC = "busLine"
 POSITION_TABLE = "position_messages"
@@ -141,3 +145,69 @@ def route_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_run(spark, "route_positions")
     ticks = ops.vehicle_ticks(table(spark, tables_dir, "events"))
     return ops.route_positions(ticks, table(spark, tables_dir, "bus_routes"))
+
+
+# ---- streams -------------------------------------------------------------------------------------
+
+LATEST_ORDER = ["event_time", "key", "latitude", "longitude"]
+
+
+def stream_positions(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """The ``busLine`` topic as a stream: ``topic`` when given, else the messages landed in the folder."""
+    return stream_topic(spark, topic or landed_topic(tables_dir, POSITION_TOPIC, POSITION_TABLE))
+
+
+def position_table(folder: str) -> KeyedTable:
+    """The keyed table of current positions, one row per vehicle, the latest event winning."""
+    return KeyedTable(f"{folder}/positions", "busId", ops.POSITION_COLUMNS, LATEST_ORDER)
+
+
+def run_live_positions(decoded: DataFrame, folder: str) -> DataFrame:
+    """Keep the latest position per vehicle as streaming state and upsert the changed vehicles of
+    each micro-batch into the keyed position table; returns the table once the input is drained."""
+    table_ = position_table(folder)
+    drain(keyed_state_stream(ops.latest_positions(decoded), table_, f"{folder}/checkpoints/positions"))
+    return table_.read(decoded.sparkSession)
+
+
+def live_positions_stream(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Current position of every vehicle, maintained from the stream."""
+    folder, _ = start_run(spark, "live_positions_stream")
+    decoded = ops.decode_positions(stream_positions(spark, tables_dir, topic), keep=[])
+    return run_live_positions(decoded, folder)
+
+
+def fleet_live_positions(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Current positions of the tracked vehicles, maintained from the stream in a keyed table."""
+    folder, _ = start_run(spark, "fleet_live_positions")
+    decoded = ops.decode_positions(stream_positions(spark, tables_dir, topic), keep=[])
+    return run_live_positions(ops.tracked_positions(decoded, ops.TRACKED_VEHICLES), folder)
+
+
+def publish_positions(spark: SparkSession, tables_dir: str, topic: Topic) -> None:
+    """Place every tick on its route and publish it to the topic as JSON without a message key."""
+    ticks = ops.vehicle_ticks(table(spark, tables_dir, "events"))
+    positions = ops.route_positions(ticks, table(spark, tables_dir, "bus_routes"))
+    publish(to_messages(positions, ["busId", "key", "timestamp", "latitude", "longitude"]), topic)
+
+
+def fleet_position_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the route positions to ``busLine``; returns the topic's messages decoded."""
+    folder, _ = start_run(spark, "fleet_position_publish")
+    topic = Topic(POSITION_TOPIC, path=f"{folder}/topic")
+    publish_positions(spark, tables_dir, topic)
+    payload = F.from_json(F.col("value").cast("string"), POSITION_EVENT)
+    return read_topic(spark, topic).select(payload.alias("p")).select("p.*")
+
+
+def fleet_ticks_to_live_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks to route positions on ``busLine``, read back as a stream into the keyed table of the
+    tracked vehicles' current positions."""
+    folder, _ = start_run(spark, "fleet_ticks_to_live_positions")
+    topic = Topic(POSITION_TOPIC, path=f"{folder}/topic")
+    publish_positions(spark, tables_dir, topic)
+    decoded = ops.decode_positions(stream_topic(spark, topic), keep=[])
+    placed = ops.tracked_positions(decoded, ops.TRACKED_VEHICLES).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+    return run_live_positions(placed, folder)

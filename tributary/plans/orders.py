@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
+from tributary.operators.nested import preview
 from tributary.plans.common import start_run, topic_messages
 from tributary.sinks.csvfiles import csv_export as write_csv
 from tributary.sinks.csvfiles import csv_read_back
@@ -303,3 +304,9 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = fact_rows(spark, tables_dir, insert_ts).select(*ops.FACT_COLUMNS)
     write_csv(fact, f"{folder}/fact_orders_csv")
     return csv_read_back(spark, f"{folder}/fact_orders_csv", FACT_CSV_SCHEMA)
+
+
+def table_preview(spark: SparkSession, tables_dir: str, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """Any ``n`` order messages (``partition, offset, topic``), or the first ``n`` in a given order."""
+    start_run(spark, "table_preview")
+    return preview(order_messages(spark, tables_dir).select("partition", "offset", "topic"), n, order_by)
