@@ -1,8 +1,10 @@
 """Strictly typed access to fields of JSON text.
 
-``from_json`` is lenient: it turns a JSON number into text and a quoted number into a double. The
-pipelines need the opposite - a field whose JSON type is not the declared one counts as missing - so
-payloads are parsed once into a VARIANT and each field is taken only when its JSON type fits.
+``from_json`` alone is lenient: it turns a JSON number into text and a quoted special value into a
+double. The pipelines need the opposite - a field whose JSON type is not the declared one counts as
+missing. So the top-level fields are read by ``from_json`` as VARIANT values (one parse, JVM-side),
+and each is kept only when its JSON type fits. Nested documents are parsed into one VARIANT and read
+by path with the same checks.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type names that schema_of_variant reports for JSON integers and for any JSON number.
+# Type names that schema_of_variant reports for JSON integers and for other JSON numbers.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 
@@ -23,6 +25,20 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def json_object_fields(text: Column, names: list[str]) -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANT values.
+
+    A field that is absent is null; a null, empty, malformed or non-object text gives all nulls.
+    """
+    schema = ", ".join("`" + n.replace("`", "``") + "` variant" for n in names)
+    return F.from_json(text, schema)
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is a well-formed JSON object."""
+    return F.json_object_keys(text).isNotNull()
+
+
 def json_path(*parts: str | int) -> str:
     """A VARIANT path: names are object keys (dots allowed inside), integers are array positions;
     no parts is the whole value."""
@@ -40,37 +56,61 @@ def _field(v: Column, name: str | tuple) -> Column:
     return F.try_variant_get(v, _path(name), "variant")
 
 
+def variant_type(c: Column) -> Column:
+    """JSON type name of a VARIANT value (``STRING``, ``BIGINT``, ``DECIMAL(4,2)``, ``VOID`` for null)."""
+    return F.schema_of_variant(c)
+
+
+def _is_number(t: Column) -> Column:
+    return t.isin(_INTEGER_TYPES + _FLOAT_TYPES) | t.startswith("DECIMAL")
+
+
+def variant_string(c: Column) -> Column:
+    """The value when it is a JSON string, else null."""
+    return F.when(variant_type(c) == "STRING", c.cast("string"))
+
+
+def variant_bigint(c: Column) -> Column:
+    """The value when it is a JSON integer that fits a BIGINT, else null."""
+    return F.when(variant_type(c).isin(_INTEGER_TYPES), c.cast("bigint"))
+
+
+def variant_double(c: Column) -> Column:
+    """The value as a double when it is any JSON number (integers included), else null."""
+    return F.when(_is_number(variant_type(c)), c.cast("double"))
+
+
+def variant_text(c: Column) -> Column:
+    """A string as is, a number or boolean as its JSON text, anything else null."""
+    t = variant_type(c)
+    return F.when(t == "STRING", c.cast("string")).when(_is_number(t) | (t == "BOOLEAN"), F.to_json(c))
+
+
 def json_field_type(v: Column, name: str | tuple) -> Column:
-    """JSON type name of field ``name`` of object ``v`` (``STRING``, ``BIGINT``, ``VOID`` for null ...)."""
-    return F.schema_of_variant(_field(v, name))
+    """JSON type name of field ``name`` of a parsed document ``v``."""
+    return variant_type(_field(v, name))
 
 
 def json_is_object(v: Column) -> Column:
-    """True when the parsed value is a JSON object, false for any other parsed value, null when unparsed."""
-    return F.schema_of_variant(v).startswith("OBJECT")
+    """True when a parsed value is a JSON object, false for any other parsed value, null when unparsed."""
+    return variant_type(v).startswith("OBJECT")
 
 
 def json_string(v: Column, name: str | tuple) -> Column:
-    """Field ``name`` when it is a JSON string, else null."""
-    return F.when(json_field_type(v, name) == "STRING", F.try_variant_get(v, _path(name), "string"))
+    """Field ``name`` of a parsed document when it is a JSON string, else null."""
+    return variant_string(_field(v, name))
 
 
 def json_bigint(v: Column, name: str | tuple) -> Column:
-    """Field ``name`` when it is a JSON integer that fits a BIGINT, else null."""
-    return F.when(json_field_type(v, name).isin(_INTEGER_TYPES), F.try_variant_get(v, _path(name), "bigint"))
+    """Field ``name`` of a parsed document when it is a JSON integer that fits a BIGINT, else null."""
+    return variant_bigint(_field(v, name))
 
 
 def json_double(v: Column, name: str | tuple) -> Column:
-    """Field ``name`` as a double when it is any JSON number (integers included), else null."""
-    t = json_field_type(v, name)
-    is_number = t.isin(_INTEGER_TYPES + _FLOAT_TYPES) | t.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(v, _path(name), "double"))
+    """Field ``name`` of a parsed document as a double when it is a JSON number, else null."""
+    return variant_double(_field(v, name))
 
 
 def json_number_or_text(v: Column, name: str | tuple) -> Column:
-    """Field ``name`` as text: a string as is, a number or boolean as its JSON text, else null."""
-    t = json_field_type(v, name)
-    return F.when(t == "STRING", F.try_variant_get(v, _path(name), "string")).when(
-        t.isin(_INTEGER_TYPES + _FLOAT_TYPES + ["BOOLEAN"]) | t.startswith("DECIMAL"),
-        F.to_json(_field(v, name)),
-    )
+    """Field ``name`` of a parsed document as text: a string as is, a number or boolean as JSON text."""
+    return variant_text(_field(v, name))

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import event_key, lat_lon, payload_text, position_time, position_time_text
-from tributary.functions.jsonfields import json_double, json_is_object, json_string, parse_json
+from tributary.functions.jsonfields import is_json_object
+from tributary.operators.jsontext import decode_json_text
 from tributary.operators.sequences import row_sequence, time_bucket
-from tributary.schemas import ROUTE_DOC
+from tributary.schemas import POSITION_EVENT, ROUTE_DOC
 
 POSITION_COLUMNS = ["busId", "key", "event_time", "latitude", "longitude"]
 TRACKED_VEHICLES = ["001", "002", "003"]  # the vehicles the live map follows
 
-_DOC = "__doc"
 
 
 def decode_positions(messages: DataFrame, keep: list[str] | None = None, with_object_flag: bool = False) -> DataFrame:
@@ -29,17 +29,17 @@ def decode_positions(messages: DataFrame, keep: list[str] | None = None, with_ob
     (the session zone of the jobs). Any other type or form is null; an unreadable value gives nulls.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = messages.select(*keep, parse_json(payload_text(F.col("value"))).alias(_DOC))
-    doc = F.col(_DOC)
-    extra = [F.coalesce(json_is_object(doc), F.lit(False)).alias("__is_object")] if with_object_flag else []
-    return parsed.select(
+    text = payload_text(F.col("value"))
+    extra = [is_json_object(text).alias("__is_object")] if with_object_flag else []
+    decoded = decode_json_text(messages, text, POSITION_EVENT, keep, extra=extra, rename={"timestamp": "__time_text"})
+    return decoded.select(
         *keep,
-        json_string(doc, "busId").alias("busId"),
-        json_string(doc, "key").alias("key"),
-        position_time(json_string(doc, "timestamp")).alias("event_time"),
-        json_double(doc, "latitude").alias("latitude"),
-        json_double(doc, "longitude").alias("longitude"),
-        *extra,
+        "busId",
+        "key",
+        position_time(F.col("__time_text")).alias("event_time"),
+        "latitude",
+        "longitude",
+        *(["__is_object"] if with_object_flag else []),
     )
 
 
@@ -52,7 +52,7 @@ def position_rejects(messages: DataFrame) -> DataFrame:
     """
     decoded = decode_positions(messages, with_object_flag=True)
     reason = (
-        F.when(~F.col("__is_object"), F.lit("value"))
+        F.when(~F.coalesce(F.col("__is_object"), F.lit(False)), F.lit("value"))
         .when(F.col("busId").isNull(), F.lit("busId"))
         .when(F.col("event_time").isNull(), F.lit("timestamp"))
         .when(F.col("latitude").isNull(), F.lit("latitude"))
@@ -68,7 +68,10 @@ def tracked_positions(decoded: DataFrame, bus_ids: list[str] | None = None) -> D
 
 def _latest_struct() -> Column:
     # Struct order compares field by field with null lowest: event time, then key, then coordinates.
-    return F.max(F.struct("event_time", "key", "latitude", "longitude")).alias("__latest")
+    # Rows without a vehicle are left out inside the aggregate rather than by a filter, which the
+    # optimizer would push under the decoding and so parse every payload twice.
+    row = F.struct("event_time", "key", "latitude", "longitude")
+    return F.max(F.when(F.col("busId").isNotNull(), row)).alias("__latest")
 
 
 def latest_positions(decoded: DataFrame) -> DataFrame:
@@ -77,17 +80,15 @@ def latest_positions(decoded: DataFrame) -> DataFrame:
     Rows without a vehicle id are dropped. The result does not depend on arrival order, and works on
     a stream too (update mode), where the state holds one row per vehicle and never expires.
     """
-    latest = decoded.where(F.col("busId").isNotNull()).groupBy("busId").agg(_latest_struct())
+    latest = decoded.groupBy("busId").agg(_latest_struct()).where(F.col("__latest").isNotNull())
     return latest.select("busId", "__latest.key", "__latest.event_time", "__latest.latitude", "__latest.longitude")
 
 
 def arrival_order_positions(decoded: DataFrame) -> DataFrame:
     """One row per vehicle: the last message to arrive (arrival time, then partition, then offset)."""
-    chosen = F.max_by(
-        F.struct("partition", "offset", "key", "event_time", "latitude", "longitude"),
-        F.struct("timestamp", "partition", "offset"),
-    ).alias("__last")
-    latest = decoded.where(F.col("busId").isNotNull()).groupBy("busId").agg(chosen)
+    row = F.struct("partition", "offset", "key", "event_time", "latitude", "longitude")
+    chosen = F.max_by(F.when(F.col("busId").isNotNull(), row), F.struct("timestamp", "partition", "offset"))
+    latest = decoded.groupBy("busId").agg(chosen.alias("__last")).where(F.col("__last").isNotNull())
     return latest.select(
         "busId", "__last.partition", "__last.offset", "__last.key", "__last.event_time", "__last.latitude", "__last.longitude"
     )

@@ -6,28 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
-from tributary.functions.jsonfields import json_bigint, json_double, json_string, parse_json
+from tributary.functions.jsonfields import json_object_fields, variant_bigint, variant_double, variant_string
 
-_DOC = "__doc"
+_FIELDS = "__fields"
 
 
-def typed_field(doc: Column, name: str, data_type) -> Column:
-    """Field ``name`` of a parsed document as ``data_type``; null when absent, null or of another JSON type."""
+def typed_value(c: Column, data_type) -> Column:
+    """A VARIANT value as ``data_type``; null when null or of another JSON type."""
     if isinstance(data_type, StringType):
-        return json_string(doc, name)
+        return variant_string(c)
     if isinstance(data_type, (LongType, IntegerType)):
-        return json_bigint(doc, name).cast(data_type)
+        return variant_bigint(c).cast(data_type)
     if isinstance(data_type, DoubleType):
-        return json_double(doc, name)
+        return variant_double(c)
     raise TypeError(f"no strict JSON decoding for {data_type.simpleString()}")
 
 
-def decode_json_text(df: DataFrame, text: Column, schema: StructType, keep: list[str] | None = None) -> DataFrame:
+def decode_json_text(
+    df: DataFrame,
+    text: Column,
+    schema: StructType,
+    keep: list[str] | None = None,
+    extra: list[Column] | None = None,
+    rename: dict[str, str] | None = None,
+) -> DataFrame:
     """Replace JSON text by the declared fields, keeping the ``keep`` columns in front.
 
-    The text is parsed once. A null, empty, malformed or non-object text gives a row of nulls.
+    The text is parsed once. A field that is absent, null or of another JSON type is null; a null,
+    empty, malformed or non-object text gives a row of nulls. ``extra`` columns are computed beside
+    the parse (from the same input row); ``rename`` gives a field another output name.
     """
+    rename = rename or {}
     keep = keep or []
-    parsed = df.select(*keep, parse_json(text).alias(_DOC))
-    doc = F.col(_DOC)
-    return parsed.select(*keep, *[typed_field(doc, f.name, f.dataType).alias(f.name) for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    parsed = df.select(*keep, json_object_fields(text, names).alias(_FIELDS), *(extra or []))
+    typed = [typed_value(F.col(_FIELDS)[f.name], f.dataType).alias(rename.get(f.name, f.name)) for f in schema.fields]
+    others = [c for c in parsed.columns if c not in keep and c != _FIELDS]
+    return parsed.select(*keep, *typed, *others)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import epoch_millis_date, load_timestamp, millis_to_timestamp, payload_text, utc_date
-from tributary.functions.jsonfields import json_is_object, parse_json
-from tributary.operators.jsontext import typed_field
+from tributary.functions.jsonfields import is_json_object
+from tributary.operators.jsontext import decode_json_text
 from tributary.schemas import ORDER_EVENT
 
 ORDER_FIELDS = [f.name for f in ORDER_EVENT.fields]
@@ -23,7 +23,6 @@ REQUIRED_ORDER_FIELDS = ["orderId", "userId", "amount", "timestamp"]
 # Money is summed exactly in decimal and returned as a double, so a sum does not depend on row order.
 MONEY_SUM_TYPE = "decimal(38,10)"
 
-_DOC = "__doc"
 
 
 def money_sum(c: Column) -> Column:
@@ -31,12 +30,8 @@ def money_sum(c: Column) -> Column:
     return F.sum(c.cast(MONEY_SUM_TYPE)).cast("double")
 
 
-def _decoded(parsed: DataFrame, keep: list[str], with_object_flag: bool) -> DataFrame:
-    doc = F.col(_DOC)
-    fields = [typed_field(doc, f.name, f.dataType).alias(f.name) for f in ORDER_EVENT.fields]
-    extra = [F.coalesce(json_is_object(doc), F.lit(False)).alias("__is_object")] if with_object_flag else []
-    out = parsed.select(*keep, *fields, *extra)
-    return out.withColumn("event_time", millis_to_timestamp(F.col("timestamp"))).withColumn(
+def _with_times(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("event_time", millis_to_timestamp(F.col("timestamp"))).withColumn(
         "order_date", epoch_millis_date(F.col("timestamp"))
     )
 
@@ -49,8 +44,7 @@ def decode_order_text(df: DataFrame, text: Column, keep: list[str] | None = None
     empty, malformed or non-object text gives all fields null. Unknown fields are ignored and names
     match case-sensitively. ``event_time`` is the exact instant and ``order_date`` its UTC date.
     """
-    keep = keep or []
-    return _decoded(df.select(*keep, parse_json(text).alias(_DOC)), keep, with_object_flag=False)
+    return _with_times(decode_json_text(df, text, ORDER_EVENT, keep or []))
 
 
 def decode_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -67,9 +61,11 @@ def order_rejects(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     The decoded order fields are kept, so one pass serves both the valid and the rejected output.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    parsed = messages.select(*keep, parse_json(payload_text(F.col("value"))).alias(_DOC))
-    decoded = _decoded(parsed, keep, with_object_flag=True)
-    reason = F.when(~F.col("__is_object"), F.lit("value"))
+    text = payload_text(F.col("value"))
+    decoded = _with_times(
+        decode_json_text(messages, text, ORDER_EVENT, keep, extra=[is_json_object(text).alias("__is_object")])
+    )
+    reason = F.when(~F.coalesce(F.col("__is_object"), F.lit(False)), F.lit("value"))
     for name in REQUIRED_ORDER_FIELDS:
         reason = reason.when(F.col(name).isNull(), F.lit(name))
     return decoded.withColumn("reason", reason).drop("__is_object")
@@ -125,12 +121,15 @@ def order_kpis(fact: DataFrame) -> DataFrame:
 
 def user_acquisition(fact: DataFrame) -> DataFrame:
     """New users per date of their first order (rows with null user or date ignored)."""
-    firsts = (
-        fact.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("order_date").alias("first_order_date"))
+    # Rows with a null user or date are left out inside the aggregates rather than by a filter, which
+    # the optimizer would push under the decoding and so parse every payload twice.
+    dated = F.when(F.col("user_id").isNotNull(), F.col("order_date"))
+    firsts = fact.groupBy("user_id").agg(F.min(dated).alias("first_order_date"))
+    return (
+        firsts.groupBy("first_order_date")
+        .agg(F.count(F.lit(1)).alias("new_users"))
+        .where(F.col("first_order_date").isNotNull())
     )
-    return firsts.groupBy("first_order_date").agg(F.count(F.lit(1)).alias("new_users"))
 
 
 def fact_product_join(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -21,8 +21,20 @@ def landed_topic(tables_dir: str, name: str, table_name: str) -> Topic:
     return Topic(name=name, path=tables_dir, glob=f"{table_name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores over all cores.
+
+    A landed table of one small file is read by one or two tasks; the decoding after it is the
+    expensive part, so the rows are dealt out round-robin first. A scan of many files already has
+    enough partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def topic_messages(spark: SparkSession, tables_dir: str, name: str, table_name: str) -> DataFrame:
-    return read_topic(spark, landed_topic(tables_dir, name, table_name))
+    """The messages of a topic landed in the folder, spread over the cores when the scan is narrow."""
+    return spread(read_topic(spark, landed_topic(tables_dir, name, table_name)))
 
 
 def start_run(spark: SparkSession, job: str) -> tuple[str, Column]:
