@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.graph import commit_components, commit_generations
 from tributary.operators.nested import complex_to_json, inspect_table, stage_for_write
 from tributary.plans.common import start_run, table
 from tributary.sources.relational import RelationalStore
@@ -14,6 +15,33 @@ from tributary.sources.warehouse import Warehouse, warehouse_scan
 
 MIGRATED_TABLES = ["repo_commits", "repo_languages", "bus_routes", "repo_missing"]
 
+# Generation numbers by recursion over in-table parent links, for DuckDB.
+COMMIT_GENERATION_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT c.commit AS child, p AS parent FROM repo_commits c, unnest(c.parent) AS t(p)
+  WHERE p IN (SELECT commit FROM repo_commits) AND p <> c.commit
+), g(commit, generation) AS (
+  SELECT commit, 0 FROM repo_commits WHERE commit NOT IN (SELECT child FROM e)
+  UNION ALL
+  SELECT e.child, g.generation + 1 FROM e JOIN g ON e.parent = g.commit
+)
+SELECT commit, CAST(max(generation) AS BIGINT) AS generation FROM g GROUP BY commit
+"""
+
+# Connected histories by recursive reachability over undirected in-table links, for DuckDB.
+COMMIT_GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT c.commit AS a, p AS b FROM repo_commits c, unnest(c.parent) AS t(p)
+  WHERE p IN (SELECT commit FROM repo_commits) AND p <> c.commit
+), u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r(node, other) AS (
+  SELECT commit, commit FROM repo_commits
+  UNION
+  SELECT r.node, u.b FROM r JOIN u ON u.a = r.other
+), comp AS (SELECT node, min(other) AS component FROM r GROUP BY node)
+SELECT node AS commit, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+
 STATUS_SCHEMA = "table_name string, status string, rows bigint, error string"
 
 
@@ -145,3 +173,15 @@ def warehouse_table_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     report, sample = inspect_table(warehouse_scan(spark, "repo_commits", Warehouse(folder=tables_dir)), 5)
     sample.show(5, truncate=60)
     return report
+
+
+def commit_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected histories of the commit table over parent links."""
+    start_run(spark, "commit_graph_components")
+    return commit_components(table(spark, tables_dir, "repo_commits"))
+
+
+def commit_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation number of every commit."""
+    start_run(spark, "commit_generation")
+    return commit_generations(table(spark, tables_dir, "repo_commits"))
