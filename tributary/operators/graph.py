@@ -8,10 +8,28 @@ executor's work be recovered without replaying earlier rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class _Rounds:
+    """Materialises each round's table: written under ``work_dir`` when given (computed once, read
+    back as stored files), else checkpointed to the cluster's checkpoint folder."""
+
+    def __init__(self, work_dir: str | None):
+        self.work_dir = work_dir
+        self.seq = itertools.count()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        if self.work_dir is None:
+            return df.checkpoint()
+        path = f"{self.work_dir}/round-{next(self.seq):04d}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+
 def parent_edges(commits: DataFrame) -> DataFrame:
     """Distinct ``(child, parent)`` links whose parent is itself a commit of the table."""
     links = commits.select(F.col("commit").alias("child"), F.explode("parent").alias("parent"))
@@ -37,16 +55,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, work_dir: str | None = None
+) -> DataFrame:
     """``(node, component)``: the smallest node id connected to each node, over undirected edges.
 
     Alternating large-star and small-star contraction (Kiveris et al., 2014) turns every component
     into a star around its smallest node in O(log^2 n) rounds; a round that changes no edge ends it.
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b``.
     """
-    current = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
+    rounds = _Rounds(work_dir)
+    current = rounds.keep(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     for _ in range(max_rounds):
-        step = _small_star(_large_star(current)).checkpoint()
+        step = rounds.keep(_small_star(_large_star(current)))
         unchanged = step.count() == current.count() and step.join(current, ["a", "b"], "left_anti").isEmpty()
         current = step
         if unchanged:
@@ -59,15 +80,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     return labelled.select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("component"))
 
 
-def commit_components(commits: DataFrame) -> DataFrame:
+def commit_components(commits: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Each commit's connected history (its smallest commit id) and the number of commits in it."""
     edges = parent_edges(commits).select(F.col("child").alias("a"), F.col("parent").alias("b"))
-    labels = connected_components(commits.select(F.col("commit").alias("node")), edges)
+    labels = connected_components(commits.select(F.col("commit").alias("node")), edges, work_dir=work_dir)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(F.col("node").alias("commit"), "component", "component_size")
 
 
-def commit_generations(commits: DataFrame, max_rounds: int = 256) -> DataFrame:
+def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str | None = None) -> DataFrame:
     """Generation of each commit: 0 without a parent in the table, else 1 + the largest parent generation.
 
     Single-parent chains are collapsed by pointer jumping: every commit learns its nearest ancestor
@@ -75,7 +96,8 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256) -> DataFrame:
     anchors, a small share of the commits, then take the longest weighted path among themselves by
     repeated relaxation, which needs as many rounds as there are merges along the longest history.
     """
-    edges = parent_edges(commits)
+    rounds = _Rounds(work_dir)
+    edges = rounds.keep(parent_edges(commits))
     counts = edges.groupBy("child").agg(F.count(F.lit(1)).alias("n_parents"), F.first("parent").alias("only_parent"))
     nodes = commits.select(F.col("commit").alias("c")).join(counts.withColumnRenamed("child", "c"), "c", "left")
     single = F.coalesce(F.col("n_parents"), F.lit(0)) == 1
@@ -84,7 +106,8 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256) -> DataFrame:
         F.when(single, F.col("only_parent")).otherwise(F.col("c")).alias("ptr"),
         F.when(single, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("d"),
         (~single).alias("anchor"),
-    ).checkpoint()
+    )
+    jumps = rounds.keep(jumps)
 
     # Pointer jumping along single-parent links until every pointer reaches an anchor.
     for _ in range(max_rounds):
@@ -94,12 +117,14 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256) -> DataFrame:
         joined = jumps.join(target, "ptr", "left")
         if joined.where(~F.col("at_anchor")).isEmpty():
             break
-        jumps = joined.select(
-            "c",
-            F.when(F.col("at_anchor"), F.col("ptr")).otherwise(F.col("next")).alias("ptr"),
-            (F.col("d") + F.when(F.col("at_anchor"), F.lit(0)).otherwise(F.col("more"))).alias("d"),
-            "anchor",
-        ).checkpoint()
+        jumps = rounds.keep(
+            joined.select(
+                "c",
+                F.when(F.col("at_anchor"), F.col("ptr")).otherwise(F.col("next")).alias("ptr"),
+                (F.col("d") + F.when(F.col("at_anchor"), F.lit(0)).otherwise(F.col("more"))).alias("d"),
+                "anchor",
+            )
+        )
     else:
         raise RuntimeError(f"chains did not collapse in {max_rounds} rounds")
 
@@ -110,18 +135,20 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256) -> DataFrame:
         .join(reach, "parent")
         .groupBy(F.col("child").alias("m"), "to")
         .agg(F.max(F.col("dist") + 1).alias("w"))
-        .checkpoint()
     )
-    anchors = jumps.where(F.col("anchor")).select(F.col("c").alias("a"), F.lit(0).cast("bigint").alias("g")).checkpoint()
+    merge_edges = rounds.keep(merge_edges)
+    anchors = rounds.keep(jumps.where(F.col("anchor")).select(F.col("c").alias("a"), F.lit(0).cast("bigint").alias("g")))
     for _ in range(max_rounds):
         relaxed = (
             merge_edges.join(anchors.withColumnRenamed("a", "to"), "to")
             .groupBy(F.col("m").alias("a"))
             .agg(F.max(F.col("g") + F.col("w")).alias("g_new"))
         )
-        updated = anchors.join(relaxed, "a", "left").select(
-            "a", F.greatest(F.col("g"), F.coalesce(F.col("g_new"), F.col("g"))).alias("g")
-        ).checkpoint()
+        updated = rounds.keep(
+            anchors.join(relaxed, "a", "left").select(
+                "a", F.greatest(F.col("g"), F.coalesce(F.col("g_new"), F.col("g"))).alias("g")
+            )
+        )
         changed = not updated.join(anchors, ["a", "g"], "left_anti").isEmpty()
         anchors = updated
         if not changed:
