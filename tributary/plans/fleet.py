@@ -166,7 +166,7 @@ def run_live_positions(decoded: DataFrame, folder: str) -> DataFrame:
     """Keep the latest position per vehicle as streaming state and upsert the changed vehicles of
     each micro-batch into the keyed position table; returns the table once the input is drained."""
     table_ = position_table(folder)
-    drain(keyed_state_stream(ops.latest_positions(decoded), table_, f"{folder}/checkpoints/positions"))
+    drain(keyed_state_stream(ops.latest_positions(decoded), table_, f"{folder}/checkpoints/positions", bounded=True))
     return table_.read(decoded.sparkSession)
 
 

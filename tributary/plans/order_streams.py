@@ -27,6 +27,7 @@ from tributary.streaming import (
     document_stream,
     drain,
     keyed_state_stream,
+    serve,
     stream_fanout,
 )
 
@@ -57,18 +58,28 @@ def parsed_documents(messages: DataFrame) -> DataFrame:
     return ops.decode_orders(messages, keep=[]).select(*STORE_COLUMNS)
 
 
-def start_archive(messages: DataFrame, folder: str):
-    return archive_stream(messages, f"{folder}/archive", f"{folder}/checkpoints/archive")
+def start_archive(messages: DataFrame, folder: str, bounded: bool = True):
+    """The raw archive branch: ``{folder}/archive``, checkpointed in ``{folder}/checkpoints/archive``."""
+    return archive_stream(messages, f"{folder}/archive", f"{folder}/checkpoints/archive", bounded=bounded)
 
 
-def start_store(messages: DataFrame, folder: str):
+def start_store(messages: DataFrame, folder: str, bounded: bool = True):
+    """The parsed store branch: ``{folder}/store``, checkpointed in ``{folder}/checkpoints/store``."""
     return document_stream(
         parsed_documents(messages).select(*STORE_COLUMNS),
         f"{folder}/store",
         f"{folder}/checkpoints/store",
+        bounded=bounded,
     )
 
 
+def serve_order_ingest(spark: SparkSession, topic: Topic, folder: str) -> None:
+    """The continuous order service: archive every 30 seconds and store as soon as possible, each
+    with its own checkpoint under ``folder``, until either query ends."""
+    messages = stream_topic(spark, topic)
+    serve(spark, *stream_fanout([lambda: start_archive(messages, folder, False), lambda: start_store(messages, folder, False)]))
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The document store read back with its declared schema."""
     return spark.read.schema(STORE_SCHEMA).options(**DOCUMENT_OPTIONS).json(path)
@@ -128,7 +139,10 @@ def topic_scan(spark: SparkSession, tables_dir: str, topic: Topic | None = None)
     payloads = stream_orders(spark, tables_dir, "earliest", topic=topic).select(
         "partition", "offset", payload_text(F.col("value")).alias("json_str")
     )
-    drain(checkpointed_stream(payloads, f"{folder}/checkpoints/scan", fmt="parquet", path=f"{folder}/payloads"))
+    scan = checkpointed_stream(
+        payloads, f"{folder}/checkpoints/scan", fmt="parquet", path=f"{folder}/payloads", available_now=True
+    )
+    drain(scan)
     return spark.read.parquet(f"{folder}/payloads")
 
 
@@ -138,7 +152,7 @@ def _aggregate_stream(spark: SparkSession, tables_dir: str, job: str, aggregate,
     updates = aggregate(decoded)
     columns = updates.columns
     state = KeyedTable(f"{folder}/state", "order_date", columns + ["batch_id"], ["batch_id"])
-    drain(keyed_state_stream(updates, state, f"{folder}/checkpoints/state"))
+    drain(keyed_state_stream(updates, state, f"{folder}/checkpoints/state", bounded=True))
     return state.read(spark).select(*columns)
 
 

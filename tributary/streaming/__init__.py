@@ -7,6 +7,7 @@ from tributary.streaming.queries import (
     document_stream,
     drain,
     keyed_state_stream,
+    serve,
     stream_fanout,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "document_stream",
     "drain",
     "keyed_state_stream",
+    "serve",
     "stream_fanout",
 ]

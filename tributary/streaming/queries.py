@@ -52,26 +52,43 @@ def checkpointed_stream(
 
 
 def drain(*queries: StreamingQuery) -> None:
-    """Wait until every query has processed all input available now, then stop them all."""
+    """Wait for bounded (``available_now``) queries to finish the input that had landed when they
+    started; they stop by themselves. Every query is stopped on the way out, also on failure."""
     try:
         for q in queries:
-            q.processAllAvailable()
+            q.awaitTermination()
     finally:
         for q in queries:
-            q.stop()
+            if q.isActive:
+                q.stop()
 
 
-def archive_stream(
-    messages: DataFrame, path: str, checkpoint: str, interval: str | None = ARCHIVE_INTERVAL, **kwargs
-) -> StreamingQuery:
-    """Append every message, unparsed, as ``json_str`` to a Parquet archive; malformed ones are kept."""
+def serve(spark, *queries: StreamingQuery) -> None:
+    """Run continuous queries until any of them ends, then stop the others."""
+    try:
+        spark.streams.resetTerminated()
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
+def archive_stream(messages: DataFrame, path: str, checkpoint: str, bounded: bool = False, **kwargs) -> StreamingQuery:
+    """Append every message, unparsed, as ``json_str`` to a Parquet archive; malformed ones are kept.
+
+    A continuous archive writes a micro-batch every 30 seconds; a ``bounded`` run takes what has
+    landed and stops.
+    """
     raw = messages.select(payload_text(F.col("value")).alias("json_str"))
-    return checkpointed_stream(raw, checkpoint, fmt="parquet", path=path, interval=interval, **kwargs)
+    timing = {"available_now": True} if bounded else {"interval": ARCHIVE_INTERVAL}
+    return checkpointed_stream(raw, checkpoint, fmt="parquet", path=path, **timing, **kwargs)
 
 
-def document_stream(documents: DataFrame, path: str, checkpoint: str, **kwargs) -> StreamingQuery:
-    """Append documents to a JSON-lines collection; no key is set, so repeats are kept."""
-    return checkpointed_stream(documents, checkpoint, fmt="json", path=path, **kwargs)
+def document_stream(documents: DataFrame, path: str, checkpoint: str, bounded: bool = False, **kwargs) -> StreamingQuery:
+    """Append documents to a JSON-lines collection as soon as they arrive; no key is set, so repeats
+    are kept. A ``bounded`` run takes what has landed and stops."""
+    return checkpointed_stream(documents, checkpoint, fmt="json", path=path, available_now=bounded, **kwargs)
 
 
 def stream_fanout(branches: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
@@ -84,7 +101,7 @@ def stream_fanout(branches: list[Callable[[], StreamingQuery]]) -> list[Streamin
 
 
 def keyed_state_stream(
-    updates: DataFrame, table: KeyedTable, checkpoint: str, **kwargs
+    updates: DataFrame, table: KeyedTable, checkpoint: str, bounded: bool = False, **kwargs
 ) -> StreamingQuery:
     """Stream an aggregation in update mode into a keyed table.
 
@@ -95,7 +112,9 @@ def keyed_state_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return checkpointed_stream(updates, checkpoint, output_mode="update", foreach_batch=upsert, **kwargs)
+    return checkpointed_stream(
+        updates, checkpoint, output_mode="update", foreach_batch=upsert, available_now=bounded, **kwargs
+    )
 
 
 def bounded_ingest(
