@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
+from tributary.operators.dashboard import dashboard_reports, dashboard_totals
+from tributary.operators.recommend import recommend_products
 from tributary.operators.nested import preview
 from tributary.plans.common import start_run, topic_messages
 from tributary.sinks.csvfiles import csv_export as write_csv
@@ -310,3 +312,18 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 20, order_by: l
     """Any ``n`` order messages (``partition, offset, topic``), or the first ``n`` in a given order."""
     start_run(spark, "table_preview")
     return preview(order_messages(spark, tables_dir).select("partition", "offset", "topic"), n, order_by)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One dashboard refresh: the fact table is built and written once, every report is computed from
+    one aggregation over it, and the reports are written together and returned."""
+    folder, insert_ts = start_run(spark, "dashboard_refresh")
+    fact = write_and_read(fact_rows(spark, tables_dir, insert_ts), f"{folder}/fact_orders")
+    totals = write_and_read(dashboard_totals(fact), f"{folder}/totals")
+    return write_and_read(dashboard_reports(totals), f"{folder}/reports")
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Up to five products per user, bought by others who share the user's favourite product."""
+    start_run(spark, "product_recommendations")
+    return recommend_products(fact_rows(spark, tables_dir), k)
