@@ -17,6 +17,7 @@ from tributary.plans.orders import ORDER_TABLE, ORDER_TOPIC, order_messages, sta
 from tributary.schemas import ORDER_EVENT
 from tributary.sinks.incremental import incremental_load
 from tributary.sinks.keyed import KeyedTable
+from tributary.sinks.tables import write_and_read
 from tributary.sinks.topics import publish, to_messages
 from tributary.sources.files import archive_scan as read_archive
 from tributary.sources.relational import RelationalStore
@@ -191,9 +192,13 @@ def order_archive_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/archive_by_date")
 
 
-def valid_orders(messages: DataFrame) -> DataFrame:
-    """Decoded orders with every required field present."""
-    checked = ops.order_rejects(messages, keep=[])
+def valid_orders(messages: DataFrame, folder: str) -> DataFrame:
+    """Decoded orders with every required field present.
+
+    The checked messages are written under ``folder`` first, so the filter reads a stored reason
+    instead of being pushed under the decoding.
+    """
+    checked = write_and_read(ops.order_rejects(messages, keep=[]), f"{folder}/checked_orders")
     return checked.where(F.col("reason").isNull()).select(*STORE_COLUMNS)
 
 
@@ -202,7 +207,7 @@ def order_topic_publish_keyed(spark: SparkSession, tables_dir: str) -> DataFrame
     decoded."""
     folder, _ = start_run(spark, "order_topic_publish_keyed")
     topic = Topic(ORDER_TOPIC, path=f"{folder}/topic", options=PRODUCER_SETTINGS)
-    orders = valid_orders(order_messages(spark, tables_dir))
+    orders = valid_orders(order_messages(spark, tables_dir), folder)
     publish(to_messages(orders, [f.name for f in ORDER_EVENT.fields], key=F.col("orderId")), topic)
     published = read_topic(spark, topic)
     decoded = ops.decode_orders(published, keep=["key"])
