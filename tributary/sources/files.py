@@ -74,7 +74,7 @@ def api_response_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read landed API response bodies, one file per response, keeping ``results[0]`` of each."""
     from tributary.operators.users import first_profile
 
-    bodies = spark.read.option("wholetext", True).text(path).select(
+    bodies = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("request_id"), F.col("value").alias("body")
     )
     return first_profile(bodies)
