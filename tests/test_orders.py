@@ -57,3 +57,20 @@ def test_approx_active_users_within_bound(spark, tables, con):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= max(1, 0.05 * n)
+
+
+def test_arrival_lag_counts_and_quantiles(spark, tables, con):
+    got = jobs.order_arrival_lag(spark, tables)
+    assert_same_rows(got, con, jobs.ORDER_ARRIVAL_LAG_SQL, ["event_date", "messages", "late", "max_lag_seconds"])
+    lags = dict(
+        con.sql(
+            f"""SELECT CAST(make_timestamp(d."timestamp" * 1000) AS DATE),
+                       list(sort_key) FROM (SELECT d."timestamp", (epoch_us(m."timestamp") - d."timestamp" * 1000) / 1e6 AS sort_key
+                       FROM order_messages m JOIN ({jobs.DECODED_ORDERS_SQL}) d USING ("partition", "offset")
+                       WHERE d."timestamp" IS NOT NULL) d GROUP BY 1"""
+        ).fetchall()
+    )
+    for r in got.collect():
+        values = sorted(lags[r["event_date"]])
+        rank = values.index(r["p50_lag_seconds"])
+        assert abs(rank - 0.5 * len(values)) <= 0.01 * len(values) + 1

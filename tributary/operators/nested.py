@@ -53,15 +53,16 @@ def inspect_table(df: DataFrame, n: int = 5) -> tuple[DataFrame, DataFrame]:
 
 
 @contextmanager
-def stage_for_write(df: DataFrame, partitions: int = 10, writers: int = 5) -> Iterator[DataFrame]:
+def stage_for_write(df: DataFrame, partitions: int | None = 10, writers: int | None = 5) -> Iterator[DataFrame]:
     """Rebalance ``df`` into ``partitions`` and keep it cached while it is written by ``writers`` tasks.
 
-    The cache (memory, spilling to disk) lets a preview and the write share one read of the source;
-    the cache is released when the block ends, also when the write fails. Rows are unchanged.
+    The cache (memory, spilling to disk) lets a preview, a row count and the write share one read of
+    the source; it is released when the block ends, also when the write fails. Rows are unchanged.
+    ``partitions=None`` keeps the source partitioning (no shuffle); ``writers=None`` sets no cap.
     """
-    staged = df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = (df.repartition(partitions) if partitions else df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield staged.coalesce(writers)
+        yield staged.coalesce(writers) if writers else staged
     finally:
         staged.unpersist()
 

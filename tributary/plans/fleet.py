@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import fleet as ops
+from tributary.operators.lateness import arrival_lag
 from tributary.plans.common import landed_topic, start_run, table, topic_messages
 from tributary.schemas import POSITION_EVENT
 from tributary.sinks.keyed import KeyedTable
@@ -211,3 +212,10 @@ def fleet_ticks_to_live_positions(spark: SparkSession, tables_dir: str) -> DataF
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     return run_live_positions(placed, folder)
+
+
+def position_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date: positions with a time, how many arrived over an hour late, and lag quantiles."""
+    start_run(spark, "position_arrival_lag")
+    messages = position_messages(spark, tables_dir).withColumnRenamed("timestamp", "arrived_at")
+    return arrival_lag(ops.decode_positions(messages, keep=["arrived_at"]), "event_time", "arrived_at")

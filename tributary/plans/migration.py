@@ -60,10 +60,14 @@ def migrate_table(
     store: RelationalStore,
     mode: str = "append",
     preview: int = 5,
-    partitions: int = 10,
-    writers: int = 5,
+    partitions: int | None = None,
+    writers: int | None = 5,
 ) -> TableStatus:
-    """Copy one warehouse table to the relational table of the same name; failures are returned."""
+    """Copy one warehouse table to the relational table of the same name; failures are returned.
+
+    By default the source keeps its partitioning (no shuffle) and at most five tasks write, which
+    bounds the connections a relational database receives.
+    """
     try:
         source = warehouse_scan(spark, name, warehouse)
         with stage_for_write(source, partitions, writers) as staged:
@@ -154,7 +158,7 @@ def relational_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the converted commit table once and read it back for verification."""
     store = _run_store(spark, "relational_readback")
     store.write(complex_to_json(table(spark, tables_dir, "repo_commits")), "repo_commits", "append")
-    back = store.read(spark, "repo_commits", partition_column="commit", num_partitions=8)
+    back = store.read(spark, "repo_commits")
     return back.select("commit", "tree", "parent_json", "author_json", "subject", "repo_name_json")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
 from tributary.operators.dashboard import dashboard_reports, dashboard_totals
+from tributary.operators.lateness import arrival_lag
 from tributary.operators.recommend import recommend_products
 from tributary.operators.nested import preview
 from tributary.plans.common import start_run, topic_messages
@@ -22,6 +23,15 @@ from tributary.sources.relational import RelationalStore
 ORDER_TOPIC = "ecommerce"
 ORDER_TABLE = "order_messages"
 
+# Per order date: orders with a time, late arrivals (over an hour) and the largest lag, for DuckDB.
+ORDER_ARRIVAL_LAG_SQL = """
+SELECT CAST(make_timestamp(d."timestamp" * 1000) AS DATE) AS event_date, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(m."timestamp") - d."timestamp" * 1000 > 3600000000) AS late,
+       max((epoch_us(m."timestamp") - d."timestamp" * 1000) / 1e6) AS max_lag_seconds
+FROM order_messages m JOIN ({decoded}) d USING ("partition", "offset")
+WHERE d."timestamp" IS NOT NULL GROUP BY 1
+"""
+
 # Orders decoded from order_messages with strict JSON typing, one row per message.
 DECODED_ORDERS_SQL = """
 WITH m AS (
@@ -46,6 +56,7 @@ FROM d
 """
 
 DECODE_ORDERS_SQL = DECODED_ORDERS_SQL
+ORDER_ARRIVAL_LAG_SQL = ORDER_ARRIVAL_LAG_SQL.format(decoded=DECODED_ORDERS_SQL)
 
 FACT_ROWS_SQL = f"""
 SELECT orderId AS order_id, userId AS user_id, productId AS product_id, amount AS order_amount,
@@ -327,3 +338,10 @@ def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) ->
     """Up to five products per user, bought by others who share the user's favourite product."""
     start_run(spark, "product_recommendations")
     return recommend_products(fact_rows(spark, tables_dir), k)
+
+
+def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date: orders with a time, how many arrived over an hour late, and lag quantiles."""
+    start_run(spark, "order_arrival_lag")
+    messages = order_messages(spark, tables_dir).withColumnRenamed("timestamp", "arrived_at")
+    return arrival_lag(ops.decode_orders(messages, keep=["arrived_at"]), "event_time", "arrived_at")
