@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     expensive part, so the rows are dealt out round-robin first. A scan of many files already has
     enough partitions and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:  # a remote session exposes no partition counts; leave it
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def topic_messages(spark: SparkSession, tables_dir: str, name: str, table_name: str) -> DataFrame:

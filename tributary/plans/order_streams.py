@@ -17,7 +17,7 @@ from tributary.plans.orders import ORDER_TABLE, ORDER_TOPIC, order_messages, sta
 from tributary.schemas import ORDER_EVENT
 from tributary.sinks.incremental import incremental_load
 from tributary.sinks.keyed import KeyedTable
-from tributary.sinks.tables import write_and_read
+from tributary.sinks.tables import write_and_read, write_partitioned
 from tributary.sinks.topics import publish, to_messages
 from tributary.sources.files import archive_scan as read_archive
 from tributary.sources.relational import RelationalStore
@@ -188,7 +188,7 @@ def order_archive_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = payload_text(F.col("value"))
     raw = order_messages(spark, tables_dir).select(text.alias("json_str"), parse_json(text).alias("doc"))
     dated = raw.select("json_str", epoch_millis_date(json_bigint(F.col("doc"), "timestamp")).alias("order_date"))
-    dated.write.partitionBy("order_date").parquet(f"{folder}/archive_by_date")
+    write_partitioned(dated, f"{folder}/archive_by_date", ["order_date"])
     return spark.read.parquet(f"{folder}/archive_by_date")
 
 

@@ -16,3 +16,9 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists") -> None:
+    """Write Parquet laid out in one folder per value of ``by`` (null in its own folder), so readers
+    filtering on those columns read only the matching folders."""
+    df.write.mode(mode).partitionBy(*by).parquet(path)
