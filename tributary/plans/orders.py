@@ -174,6 +174,15 @@ def fact_rows(spark: SparkSession, tables_dir: str, insert_ts: Column | None = N
     return ops.fact_orders(ops.decode_orders(order_messages(spark, tables_dir), keep=[]), insert_ts)
 
 
+def written_fact(spark: SparkSession, tables_dir: str, folder: str, columns: list[str], insert_ts: Column | None = None) -> DataFrame:
+    """The fact rows, narrowed to ``columns``, decoded once and written under ``folder``.
+
+    Jobs that use the facts in more than one branch read this stored copy, so the payloads are not
+    parsed once per branch.
+    """
+    return write_and_read(fact_rows(spark, tables_dir, insert_ts).select(*columns), f"{folder}/fact_rows")
+
+
 def decode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order messages decoded into typed rows, one per message."""
     start_run(spark, "decode_orders")
@@ -218,8 +227,8 @@ def user_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products by revenue."""
-    _, insert_ts = start_run(spark, "top_products")
-    fact = fact_rows(spark, tables_dir)
+    folder, insert_ts = start_run(spark, "top_products")
+    fact = written_fact(spark, tables_dir, folder, ["product_id", "order_amount"])
     return ops.top_products(fact, ops.dim_products(fact, insert_ts), 10)
 
 
@@ -258,8 +267,8 @@ def revenue_for_date_range(
 
 def fact_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts joined to the product dimension."""
-    _, insert_ts = start_run(spark, "fact_product_join")
-    fact = fact_rows(spark, tables_dir, insert_ts)
+    folder, insert_ts = start_run(spark, "fact_product_join")
+    fact = written_fact(spark, tables_dir, folder, ops.FACT_COLUMNS)
     return ops.fact_product_join(fact, ops.dim_products(fact, insert_ts))
 
 
@@ -271,8 +280,9 @@ def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def user_order_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Order sessions per user, split by gaps of more than 30 minutes."""
-    start_run(spark, "user_order_sessions")
-    return ops.user_order_sessions(fact_rows(spark, tables_dir), gap_seconds)
+    folder, _ = start_run(spark, "user_order_sessions")
+    fact = written_fact(spark, tables_dir, folder, ["user_id", "order_ts", "order_amount"])
+    return ops.user_order_sessions(fact, gap_seconds)
 
 
 def order_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,8 +346,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Up to five products per user, bought by others who share the user's favourite product."""
-    start_run(spark, "product_recommendations")
-    return recommend_products(fact_rows(spark, tables_dir), k)
+    folder, _ = start_run(spark, "product_recommendations")
+    return recommend_products(written_fact(spark, tables_dir, folder, ["user_id", "product_id"]), k)
 
 
 def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
