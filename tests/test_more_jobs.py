@@ -50,3 +50,7 @@ def test_position_arrival_lag_counts(spark, tables, con):
                      count(*) FILTER (WHERE epoch_us(arrival) - epoch_us(event_time) > 3600000000) AS late
               FROM ({fleet.DECODED_POSITIONS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1"""
     assert_same_rows(got, con, sql, ["event_date", "messages", "late"])
+
+
+def test_duplicate_message_report(spark, tables, con):
+    assert_same_rows(order_streams.duplicate_message_report(spark, tables), con, order_streams.DUPLICATE_MESSAGE_REPORT_SQL)

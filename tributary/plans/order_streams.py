@@ -12,8 +12,11 @@ from tributary.functions.columns import epoch_millis_date, payload_text
 from tributary.functions.jsonfields import json_bigint, parse_json
 from tributary.operators import orders as ops
 from tributary.operators import pages as page_ops
+from tributary.operators.resends import resend_report
 from tributary.plans.common import landed_topic, start_run, table
+from tributary.plans.fleet import position_messages
 from tributary.plans.orders import ORDER_TABLE, ORDER_TOPIC, order_messages, star_schema
+from tributary.plans.users import user_messages
 from tributary.schemas import ORDER_EVENT
 from tributary.sinks.incremental import incremental_load
 from tributary.sinks.keyed import KeyedTable
@@ -288,3 +291,27 @@ def order_pages_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     replayed = ops.decode_order_text(read_archive(spark, f"{folder}/archive"), F.col("json_str"))
     tables = star_schema(replayed, RelationalStore(folder=f"{folder}/relational"), insert_ts)
     return tables["daily_revenue"].select("order_date", "total_orders", "total_revenue")
+
+
+# Re-sends per topic and first-arrival date over the three landed topics, for DuckDB.
+DUPLICATE_MESSAGE_REPORT_SQL = """
+WITH m AS (
+  SELECT topic, "key", value, "timestamp" FROM order_messages
+  UNION ALL SELECT topic, "key", value, "timestamp" FROM position_messages
+  UNION ALL SELECT topic, "key", value, "timestamp" FROM user_messages
+), c AS (
+  SELECT topic, count(*) AS copies, min("timestamp") AS first_arrival FROM m GROUP BY topic, "key", value
+)
+SELECT topic, CAST(first_arrival AS DATE) AS arrival_date, CAST(sum(copies) AS BIGINT) AS messages,
+       count(*) AS distinct_messages, CAST(sum(copies) - count(*) AS BIGINT) AS resent_messages
+FROM c GROUP BY 1, 2
+"""
+
+
+def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact re-sends on the order, position and user topics, per topic and first-arrival date."""
+    start_run(spark, "duplicate_message_report")
+    topics = order_messages(spark, tables_dir).unionByName(position_messages(spark, tables_dir)).unionByName(
+        user_messages(spark, tables_dir)
+    )
+    return resend_report(topics)
