@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import itertools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 class _Rounds:
     """Materialises each round's table: written under ``work_dir`` when given (computed once, read
-    back as stored files), else checkpointed to the cluster's checkpoint folder."""
+    back as stored files), else checkpointed to the cluster's checkpoint folder.
+
+    A checkpoint computes its input once for the eager count and again to write it, so the input is
+    cached for the moment of the checkpoint and released right after.
+    """
 
     def __init__(self, work_dir: str | None):
         self.work_dir = work_dir
@@ -24,7 +29,11 @@ class _Rounds:
 
     def keep(self, df: DataFrame) -> DataFrame:
         if self.work_dir is None:
-            return df.checkpoint()
+            staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                return staged.checkpoint()
+            finally:
+                staged.unpersist()
         path = f"{self.work_dir}/round-{next(self.seq):04d}"
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
@@ -66,10 +75,12 @@ def connected_components(
     """
     rounds = _Rounds(work_dir)
     current = rounds.keep(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    size = current.count()
     for _ in range(max_rounds):
         step = rounds.keep(_small_star(_large_star(current)))
-        unchanged = step.count() == current.count() and step.join(current, ["a", "b"], "left_anti").isEmpty()
-        current = step
+        step_size = step.count()
+        unchanged = step_size == size and step.join(current, ["a", "b"], "left_anti").isEmpty()
+        current, size = step, step_size
         if unchanged:
             break
     else:
