@@ -58,8 +58,3 @@ def rejected_pages(checked: DataFrame) -> DataFrame:
     """``poll_id, reason`` of every rejected page."""
     return checked.where(F.col("reason").isNotNull()).select("poll_id", "reason")
 
-
-def checked_pages_from(written: DataFrame) -> DataFrame:
-    """Recover the element arrays of checked pages stored as ``poll_id, body, reason``."""
-    elements = F.try_variant_get(parse_json(F.col("body")), json_path(), "array<variant>")
-    return written.withColumn(_ELEMENTS, elements)

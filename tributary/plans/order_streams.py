@@ -221,7 +221,8 @@ def order_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the four star tables from the parsed store and replace them; returns daily revenue."""
     folder, insert_ts = start_run(spark, "order_star_schema")
     parsed_documents(order_messages(spark, tables_dir)).write.options(**DOCUMENT_OPTIONS).json(f"{folder}/store")
-    tables = star_schema(read_store(spark, f"{folder}/store"), RelationalStore(folder=f"{folder}/relational"), insert_ts)
+    store = RelationalStore(folder=f"{folder}/relational")
+    tables = star_schema(read_store(spark, f"{folder}/store"), store, insert_ts, f"{folder}/staging")
     return tables["daily_revenue"]
 
 
@@ -232,7 +233,7 @@ def order_star_schema_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{folder}/archive"
     )
     replayed = ops.decode_order_text(read_archive(spark, f"{folder}/archive"), F.col("json_str"))
-    tables = star_schema(replayed, RelationalStore(folder=f"{folder}/relational"), insert_ts)
+    tables = star_schema(replayed, RelationalStore(folder=f"{folder}/relational"), insert_ts, f"{folder}/staging")
     return tables["fact_orders"]
 
 
@@ -254,10 +255,9 @@ def fact_orders_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _page_orders(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     checked = page_ops.checked_pages(table(spark, tables_dir, "order_pages"))
-    checked.select("poll_id", "body", "reason").write.parquet(f"{folder}/checked_pages")
-    written = spark.read.parquet(f"{folder}/checked_pages")
+    written = write_and_read(checked.drop("body"), f"{folder}/checked_pages")
     page_ops.rejected_pages(written).write.parquet(f"{folder}/rejected_pages")
-    orders = page_ops.page_orders(page_ops.checked_pages_from(written))
+    orders = page_ops.page_orders(written)
     orders.write.parquet(f"{folder}/page_orders")
     return spark.read.parquet(f"{folder}/page_orders")
 
@@ -289,7 +289,7 @@ def order_pages_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     _publish_page_orders(_page_orders(spark, tables_dir, folder), topic)
     drain(start_archive(stream_topic(spark, topic), folder))
     replayed = ops.decode_order_text(read_archive(spark, f"{folder}/archive"), F.col("json_str"))
-    tables = star_schema(replayed, RelationalStore(folder=f"{folder}/relational"), insert_ts)
+    tables = star_schema(replayed, RelationalStore(folder=f"{folder}/relational"), insert_ts, f"{folder}/staging")
     return tables["daily_revenue"].select("order_date", "total_orders", "total_revenue")
 
 

@@ -301,15 +301,17 @@ def order_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.unionByName(rejected)
 
 
-def star_schema(orders: DataFrame, store: RelationalStore, insert_ts: Column) -> dict[str, DataFrame]:
+def star_schema(orders: DataFrame, store: RelationalStore, insert_ts: Column, staging: str) -> dict[str, DataFrame]:
     """Build and replace ``fact_orders``, ``dim_users``, ``dim_products`` and ``daily_revenue``.
 
-    The fact table is written first and the three others are computed from the written fact, so the
-    orders are decoded once. Each target is overwritten. Returns the four tables read back.
+    The fact table is decoded once and staged as Parquet under ``staging`` (a folder of the shared
+    file system); the target's fact table and the three other tables are all written from that copy,
+    so the orders are parsed once and nothing is read back from the target database. Each target is
+    overwritten. Returns the four tables as written to the target.
     """
     spark = orders.sparkSession
-    store.write(ops.fact_orders(orders, insert_ts), "fact_orders", "overwrite")
-    fact = store.read(spark, "fact_orders")
+    fact = write_and_read(ops.fact_orders(orders, insert_ts), f"{staging}/fact_orders")
+    store.write(fact, "fact_orders", "overwrite")
     store.write(ops.dim_users(fact, insert_ts), "dim_users", "overwrite")
     store.write(ops.dim_products(fact, insert_ts), "dim_products", "overwrite")
     store.write(ops.daily_revenue(fact, insert_ts), "daily_revenue", "overwrite")
