@@ -93,3 +93,20 @@ def test_published_records_round_trip(spark, tables):
     assert published.where(F.col("key").isNotNull()).count() == 0
     assert published.select(*cols).exceptAll(records.select(*cols)).count() == 0
     assert records.select(*cols).exceptAll(published.select(*cols)).count() == 0
+
+
+def test_profile_history_matches_sql(spark, tables, con):
+    assert_same_rows(jobs.user_profile_history(spark, tables), con, jobs.USER_PROFILE_HISTORY_SQL)
+
+
+def test_next_in_key_across_buckets(spark):
+    import datetime as dt
+
+    from tributary.operators.sequences import next_in_key, time_bucket
+
+    base = dt.datetime(2026, 3, 1)
+    # Made-up rows: one key over three days with a gap day, equal times broken by a second column.
+    rows = [("k", base, 1), ("k", base, 2), ("k", base + dt.timedelta(days=2), 3), ("j", base, 4)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, n int")
+    got = {r["n"]: r["nxt"] for r in next_in_key(df, "k", ["ts", "n"], time_bucket(F.col("ts"), 86400), "n", "nxt").collect()}
+    assert got == {1: 2, 2: 3, 3: None, 4: None}

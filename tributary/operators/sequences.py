@@ -64,3 +64,19 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seco
     return rows.withColumn("session_start", F.coalesce("__start_here", "__carried")).drop(
         _B, "__prev_bucket_max", "__is_start", "__start_here", "__carried"
     )
+
+
+def next_in_key(df: DataFrame, key: str, order: list[str], bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the ``value`` of the next row of the same ``key`` in ``order`` (null for the last).
+
+    ``bucket`` must not decrease along ``order`` within a key. Rows are windowed by ``(key, bucket)``;
+    the last row of a bucket takes the first row of the key's next non-empty bucket from a small
+    per-bucket summary.
+    """
+    with_b = df.withColumn(_B, bucket)
+    first_row = F.min_by(F.col(value), F.struct(*order))
+    firsts = with_b.groupBy(key, _B).agg(first_row.alias("__first"))
+    following = firsts.select(key, _B, F.lead("__first").over(Window.partitionBy(key).orderBy(_B)).alias("__after"))
+    local = with_b.withColumn("__next", F.lead(value).over(Window.partitionBy(key, _B).orderBy(*order)))
+    out = local.join(following, [key, _B], "inner")
+    return out.withColumn(name, F.coalesce("__next", "__after")).drop(_B, "__next", "__after")
