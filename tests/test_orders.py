@@ -74,3 +74,14 @@ def test_arrival_lag_counts_and_quantiles(spark, tables, con):
         values = sorted(lags[r["event_date"]])
         rank = values.index(r["p50_lag_seconds"])
         assert abs(rank - 0.5 * len(values)) <= 0.01 * len(values) + 1
+
+
+def test_lookup_by_order_id_returns_every_copy(spark, tables, con):
+    from tributary.operators import orders as ops
+
+    (order_id,) = con.sql(
+        f"SELECT orderId FROM ({jobs.DECODED_ORDERS_SQL}) WHERE orderId IS NOT NULL GROUP BY 1 HAVING count(*) = 2 LIMIT 1"
+    ).fetchall()[0]
+    found = ops.order_lookup(jobs.decoded_orders(spark, tables), order_id=order_id)
+    assert found.count() == 2
+    assert ops.order_lookup(jobs.decoded_orders(spark, tables), order_id=None).count() == 0

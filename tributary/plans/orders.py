@@ -171,10 +171,13 @@ def decoded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, tables_dir: str, insert_ts: Column | None = None) -> DataFrame:
+    """Fact rows of every order message (not yet written anywhere)."""
     return ops.fact_orders(ops.decode_orders(order_messages(spark, tables_dir), keep=[]), insert_ts)
 
 
-def written_fact(spark: SparkSession, tables_dir: str, folder: str, columns: list[str], insert_ts: Column | None = None) -> DataFrame:
+def written_fact(
+    spark: SparkSession, tables_dir: str, folder: str, columns: list[str], insert_ts: Column | None = None
+) -> DataFrame:
     """The fact rows, narrowed to ``columns``, decoded once and written under ``folder``.
 
     Jobs that use the facts in more than one branch read this stored copy, so the payloads are not
