@@ -74,6 +74,7 @@ def start_store(messages: DataFrame, folder: str, bounded: bool = True):
         f"{folder}/store",
         f"{folder}/checkpoints/store",
         bounded=bounded,
+        options=DOCUMENT_OPTIONS,
     )
 
 
@@ -81,7 +82,8 @@ def serve_order_ingest(spark: SparkSession, topic: Topic, folder: str) -> None:
     """The continuous order service: archive every 30 seconds and store as soon as possible, each
     with its own checkpoint under ``folder``, until either query ends."""
     messages = stream_topic(spark, topic)
-    serve(spark, *stream_fanout([lambda: start_archive(messages, folder, False), lambda: start_store(messages, folder, False)]))
+    branches = [lambda: start_archive(messages, folder, bounded=False), lambda: start_store(messages, folder, bounded=False)]
+    serve(spark, *stream_fanout(branches))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -90,8 +92,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_stream_ingest(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
-    """Stream the topic into the raw archive (every 30 s) and the parsed store (as soon as possible),
-    each with its own checkpoint; returns the store once every message is consumed."""
+    """Stream the topic into the raw archive and the parsed store, each with its own checkpoint, as a
+    bounded run over what has landed; returns the store once every message is consumed. The
+    continuous form is ``serve_order_ingest``."""
     folder, _ = start_run(spark, "order_stream_ingest")
     messages = stream_orders(spark, tables_dir, topic=topic)
     queries = stream_fanout([lambda: start_archive(messages, folder), lambda: start_store(messages, folder)])

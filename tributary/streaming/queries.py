@@ -30,14 +30,15 @@ def checkpointed_stream(
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
     partition_by: list[str] | None = None,
     name: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a streaming query with a checkpoint.
 
     ``interval`` runs a micro-batch every interval (as soon as possible when None); ``available_now``
-    processes what has landed and then stops by itself. The sink is a file format at ``path`` or a
-    ``foreach_batch`` function.
+    processes what has landed and then stops by itself. The sink is a file format at ``path`` (with
+    writer ``options``) or a ``foreach_batch`` function.
     """
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).options(**(options or {}))
     if name:
         writer = writer.queryName(name)
     if available_now:
