@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
@@ -137,3 +138,35 @@ def test_page_ingest_matches_brute_force(spark, tables):
     assert got == want
     revenue = {r["order_date"]: r["total_orders"] for r in jobs.order_pages_to_revenue(spark, tables).collect()}
     assert sum(revenue.values()) == sum(want.values())
+
+
+def test_continuous_service_fills_both_sinks(spark, tables, tmp_path_factory):
+    import shutil
+    import threading
+    import time
+
+    folder = str(tmp_path_factory.mktemp("service"))
+    landing = str(tmp_path_factory.mktemp("landing"))
+    shutil.copy(f"{tables}/order_messages.parquet", f"{landing}/part-0.parquet")
+    n = spark.read.parquet(f"{tables}/order_messages.parquet").count()
+    service = threading.Thread(
+        target=jobs.serve_order_ingest, args=(spark, Topic("ecommerce", path=landing), folder), daemon=True
+    )
+    service.start()
+    deadline = time.time() + 120
+    counts = (0, 0)
+    while time.time() < deadline:
+        try:
+            counts = (
+                spark.read.parquet(f"{folder}/archive").count(),
+                jobs.read_store(spark, f"{folder}/store").count(),
+            )
+        except AnalysisException:  # the sinks have not committed their first batch yet
+            counts = (0, 0)
+        if counts == (n, n):
+            break
+        time.sleep(2)
+    spark.streams.active[0].stop()
+    service.join(60)
+    assert counts == (n, n)
+    assert not service.is_alive() and not spark.streams.active
