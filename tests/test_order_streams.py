@@ -58,6 +58,21 @@ def test_streaming_daily_revenue_equals_batch(spark, tables, con, split_topic):
     assert_same_rows(got, con, batch_jobs.DAILY_REVENUE_SQL)
 
 
+def test_compacted_state_stream_equals_batch(spark, tables, con, split_topic, tmp_path_factory):
+    from tributary.operators import orders as ops
+    from tributary.sinks.keyed import KeyedTable
+    from tributary.streaming import drain, keyed_state_stream
+
+    folder = str(tmp_path_factory.mktemp("compacted_state"))
+    decoded = ops.decode_orders(jobs.stream_orders(spark, tables, topic=split_topic), keep=[])
+    updates = decoded.groupBy("order_date").agg(
+        F.count("orderId").alias("total_orders"), ops.money_sum(F.col("amount")).alias("total_revenue")
+    )
+    state = KeyedTable(f"{folder}/state", "order_date", updates.columns + ["batch_id"], ["batch_id"])
+    drain(keyed_state_stream(updates, state, f"{folder}/chk", bounded=True, compact_every=2))
+    assert_same_rows(state.read(spark).select(*updates.columns), con, batch_jobs.DAILY_REVENUE_SQL)
+
+
 def test_streaming_approx_users_within_bound(spark, tables, con, split_topic):
     got = {r["order_date"]: r["active_users"] for r in jobs.streaming_active_users_approx(spark, tables, topic=split_topic).collect()}
     exact = dict(con.sql(f"SELECT order_date, count(DISTINCT user_id) FROM ({batch_jobs.FACT_ROWS_SQL}) WHERE order_date IS NOT NULL GROUP BY 1").fetchall())

@@ -50,3 +50,22 @@ def test_keyed_upsert_replay_changes_nothing(spark, scratch):
     once = sorted(map(tuple, table.read(spark).collect()), key=repr)
     table.upsert(first, 0)
     assert sorted(map(tuple, table.read(spark).collect()), key=repr) == once == [("a", "2"), ("b", None)]
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch):
+    table = KeyedTable(f"{scratch}/compacting", "id", ["id", "v"], ["t"])
+    # Made-up change batches, an older row arriving in a later batch included.
+    batches = [
+        [("a", "1", 1), ("b", "2", 1)],
+        [("a", "3", 5), ("c", "4", 2)],
+        [("a", "old", 3), ("b", None, 9)],
+    ]
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "id string, v string, t int"), i)
+    before = sorted(map(tuple, table.read(spark).collect()), key=repr)
+    table.compact(spark, 1)
+    assert sorted(map(tuple, table.read(spark).collect()), key=repr) == before
+    table.upsert(spark.createDataFrame([("c", "5", 7)], "id string, v string, t int"), 3)
+    table.compact(spark, 3)
+    after = sorted(map(tuple, table.read(spark).collect()), key=repr)
+    assert after == [("a", "3"), ("b", None), ("c", "5")]

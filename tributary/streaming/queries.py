@@ -102,16 +102,23 @@ def stream_fanout(branches: list[Callable[[], StreamingQuery]]) -> list[Streamin
 
 
 def keyed_state_stream(
-    updates: DataFrame, table: KeyedTable, checkpoint: str, bounded: bool = False, **kwargs
+    updates: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    bounded: bool = False,
+    compact_every: int | None = None,
+    **kwargs,
 ) -> StreamingQuery:
     """Stream an aggregation in update mode into a keyed table.
 
     Each micro-batch carries the keys whose state changed; they are upserted with the batch id as the
-    newest version, so the table always holds the current state of every key.
+    newest version, so the table always holds the current state of every key. ``compact_every``
+    compacts the table every that many batches.
     """
+    write = table.upsert_batch(compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     return checkpointed_stream(
         updates, checkpoint, output_mode="update", foreach_batch=upsert, available_now=bounded, **kwargs
