@@ -105,6 +105,10 @@ def test_archive_by_date_prunes(spark, tables):
     assert archive.where(F.col("order_date").isNull()).count() > 0
 
 
+def test_incremental_load_matches_sql(spark, tables, con):
+    assert_same_rows(jobs.fact_orders_incremental(spark, tables), con, jobs.FACT_ORDERS_INCREMENTAL_SQL)
+
+
 def test_incremental_load_is_idempotent(spark, tables):
     target = jobs.fact_orders_incremental(spark, tables)
     fact = batch_jobs.fact_orders(spark, tables).drop("insert_ts")

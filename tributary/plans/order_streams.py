@@ -15,7 +15,7 @@ from tributary.operators import pages as page_ops
 from tributary.operators.resends import resend_report
 from tributary.plans.common import landed_topic, start_run, table
 from tributary.plans.fleet import position_messages
-from tributary.plans.orders import ORDER_TABLE, ORDER_TOPIC, order_messages, star_schema
+from tributary.plans.orders import DECODED_ORDERS_SQL, ORDER_TABLE, ORDER_TOPIC, order_messages, star_schema
 from tributary.plans.users import user_messages
 from tributary.schemas import ORDER_EVENT
 from tributary.sinks.incremental import incremental_load
@@ -242,6 +242,20 @@ def order_star_schema_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 INCREMENTAL_CUTOFF = dt.datetime(2026, 3, 16)
 
+# The fact table after loading the messages that arrived before the cutoff, then all messages,
+# adding only order ids (null matching null) not loaded before each load, for DuckDB.
+FACT_ORDERS_INCREMENTAL_SQL = f"""
+WITH f AS (
+  SELECT d.orderId AS order_id, d.userId AS user_id, d.productId AS product_id, d.amount AS order_amount,
+         d.event_time AS order_ts, d.order_date, m."timestamp" AS arrived_at
+  FROM ({DECODED_ORDERS_SQL}) d JOIN order_messages m USING ("partition", "offset")
+), a AS (SELECT * FROM f WHERE arrived_at < TIMESTAMPTZ '2026-03-16 00:00:00+00')
+SELECT order_id, user_id, product_id, order_amount, order_ts, order_date FROM a
+UNION ALL
+SELECT order_id, user_id, product_id, order_amount, order_ts, order_date FROM f
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.order_id IS NOT DISTINCT FROM f.order_id)
+"""
+
 
 def fact_orders_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load facts of messages that arrived before the cutoff, then all facts, appending only order ids
