@@ -56,3 +56,29 @@ def test_responses_to_table_one_row_per_profile(spark, tables):
     records = users.user_profile_ingest(spark, tables)
     assert table.count() == records.select("id").distinct().count()
     assert table.select("id").distinct().count() == table.count()
+
+
+def test_continuous_fleet_service(spark, tables, con, tmp_path_factory):
+    import threading
+    import time
+
+    from tributary.sinks.keyed import KeyedTable
+
+    folder = str(tmp_path_factory.mktemp("fleet_service"))
+    landing = str(tmp_path_factory.mktemp("busLine"))
+    shutil.copy(f"{tables}/position_messages.parquet", f"{landing}/part-0.parquet")
+    service = threading.Thread(
+        target=fleet.serve_live_positions, args=(spark, Topic("busLine", path=landing), folder), daemon=True
+    )
+    service.start()
+    table = fleet.position_table(folder)
+    want = con.sql(f"SELECT count(*) FROM ({fleet.LATEST_POSITIONS_SQL})").fetchall()[0][0]
+    deadline, got = time.time() + 120, 0
+    while time.time() < deadline and got != want:
+        time.sleep(2)
+        if glob.glob(f"{folder}/positions/changes/batch_id=*/_SUCCESS"):
+            got = table.read(spark).count()
+    spark.streams.active[0].stop()
+    service.join(60)
+    assert isinstance(table, KeyedTable) and got == want
+    assert_same_rows(table.read(spark), con, fleet.LATEST_POSITIONS_SQL)

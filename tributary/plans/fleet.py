@@ -12,7 +12,7 @@ from tributary.schemas import POSITION_EVENT
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.topics import publish, to_messages
 from tributary.sources.topics import Topic, read_topic, stream_topic
-from tributary.streaming import drain, keyed_state_stream
+from tributary.streaming import drain, keyed_state_stream, serve
 
 POSITION_TOPIC = "busLine"
 POSITION_TABLE = "position_messages"
@@ -171,6 +171,18 @@ def run_live_positions(decoded: DataFrame, folder: str) -> DataFrame:
     return table_.read(decoded.sparkSession)
 
 
+def serve_live_positions(spark: SparkSession, topic: Topic, folder: str, tracked: list[str] | None = None) -> None:
+    """The continuous fleet service: keep the current position of every vehicle (or of the
+    ``tracked`` ones) in the keyed position table under ``folder`` until the query is stopped."""
+    decoded = ops.decode_positions(stream_topic(spark, topic), keep=[])
+    if tracked:
+        decoded = ops.tracked_positions(decoded, tracked)
+    query = keyed_state_stream(
+        ops.latest_positions(decoded), position_table(folder), f"{folder}/checkpoints/positions", compact_every=100
+    )
+    serve(spark, query)
+
+
 def live_positions_stream(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
     """Current position of every vehicle, maintained from the stream."""
     folder, _ = start_run(spark, "live_positions_stream")
