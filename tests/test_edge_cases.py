@@ -135,3 +135,22 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, tables):
     plan = order_jobs.daily_revenue(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_session_totals_continue_across_buckets(spark):
+    from tributary.operators.sequences import session_totals
+
+    base = dt.datetime(2026, 3, 1)
+    # Made-up orders: a session from the first hour continues into the second hour, where a new one
+    # also starts; the third hour is empty; a session continues over the empty hour's edge.
+    seconds = [0, 3000, 3700, 6000, 9400, 10500, 14000]
+    rows = [("u", base + dt.timedelta(seconds=s), 1.0) for s in seconds]
+    df = spark.createDataFrame(rows, "user_id string, order_ts timestamp, amount double")
+    got = sorted(
+        (r["session_start"], r["session_end"], r["rows"], r["amount"])
+        for r in session_totals(df, "user_id", "order_ts", 1800, {"amount": F.col("amount")}).collect()
+    )
+    expected = [(0, 0, 1), (3000, 3700, 2), (6000, 6000, 1), (9400, 10500, 2), (14000, 14000, 1)]
+    assert got == [
+        (base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=b), n, float(n)) for a, b, n in expected
+    ]

@@ -213,14 +213,17 @@ def user_order_sessions(fact: DataFrame, gap_seconds: int = 1800, bucket_seconds
     bucketed windows (see ``operators.sequences``), so a user with a large share of orders is still
     processed by many tasks.
     """
-    from tributary.operators.sequences import gap_sessions
+    from tributary.operators.sequences import session_totals
 
     rows = fact.where(F.col("user_id").isNotNull() & F.col("order_ts").isNotNull()).select(
         "user_id", "order_ts", "order_amount"
     )
-    sessions = gap_sessions(rows, "user_id", "order_ts", gap_seconds, bucket_seconds)
-    return sessions.groupBy("user_id", "session_start").agg(
-        F.max("order_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("orders"),
-        money_sum(F.col("order_amount")).alias("revenue"),
-    ).select("user_id", "session_start", "session_end", "orders", "revenue")
+    money = {"revenue": F.col("order_amount").cast(MONEY_SUM_TYPE)}
+    sessions = session_totals(rows, "user_id", "order_ts", gap_seconds, money, bucket_seconds)
+    return sessions.select(
+        "user_id",
+        "session_start",
+        "session_end",
+        F.col("rows").alias("orders"),
+        F.col("revenue").cast("double").alias("revenue"),
+    )

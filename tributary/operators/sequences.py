@@ -80,3 +80,48 @@ def next_in_key(df: DataFrame, key: str, order: list[str], bucket: Column, value
     local = with_b.withColumn("__next", F.lead(value).over(Window.partitionBy(key, _B).orderBy(*order)))
     out = local.join(following, [key, _B], "inner")
     return out.withColumn(name, F.coalesce("__next", "__after")).drop(_B, "__next", "__after")
+
+
+def session_totals(
+    df: DataFrame, key: str, ts: str, gap_seconds: int, sums: dict[str, Column], bucket_seconds: int = 3600
+) -> DataFrame:
+    """Sessions per ``key`` as ``key, session_start, session_end, rows`` plus the ``sums`` columns.
+
+    Same sessions as ``gap_sessions``, computed so the rows are shuffled, windowed and aggregated
+    once: each ``(key, bucket)`` window yields partial sessions (a partial session that continues the
+    previous bucket has no start yet), and the partial sessions - a small table - are stitched
+    across buckets. ``sums`` maps output names to summable columns (decimal sums stay exact).
+    """
+    gap = F.make_interval(secs=F.lit(gap_seconds))
+    rows = df.withColumn(_B, time_bucket(F.col(ts), bucket_seconds))
+    in_key = Window.partitionBy(key).orderBy(_B)
+
+    bucket_max = rows.groupBy(key, _B).agg(F.max(ts).alias("__bmax"))
+    prev_max = bucket_max.select(key, _B, F.lag("__bmax").over(in_key).alias("__prev_bucket_max"))
+    rows = rows.join(prev_max, [key, _B], "inner")
+
+    in_bucket = Window.partitionBy(key, _B).orderBy(ts)
+    prev = F.coalesce(F.lag(ts).over(in_bucket), F.col("__prev_bucket_max"))
+    is_start = prev.isNull() | (F.col(ts) > prev + gap)
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("__start_here", F.max(F.when(is_start, F.col(ts))).over(running))
+
+    partial = rows.groupBy(key, _B, "__start_here").agg(
+        F.min(ts).alias("__first"),
+        F.max(ts).alias("__last"),
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.sum(c).alias(f"__sum_{name}") for name, c in sums.items()],
+    )
+    # Partial sessions without a start continue the last session started in an earlier bucket.
+    per_bucket = Window.partitionBy(key, _B)
+    earlier = in_key.rangeBetween(Window.unboundedPreceding, -1)  # strictly earlier bucket numbers
+    last_start = partial.withColumn("__bucket_last", F.max("__start_here").over(per_bucket))
+    stitched = last_start.withColumn(
+        "session_start",
+        F.coalesce(F.col("__start_here"), F.last("__bucket_last", ignorenulls=True).over(earlier)),
+    )
+    return stitched.groupBy(key, "session_start").agg(
+        F.max("__last").alias("session_end"),
+        F.sum("__rows").alias("rows"),
+        *[F.sum(f"__sum_{name}").alias(name) for name in sums],
+    )
