@@ -75,7 +75,12 @@ def test_compacted_state_stream_equals_batch(spark, tables, con, split_topic, tm
 
 def test_streaming_approx_users_within_bound(spark, tables, con, split_topic):
     got = {r["order_date"]: r["active_users"] for r in jobs.streaming_active_users_approx(spark, tables, topic=split_topic).collect()}
-    exact = dict(con.sql(f"SELECT order_date, count(DISTINCT user_id) FROM ({batch_jobs.FACT_ROWS_SQL}) WHERE order_date IS NOT NULL GROUP BY 1").fetchall())
+    exact = dict(
+        con.sql(
+            f"SELECT order_date, count(DISTINCT user_id) FROM ({batch_jobs.FACT_ROWS_SQL}) "
+            "WHERE order_date IS NOT NULL GROUP BY 1"
+        ).fetchall()
+    )
     assert got.keys() == exact.keys()
     assert all(abs(got[d] - n) <= max(1, 0.05 * n) for d, n in exact.items())
 
@@ -120,7 +125,10 @@ def test_incremental_load_is_idempotent(spark, tables):
 def test_keyed_publish_round_trips(spark, tables, con):
     published = jobs.order_topic_publish_keyed(spark, tables)
     assert published.where(F.col("key").cast("string") != F.col("orderId")).count() == 0
-    want = f"SELECT orderId, userId, productId, amount, \"timestamp\" FROM ({batch_jobs.DECODED_ORDERS_SQL}) WHERE orderId IS NOT NULL AND userId IS NOT NULL AND amount IS NOT NULL AND \"timestamp\" IS NOT NULL"
+    want = (
+        f'SELECT orderId, userId, productId, amount, "timestamp" FROM ({batch_jobs.DECODED_ORDERS_SQL}) '
+        'WHERE orderId IS NOT NULL AND userId IS NOT NULL AND amount IS NOT NULL AND "timestamp" IS NOT NULL'
+    )
     assert_same_rows(published.drop("key"), con, want)
 
 

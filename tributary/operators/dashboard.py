@@ -60,7 +60,9 @@ def dashboard_reports(totals: DataFrame, top_n: int = 10, latest_n: int = 5) ->
     )
     kpi = _rows(overall, "kpi", orders=F.col("orders"), revenue=F.col("revenue"), users=F.col("active"))
     days = totals.where(level == "date")
-    series = _rows(days, "revenue_series", order_date=F.col("order_date"), orders=F.col("orders"), revenue=F.col("revenue"))
+    series = _rows(
+        days, "revenue_series", order_date=F.col("order_date"), orders=F.col("orders"), revenue=F.col("revenue")
+    )
     newest = Window.orderBy(F.col("order_date").desc_nulls_last())
     latest = days.orderBy(F.col("order_date").desc_nulls_last()).limit(latest_n)
     latest = _rows(

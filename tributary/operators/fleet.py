@@ -90,7 +90,13 @@ def arrival_order_positions(decoded: DataFrame) -> DataFrame:
     chosen = F.max_by(F.when(F.col("busId").isNotNull(), row), F.struct("timestamp", "partition", "offset"))
     latest = decoded.groupBy("busId").agg(chosen.alias("__last")).where(F.col("__last").isNotNull())
     return latest.select(
-        "busId", "__last.partition", "__last.offset", "__last.key", "__last.event_time", "__last.latitude", "__last.longitude"
+        "busId",
+        "__last.partition",
+        "__last.offset",
+        "__last.key",
+        "__last.event_time",
+        "__last.latitude",
+        "__last.longitude",
     )
 
 

@@ -123,7 +123,10 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
     # Pointer jumping along single-parent links until every pointer reaches an anchor.
     for _ in range(max_rounds):
         target = jumps.select(
-            F.col("c").alias("ptr"), F.col("ptr").alias("next"), F.col("d").alias("more"), F.col("anchor").alias("at_anchor")
+            F.col("c").alias("ptr"),
+            F.col("ptr").alias("next"),
+            F.col("d").alias("more"),
+            F.col("anchor").alias("at_anchor"),
         )
         joined = jumps.join(target, "ptr", "left")
         if joined.where(~F.col("at_anchor")).isEmpty():
@@ -148,7 +151,8 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
         .agg(F.max(F.col("dist") + 1).alias("w"))
     )
     merge_edges = rounds.keep(merge_edges)
-    anchors = rounds.keep(jumps.where(F.col("anchor")).select(F.col("c").alias("a"), F.lit(0).cast("bigint").alias("g")))
+    roots_and_merges = jumps.where(F.col("anchor")).select(F.col("c").alias("a"), F.lit(0).cast("bigint").alias("g"))
+    anchors = rounds.keep(roots_and_merges)
     for _ in range(max_rounds):
         relaxed = (
             merge_edges.join(anchors.withColumnRenamed("a", "to"), "to")

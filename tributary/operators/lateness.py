@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import utc_date
 
 
-def arrival_lag(events: DataFrame, event_time: str, arrival_time: str, late_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
+def arrival_lag(
+    events: DataFrame, event_time: str, arrival_time: str, late_seconds: int = 3600, accuracy: int = 10000
+) -> DataFrame:
     """Per UTC event date: messages with an event time, how many arrived more than ``late_seconds``
     after it, and the median, 95th percentile and largest lag in seconds.
 

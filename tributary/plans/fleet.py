@@ -82,7 +82,9 @@ FROM bus_routes
 
 ROUTE_POSITIONS_SQL = f"""
 WITH t AS (
-  SELECT CASE WHEN user_id >= 0 THEN lpad(CAST(user_id AS VARCHAR), CAST(greatest(3, length(CAST(user_id AS VARCHAR))) AS INTEGER), '0') ELSE '-' || lpad(CAST(-user_id AS VARCHAR), 2, '0') END AS busId,
+  SELECT CASE WHEN user_id >= 0
+              THEN lpad(CAST(user_id AS VARCHAR), CAST(greatest(3, length(CAST(user_id AS VARCHAR))) AS INTEGER), '0')
+              ELSE '-' || lpad(CAST(-user_id AS VARCHAR), 2, '0') END AS busId,
          row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) - 1 AS seq, ts
   FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ), r AS ({ROUTE_POINTS_SQL})

@@ -82,7 +82,10 @@ def serve_order_ingest(spark: SparkSession, topic: Topic, folder: str) -> None:
     """The continuous order service: archive every 30 seconds and store as soon as possible, each
     with its own checkpoint under ``folder``, until either query ends."""
     messages = stream_topic(spark, topic)
-    branches = [lambda: start_archive(messages, folder, bounded=False), lambda: start_store(messages, folder, bounded=False)]
+    branches = [
+        lambda: start_archive(messages, folder, bounded=False),
+        lambda: start_store(messages, folder, bounded=False),
+    ]
     serve(spark, *stream_fanout(branches))
 
 

@@ -53,7 +53,9 @@ class RelationalStore:
     ) -> DataFrame:
         """Read ``table`` back; with a numeric ``partition_column`` and ``bounds`` JDBC reads run in parallel ranges."""
         if self.url:
-            reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", table).options(**self.properties)
+            reader = (
+                spark.read.format("jdbc").option("url", self.url).option("dbtable", table).options(**self.properties)
+            )
             if partition_column and bounds and num_partitions:
                 reader = (
                     reader.option("partitionColumn", partition_column)

@@ -86,7 +86,9 @@ def archive_stream(messages: DataFrame, path: str, checkpoint: str, bounded: boo
     return checkpointed_stream(raw, checkpoint, fmt="parquet", path=path, **timing, **kwargs)
 
 
-def document_stream(documents: DataFrame, path: str, checkpoint: str, bounded: bool = False, **kwargs) -> StreamingQuery:
+def document_stream(
+    documents: DataFrame, path: str, checkpoint: str, bounded: bool = False, **kwargs
+) -> StreamingQuery:
     """Append documents to a JSON-lines collection as soon as they arrive; no key is set, so repeats
     are kept. A ``bounded`` run takes what has landed and stops."""
     return checkpointed_stream(documents, checkpoint, fmt="json", path=path, available_now=bounded, **kwargs)
