@@ -82,3 +82,27 @@ def test_continuous_fleet_service(spark, tables, con, tmp_path_factory):
     service.join(60)
     assert isinstance(table, KeyedTable) and got == want
     assert_same_rows(table.read(spark), con, fleet.LATEST_POSITIONS_SQL)
+
+
+def test_continuous_user_service(spark, tables, con, tmp_path_factory):
+    import threading
+    import time
+
+    folder = str(tmp_path_factory.mktemp("user_service"))
+    landing = str(tmp_path_factory.mktemp("users_created"))
+    shutil.copy(f"{tables}/user_messages.parquet", f"{landing}/part-0.parquet")
+    service = threading.Thread(
+        target=users.serve_user_table, args=(spark, Topic("users_created", path=landing), folder), daemon=True
+    )
+    service.start()
+    table = users.created_users(folder)
+    want = con.sql(f"SELECT count(*) FROM ({users.CREATED_USERS_SQL})").fetchall()[0][0]
+    deadline, got = time.time() + 120, 0
+    while time.time() < deadline and got != want:
+        time.sleep(2)
+        if glob.glob(f"{folder}/created_users/changes/batch_id=*/_SUCCESS"):
+            got = table.read(spark).count()
+    spark.streams.active[0].stop()
+    service.join(60)
+    assert got == want
+    assert_same_rows(table.read(spark), con, users.CREATED_USERS_SQL)
