@@ -112,31 +112,34 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
     counts = edges.groupBy("child").agg(F.count(F.lit(1)).alias("n_parents"), F.first("parent").alias("only_parent"))
     nodes = commits.select(F.col("commit").alias("c")).join(counts.withColumnRenamed("child", "c"), "c", "left")
     single = F.coalesce(F.col("n_parents"), F.lit(0)) == 1
-    jumps = nodes.select(
+    steps = nodes.select(
         "c",
         F.when(single, F.col("only_parent")).otherwise(F.col("c")).alias("ptr"),
         F.when(single, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("d"),
         (~single).alias("anchor"),
     )
-    jumps = rounds.keep(jumps)
+    # ``done``: the pointer already reaches an anchor (a root or a merge), so it stops moving.
+    flags = steps.select(F.col("c").alias("ptr"), F.col("anchor").alias("done"))
+    jumps = rounds.keep(steps.join(flags, "ptr", "left"))
 
-    # Pointer jumping along single-parent links until every pointer reaches an anchor.
+    # Pointer jumping along single-parent links: each round doubles the distance a pointer covers.
     for _ in range(max_rounds):
+        if jumps.where(~F.col("done")).isEmpty():
+            break
         target = jumps.select(
             F.col("c").alias("ptr"),
             F.col("ptr").alias("next"),
             F.col("d").alias("more"),
-            F.col("anchor").alias("at_anchor"),
+            F.col("done").alias("next_done"),
         )
         joined = jumps.join(target, "ptr", "left")
-        if joined.where(~F.col("at_anchor")).isEmpty():
-            break
         jumps = rounds.keep(
             joined.select(
                 "c",
-                F.when(F.col("at_anchor"), F.col("ptr")).otherwise(F.col("next")).alias("ptr"),
-                (F.col("d") + F.when(F.col("at_anchor"), F.lit(0)).otherwise(F.col("more"))).alias("d"),
+                F.when(F.col("done"), F.col("ptr")).otherwise(F.col("next")).alias("ptr"),
+                (F.col("d") + F.when(F.col("done"), F.lit(0)).otherwise(F.col("more"))).alias("d"),
                 "anchor",
+                (F.col("done") | F.col("next_done")).alias("done"),
             )
         )
     else:
@@ -161,12 +164,13 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
         )
         updated = rounds.keep(
             anchors.join(relaxed, "a", "left").select(
-                "a", F.greatest(F.col("g"), F.coalesce(F.col("g_new"), F.col("g"))).alias("g")
+                "a",
+                F.greatest(F.col("g"), F.coalesce(F.col("g_new"), F.col("g"))).alias("g"),
+                F.coalesce(F.col("g_new") > F.col("g"), F.lit(False)).alias("changed"),
             )
         )
-        changed = not updated.join(anchors, ["a", "g"], "left_anti").isEmpty()
-        anchors = updated
-        if not changed:
+        anchors = updated.select("a", "g")
+        if updated.where(F.col("changed")).isEmpty():
             break
     else:
         raise RuntimeError(f"generations did not converge in {max_rounds} rounds")
