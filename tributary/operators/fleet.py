@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.columns import event_key, lat_lon, payload_text, position_time, position_time_text
+from tributary.functions.columns import event_key, lat_lon, payload_text, position_time, position_time_text, utc_date
 from tributary.functions.jsonfields import is_json_object
 from tributary.operators.jsontext import decode_json_text
 from tributary.operators.sequences import row_sequence, time_bucket
@@ -157,3 +157,46 @@ def route_positions(ticks: DataFrame, routes: DataFrame) -> DataFrame:
         lat.alias("latitude"),
         lon.alias("longitude"),
     )
+
+
+def nearest_vertex(points: Column, latitude: Column, longitude: Column) -> Column:
+    """Index of the route point nearest to a position (planar distance in degrees; ties take the
+    lower index), computed over the point array in the JVM."""
+    candidates = F.transform(
+        points,
+        lambda p, i: F.struct(
+            ((p[0] - longitude) * (p[0] - longitude) + (p[1] - latitude) * (p[1] - latitude)).alias("d"),
+            i.alias("i"),
+        ),
+    )
+    return F.array_min(candidates)["i"]
+
+
+def route_coverage(decoded: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day: placed positions, distinct route vertices they were nearest to, the
+    route's number of points, and the share of the route covered.
+
+    Positions need a vehicle, a time and both coordinates; vehicles without a route with points are
+    left out. Distinct vertices are counted per ``(vehicle, day)`` after a map-side pre-aggregation,
+    so a busy vehicle does not load one task.
+    """
+    lines = route_points(routes).where(F.col("n_points") > 0).select(
+        F.col("bus_id").alias("busId"), "points", "n_points"
+    )
+    placed = decoded.where(
+        F.col("busId").isNotNull()
+        & F.col("event_time").isNotNull()
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+    ).join(lines, "busId", "inner")
+    visits = placed.select(
+        "busId",
+        utc_date(F.col("event_time")).alias("day"),
+        "n_points",
+        nearest_vertex(F.col("points"), F.col("latitude"), F.col("longitude")).alias("vertex"),
+    )
+    per_vertex = visits.groupBy("busId", "day", "n_points", "vertex").agg(F.count(F.lit(1)).alias("n"))
+    return per_vertex.groupBy("busId", "day", "n_points").agg(
+        F.sum("n").alias("positions"),
+        F.count(F.lit(1)).alias("vertices_visited"),
+    ).withColumn("coverage", F.col("vertices_visited") / F.col("n_points"))

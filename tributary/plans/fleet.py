@@ -233,3 +233,10 @@ def position_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_run(spark, "position_arrival_lag")
     messages = position_messages(spark, tables_dir).withColumnRenamed("timestamp", "arrived_at")
     return arrival_lag(ops.decode_positions(messages, keep=["arrived_at"]), "event_time", "arrived_at")
+
+
+def vehicle_route_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and day: how much of its route its positions covered."""
+    start_run(spark, "vehicle_route_coverage")
+    decoded = ops.decode_positions(position_messages(spark, tables_dir), keep=[])
+    return ops.route_coverage(decoded, table(spark, tables_dir, "bus_routes"))
