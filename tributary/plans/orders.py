@@ -17,7 +17,7 @@ from tributary.operators.recommend import recommend_products
 from tributary.plans.common import start_run, topic_messages
 from tributary.sinks.csvfiles import csv_export as write_csv
 from tributary.sinks.csvfiles import csv_read_back
-from tributary.sinks.tables import write_and_read
+from tributary.sinks.tables import write_and_read, write_partitioned
 from tributary.sources.relational import RelationalStore
 
 ORDER_TOPIC = "ecommerce"
@@ -308,12 +308,15 @@ def star_schema(orders: DataFrame, store: RelationalStore, insert_ts: Column, st
     """Build and replace ``fact_orders``, ``dim_users``, ``dim_products`` and ``daily_revenue``.
 
     The fact table is decoded once and staged as Parquet under ``staging`` (a folder of the shared
-    file system); the target's fact table and the three other tables are all written from that copy,
-    so the orders are parsed once and nothing is read back from the target database. Each target is
-    overwritten. Returns the four tables as written to the target.
+    file system), laid out by ``order_date`` so date-range reads of it prune whole days; the target's
+    fact table and the three other tables are all written from that copy, so the orders are parsed
+    once and nothing is read back from the target database. Each target is overwritten. Returns the
+    four tables as written to the target.
     """
     spark = orders.sparkSession
-    fact = write_and_read(ops.fact_orders(orders, insert_ts), f"{staging}/fact_orders")
+    staged = f"{staging}/fact_orders"
+    write_partitioned(ops.fact_orders(orders, insert_ts), staged, ["order_date"])
+    fact = spark.read.parquet(staged).select(*ops.FACT_COLUMNS, "insert_ts")
     store.write(fact, "fact_orders", "overwrite")
     store.write(ops.dim_users(fact, insert_ts), "dim_users", "overwrite")
     store.write(ops.dim_products(fact, insert_ts), "dim_products", "overwrite")
