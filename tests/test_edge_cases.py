@@ -154,3 +154,14 @@ def test_session_totals_continue_across_buckets(spark):
     assert got == [
         (base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=b), n, float(n)) for a, b, n in expected
     ]
+
+
+def test_kafka_options_prefix_only_client_settings():
+    from tributary.sources.topics import Topic
+
+    topic = Topic("ecommerce", bootstrap_servers="broker:9092", options={"acks": "all", "minPartitions": "64"})
+    assert topic.kafka_options() == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.acks": "all",
+        "minPartitions": "64",
+    }

@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 
 from tributary.schemas import MESSAGE
 
+# Options of Spark's Kafka source and sink themselves; any other option is a Kafka client setting.
+SPARK_KAFKA_OPTIONS = {
+    "minPartitions",
+    "maxOffsetsPerTrigger",
+    "minOffsetsPerTrigger",
+    "failOnDataLoss",
+    "includeHeaders",
+    "kafkaConsumer.pollTimeoutMs",
+    "fetchOffset.numRetries",
+    "groupIdPrefix",
+}
+
 
 @dataclass
 class Topic:
@@ -38,8 +50,11 @@ class Topic:
         return self.bootstrap_servers is not None
 
     def kafka_options(self) -> dict[str, str]:
+        """Options for the Kafka source or sink: client settings (``acks``, ``retries`` ...) get the
+        ``kafka.`` prefix, Spark's own options (``minPartitions`` ...) are passed as they are."""
         opts = {"kafka.bootstrap.servers": self.bootstrap_servers}
-        opts.update({k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in self.options.items()})
+        for k, v in self.options.items():
+            opts[k if k.startswith("kafka.") or k in SPARK_KAFKA_OPTIONS else f"kafka.{k}"] = v
         return opts
 
 
