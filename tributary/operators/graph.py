@@ -64,6 +64,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
+def _edge_summary(edges: DataFrame) -> tuple:
+    """Number of edges and an order-independent checksum of them, read from kept (stored) edges."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def connected_components(
     nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, work_dir: str | None = None
 ) -> DataFrame:
@@ -75,12 +81,13 @@ def connected_components(
     """
     rounds = _Rounds(work_dir)
     current = rounds.keep(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-    size = current.count()
+    summary = _edge_summary(current)
     for _ in range(max_rounds):
         step = rounds.keep(_small_star(_large_star(current)))
-        step_size = step.count()
-        unchanged = step_size == size and step.join(current, ["a", "b"], "left_anti").isEmpty()
-        current, size = step, step_size
+        step_summary = _edge_summary(step)
+        # Different size or checksum means the edges changed; equal ones are confirmed exactly.
+        unchanged = step_summary == summary and step.join(current, ["a", "b"], "left_anti").isEmpty()
+        current, summary = step, step_summary
         if unchanged:
             break
     else:
