@@ -46,3 +46,11 @@ def test_revenue_range_prunes_date_partitions(spark, tables, scratch):
     daily = ops.daily_revenue(spark.read.parquet(f"{scratch}/fact"))
     plan = _plan(ops.revenue_for_date_range(daily, "2026-03-10", "2026-03-20"))
     assert "PartitionFilters: [isnotnull(order_date" in plan and "2026-03-10" in plan
+
+
+def test_lookup_on_stored_facts_pushes_the_filter(spark, tables, scratch):
+    fact = orders.fact_rows(spark, tables).select(*ops.FACT_COLUMNS)
+    fact.write.parquet(f"{scratch}/facts")
+    found = ops.lookup_stored_facts(spark.read.parquet(f"{scratch}/facts"), user_id="u000000042")
+    assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,u000000042)]" in _plan(found)
+    assert found.count() == fact.where(F.col("user_id") == "u000000042").count() > 0

@@ -227,3 +227,15 @@ def user_order_sessions(fact: DataFrame, gap_seconds: int = 1800, bucket_seconds
         F.col("rows").alias("orders"),
         F.col("revenue").cast("double").alias("revenue"),
     )
+
+
+def lookup_stored_facts(fact: DataFrame, order_id: str | None = None, user_id: str | None = None) -> DataFrame:
+    """Fact rows (as stored by the star schema) of one order id or user id.
+
+    On a stored Parquet fact table the equality filter reaches the scan, so row groups whose
+    statistics exclude the id are skipped; a null parameter matches nothing.
+    """
+    if order_id is not None and user_id is not None:
+        raise ValueError("give an order id or a user id, not both")
+    column, value = ("order_id", order_id) if order_id is not None else ("user_id", user_id)
+    return fact.where(F.col(column) == F.lit(value).cast("string"))
