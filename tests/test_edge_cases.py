@@ -165,3 +165,11 @@ def test_kafka_options_prefix_only_client_settings():
         "kafka.acks": "all",
         "minPartitions": "64",
     }
+
+
+def test_command_line_runs_a_job(spark, tables, scratch):
+    from tributary.__main__ import main
+
+    main(["orders.order_kpis", tables, f"{scratch}/kpis"])
+    written = spark.read.parquet(f"{scratch}/kpis")
+    assert written.columns == ["total_orders", "total_revenue", "active_users"] and written.count() == 1
