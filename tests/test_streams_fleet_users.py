@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck
 from tributary.plans import fleet
 from tributary.plans import users
-from tributary.sources.topics import Topic
+from tributary.sources.topics import Topic, stream_topic
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +106,24 @@ def test_continuous_user_service(spark, tables, con, tmp_path_factory):
     service.join(60)
     assert got == want
     assert_same_rows(table.read(spark), con, users.CREATED_USERS_SQL)
+
+
+def test_stateful_positions_resume_from_checkpoint(spark, tables, con, tmp_path_factory):
+    from tributary.operators import fleet as ops
+    from tributary.streaming import drain, keyed_state_stream
+
+    folder = str(tmp_path_factory.mktemp("resume"))
+    landing = str(tmp_path_factory.mktemp("busLine_parts"))
+    messages = spark.read.parquet(f"{tables}/position_messages.parquet")
+    first, second = messages.randomSplit([1.0, 1.0], seed=11)
+    table = fleet.position_table(folder)
+
+    def run() -> None:
+        decoded = ops.decode_positions(stream_topic(spark, Topic("busLine", path=landing)), keep=[])
+        drain(keyed_state_stream(ops.latest_positions(decoded), table, f"{folder}/chk", bounded=True))
+
+    first.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    second.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    assert_same_rows(table.read(spark), con, fleet.LATEST_POSITIONS_SQL)
