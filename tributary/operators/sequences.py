@@ -40,6 +40,8 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seco
 
     Within a key, rows sorted by ``ts`` stay in one session while each is at most ``gap_seconds``
     after the previous one; a longer gap starts a new session. Equal times share a session.
+    Labelling every row needs the windowed rows twice (for the per-bucket summary and the final
+    join); when only per-session totals are wanted, ``session_totals`` does it in one pass.
     """
     gap = F.make_interval(secs=F.lit(gap_seconds))
     rows = df.withColumn(_B, time_bucket(F.col(ts), bucket_seconds))
