@@ -54,3 +54,27 @@ def test_lookup_on_stored_facts_pushes_the_filter(spark, tables, scratch):
     found = ops.lookup_stored_facts(spark.read.parquet(f"{scratch}/facts"), user_id="u000000042")
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,u000000042)]" in _plan(found)
     assert found.count() == fact.where(F.col("user_id") == "u000000042").count() > 0
+
+
+def test_library_defines_no_python_udfs():
+    import pathlib
+
+    import tributary
+
+    root = pathlib.Path(tributary.__file__).parent
+    source = "\n".join(p.read_text() for p in root.rglob("*.py"))
+    for marker in ("udf(", "pandas_udf", "applyInPandas", "mapInPandas", ".rdd.map", "mapPartitions"):
+        assert marker not in source, marker
+
+
+def test_report_plans_have_no_python_nodes(spark, small_tables):
+    from tributary.plans import users
+
+    jobs = [
+        orders.decode_orders, orders.daily_revenue, orders.user_acquisition, orders.top_products,
+        orders.recent_orders, orders.user_order_sessions, fleet.decode_positions, fleet.latest_positions,
+        fleet.route_positions, users.decode_users, users.user_response_scan,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, small_tables))
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
