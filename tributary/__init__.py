@@ -12,6 +12,8 @@ Layout:
 * ``operators``  - DataFrame -> DataFrame transforms for orders, users, fleet, migration and quotes.
 * ``streaming``  - checkpointed stream runners, fan-out and bounded ingest.
 * ``plans``      - whole pipelines and ready-made jobs over a folder of input tables.
+
+``python -m tributary MODULE.JOB TABLES_DIR OUTPUT`` runs one ready-made job and writes its result.
 """
 
 __version__ = "0.1.0"
