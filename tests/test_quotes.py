@@ -64,3 +64,16 @@ def test_fact_export_returns_fact_rows(spark, tables):
     fact = order_jobs.fact_orders(spark, tables).drop("insert_ts")
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
     assert back.where(F.col("order_id").isNull()).count() > 0
+
+
+def test_null_text_can_be_read_as_missing(spark, scratch):
+    from tributary.sources.files import csv_scan
+
+    # Made-up price file with the text null in a numeric column.
+    with open(f"{scratch}/prices.csv", "w") as fh:
+        fh.write("Date,Close\n2016-01-04,1.5\n2016-01-05,null\n")
+    as_text = dict(csv_scan(spark, f"{scratch}/prices.csv").dtypes)
+    as_missing = csv_scan(spark, f"{scratch}/prices.csv", null_value="null")
+    assert as_text["Close"] == "string"
+    assert dict(as_missing.dtypes)["Close"] == "double"
+    assert [r["Close"] for r in as_missing.orderBy("Date").collect()] == [1.5, None]
