@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.decontaminate import benchmark_hits
+from tributary.llm.packing import pack_documents
 from tributary.llm.simhash import near_duplicates
 from tributary.llm.tables import run_dir
+from tributary.llm.token_files import read_token_files, write_token_files
+from tributary.llm.tokens import tokenizer_definition
+
+END_ID = 1  # the token that ends a document in the token files and packed sequences
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +43,32 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id in its near-duplicate group."""
     groups = near_duplicates(_table(spark, tables_dir, "documents"), run_dir(spark, "simhash"), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents as token files and read them back: where each begins, its length and checksum."""
+    folder = run_dir(spark, "token-files")
+    tokenizer = tokenizer_definition("word_bpe_49k.json", tokenizer_dir)
+    write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer, END_ID)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents packed into sequences of at most 2,048 tokens: where each piece lies, and its checksum."""
+    return packed_pieces(_table(spark, tables_dir, "documents"), tokenizer_dir)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` packed into sequences of at most 2,048 tokens, with a checksum in place of the tokens."""
+    pieces = pack_documents(docs, tokenizer_definition("byte_bpe_50k.json", tokenizer_dir), END_ID, length=2048)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
