@@ -6,7 +6,7 @@ piece of a document when packing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.decontaminate import benchmark_hits
@@ -15,6 +15,7 @@ from tributary.llm.simhash import near_duplicates
 from tributary.llm.tables import run_dir
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.tokens import tokenizer_definition
+from tributary.llm.toxicity import Classifier, toxicity_score, toxicity_threshold, train
 
 END_ID = 1  # the token that ends a document in the token files and packed sequences
 
@@ -72,3 +73,28 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         "sequence_id",
         "offset",
     )
+
+
+def _split(doc_id: str, parts: int) -> Column:
+    """A fixed part from 0 to ``parts - 1`` for each document, so that models never learn from a held-out one."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """A classifier trained on the labels outside the held-out quarter of the documents."""
+    return train(docs, labels.where(_split("doc_id", 4) != 2), threshold=0.3)
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score and whether it counts as toxic, in general and for its language."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity_model(docs, _table(spark, tables_dir, "labels"))
+    scored = docs.select(
+        "doc_id",
+        F.coalesce(_split("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+        toxicity_score(F.col("text"), model).alias("score"),
+        toxicity_threshold(F.col("lang"), model).alias("threshold"),
+    )
+    return scored.select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "threshold"
+    )
