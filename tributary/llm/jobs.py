@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tributary.llm.decontaminate import benchmark_hits
 from tributary.llm.packing import pack_documents
+from tributary.llm.quality import FEATURES, decision_list, learn_rules, with_statistics
 from tributary.llm.simhash import near_duplicates
-from tributary.llm.tables import run_dir
+from tributary.llm.tables import run_dir, stored
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.tokens import tokenizer_definition
 from tributary.llm.toxicity import Classifier, toxicity_score, toxicity_threshold, train
@@ -98,3 +99,27 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "threshold"
     )
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's statistics, whether it fails the fixed limits, and whether the learned rules keep it.
+
+    The fixed limits reject texts of under 50 words, and texts over half of whose words repeat.
+    """
+    folder = run_dir(spark, "quality")
+    documents = stored(with_statistics(_table(spark, tables_dir, "documents")), folder)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    rules = learn_rules(documents.join(labels, "doc_id"), folder)
+    rejected = documents.withColumns(FEATURES).withColumn("rule", decision_list(rules))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return rejected.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & F.col("rule").isNull()).alias("kept"),
+        "rule",
+    )
