@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.decontaminate import benchmark_hits
+from tributary.llm.language_model import score_documents
+from tributary.llm.language_model import train as train_language_model
 from tributary.llm.packing import pack_documents
 from tributary.llm.quality import FEATURES, decision_list, learn_rules, with_statistics
 from tributary.llm.simhash import near_duplicates
@@ -78,7 +80,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def _split(doc_id: str, parts: int) -> Column:
     """A fixed part from 0 to ``parts - 1`` for each document, so that models never learn from a held-out one."""
-    return F.crc32(F.col(doc_id).cast("string")) % parts
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts, F.lit(0))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> Classifier:
@@ -92,7 +94,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity_model(docs, _table(spark, tables_dir, "labels"))
     scored = docs.select(
         "doc_id",
-        F.coalesce(_split("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+        (_split("doc_id", 4) == 2).alias("held_out"),
         toxicity_score(F.col("text"), model).alias("score"),
         toxicity_threshold(F.col("lang"), model).alias("threshold"),
     )
@@ -123,3 +125,19 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~failed & F.col("rule").isNull()).alias("kept"),
         "rule",
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability from a language model of six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    folder = run_dir(spark, "language-model")
+    model, words = train_language_model(docs.where(_split("doc_id", 7) != 2), folder)
+    return score_documents(docs, model, words, folder).select(
+        "doc_id",
+        (_split("doc_id", 7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
