@@ -20,12 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tributary.llm.tables import row_key, stored
+from tributary.llm.tables import bit_table, is_listed, row_key, stored
 from tributary.llm.words import NOT_ALPHANUMERIC, Words, in_groups, read_words
 
-_TABLE_BITS = 24  # 2 MB, whatever the number of benchmark items
-_PAGE_BITS = 15  # Spark's bitmap functions build pages of 32,768 bits
-
 
 def item_runs(text: str | None, window: int, shingle: int) -> list[dict]:
     """All runs of ``window`` words of an item, each with all its shingles; a shorter item is one run."""
@@ -44,26 +41,13 @@ def item_runs(text: str | None, window: int, shingle: int) -> list[dict]:
     ]
 
 
-def shingle_table(wanted: DataFrame) -> np.ndarray:
-    """One bit per slot, set where a wanted shingle falls."""
-    slot = F.shiftrightunsigned("shingle", 64 - _TABLE_BITS) + 1
-    pages = wanted.groupBy(F.bitmap_bucket_number(slot).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    table = np.zeros((1 << (_TABLE_BITS - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), np.uint8)
-    for row in pages.collect():
-        table[row["page"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
-
-
 def _listed(words: Words, table: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every shingle in ``words`` whose bit is set."""
     hashes, found = words.hashes(), []
     for size in sizes:
         at, shingles = words.windows(size, hashes)
-        slot = shingles >> np.uint64(64 - _TABLE_BITS)
-        hit = (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-        found.append((at[hit == 1], shingles[hit == 1]))
+        hit = is_listed(shingles, table)
+        found.append((at[hit], shingles[hit]))
     at, shingles = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.argsort(at, kind="stable")
     return at[order], shingles[order].view(np.int64)
@@ -101,7 +85,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, work_dir: str, window: int
 
     runs = stored(items.select("item_id", F.inline(runs_of("text"))), work_dir)
     sizes = sorted(r["size"] for r in runs.select("size").distinct().collect()) or [shingle]
-    listed = shingle_table(runs)
+    listed = bit_table(runs.select("shingle"))
 
     @pandas_udf("array<bigint>")
     def listed_in(texts: pd.Series) -> pd.Series:
@@ -122,7 +106,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, work_dir: str, window: int
         .select("run", "length", "items", "rarest.offset", "rarest.shingle")
     )
     prefixes = stored(prefixes, work_dir)
-    joined = shingle_table(prefixes)
+    joined = bit_table(prefixes.select("shingle"))
 
     @pandas_udf("n_words int, found array<struct<shingle:bigint,position:int,index:int,around:array<string>>>")
     def candidates_in(texts: pd.Series) -> pd.DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tributary.llm.decontaminate import benchmark_hits
 from tributary.llm.language_model import score_documents
 from tributary.llm.language_model import train as train_language_model
+from tributary.llm.lines import remove_repeated_lines
 from tributary.llm.packing import pack_documents
 from tributary.llm.quality import FEATURES, decision_list, learn_rules, with_statistics
 from tributary.llm.simhash import near_duplicates
+from tributary.llm.substrings import remove_repeated_words
 from tributary.llm.tables import run_dir, stored
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.tokens import tokenizer_definition
@@ -141,3 +143,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without runs of three lines or more that occur earlier in the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, run_dir(spark, "line-dedup"))
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 13 words or more from earlier ones, and a digest of the rest."""
+    kept = remove_repeated_words(_table(spark, tables_dir, "documents"), run_dir(spark, "substring-dedup"), length=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
