@@ -6,6 +6,8 @@ piece of a document when packing.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from tributary.llm.packing import pack_documents
 from tributary.llm.quality import FEATURES, decision_list, learn_rules, with_statistics
 from tributary.llm.simhash import near_duplicates
 from tributary.llm.substrings import remove_repeated_words
-from tributary.llm.tables import run_dir, stored
+from tributary.llm.surrogates import replace_personal_data
+from tributary.llm.tables import join_few, row_key, run_dir, stored
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.tokens import tokenizer_definition
 from tributary.llm.toxicity import Classifier, toxicity_score, toxicity_threshold, train
@@ -155,3 +158,46 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 13 words or more from earlier ones, and a digest of the rest."""
     kept = remove_repeated_words(_table(spark, tables_dir, "documents"), run_dir(spark, "substring-dedup"), length=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """The documents with personal data replaced by surrogates, drawn with ``key`` or with a new random one."""
+    docs = _table(spark, tables_dir, "documents")
+    return replace_personal_data(docs, key or secrets.token_bytes(32), run_dir(spark, "surrogates"))
+
+
+def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without those that reach their language's toxicity threshold."""
+    model = toxicity_model(docs, _table(spark, tables_dir, "labels"))
+    rows = docs.select(F.struct("*").alias("row"), toxicity_score(F.col("text"), model).alias("score"))
+    return rows.where(F.col("score") < toxicity_threshold(F.col("row.lang"), model)).select("row.*")
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without runs of three lines or more that occur earlier."""
+    return remove_repeated_lines(docs, run_dir(spark, "line-dedup"))
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id, once if its row is repeated."""
+    folder = run_dir(spark, "simhash")
+    keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
+    groups = near_duplicates(keyed, folder, shingle=3, max_bits=2, carry=("row_key",))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = stored(groups.groupBy("component").agg(first.alias("row_key")).select("row_key"), folder)
+    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row")).join(kept, "row_key", "left_semi")
+    return rows.dropDuplicates(["row_key"]).select("row.*")
+
+
+def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without those that hold a passage of a benchmark item."""
+    folder = run_dir(spark, "decontamination")
+    hits = benchmark_hits(docs, _table(spark, tables_dir, "benchmark"), folder).where("n_hit > 0")
+    found = stored(hits.select("row_key", F.lit(True).alias("found")).distinct(), folder)
+    rows = join_few(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), found, "row_key")
+    return rows.where(F.col("found").isNull()).select("row.*")
+
+
+def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` packed into sequences of at most 2,048 tokens."""
+    return packed_pieces(docs)

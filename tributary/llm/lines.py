@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tributary.llm.tables import row_key, stored
+from tributary.llm.tables import join_few, row_key, stored
 from tributary.llm.words import windows
 
 
@@ -77,7 +77,7 @@ def remove_repeated_lines(docs: DataFrame, work_dir: str, gram: int = 2, window:
     places = stored(followed.select("doc_id", "row_key", F.inline("runs")), work_dir)
     first = places.groupBy("run").agg(F.min(F.struct("doc_id", "row_key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(first, "run").where(F.struct("doc_id", "row_key", "start") > F.col("first"))
-    starts = later.groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row")).join(starts, "row_key", "left")
+    starts = stored(later.groupBy("row_key").agg(F.collect_set("start").alias("starts")), work_dir)
+    rows = join_few(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), starts, "row_key")
     text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(F.col("cut"))
     return rows.withColumn("cut", cut("row.text", "starts")).select(F.col("row").withField("text", text).alias("row")).select("row.*")

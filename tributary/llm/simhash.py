@@ -99,7 +99,7 @@ def near_duplicates(docs: DataFrame, work_dir: str, shingle: int = 3, max_bits:
 
     Two documents are linked when their fingerprints differ in at most ``max_bits`` bits. Returns one
     row per input row: ``doc_id``, the columns in ``carry``, ``fingerprint`` (bigint) and
-    ``component_id``. Null and empty texts have fingerprint 0 and are linked like any other. A null
+    ``component_id``, and ``component``, the least fingerprint in it. Null and empty texts have fingerprint 0 and are linked like any other. A null
     ``doc_id`` is never the smallest; a component without any other has a null id. An empty table gives
     an empty result. Intermediate tables are written under ``work_dir``.
     """
@@ -122,8 +122,10 @@ def near_duplicates(docs: DataFrame, work_dir: str, shingle: int = 3, max_bits:
     groups = stored(connected_components(linked, links, work_dir=work_dir), work_dir)
     named = groups.join(distinct, groups["node"] == distinct["fingerprint"]).select("node", "component", "first_id")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    reached = named.join(smallest, "component").select(F.col("node").alias("fingerprint"), "smallest_id")
+    reached = named.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component", "smallest_id")
     components = distinct.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("smallest_id")).alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("component"),
     )
-    return prints.join(components, "fingerprint").select("doc_id", *carry, "fingerprint", "component_id")
+    return prints.join(components, "fingerprint").select("doc_id", *carry, "fingerprint", "component_id", "component")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tributary.llm.tables import bit_table, in_bit_table, row_key, stored
+from tributary.llm.tables import bit_table, in_bit_table, join_few, row_key, stored
 from tributary.llm.words import in_groups, read_words
 
 _HELD = 1 << 22  # runs that a task deals out at once
@@ -199,9 +199,5 @@ def remove_repeated_words(docs: DataFrame, work_dir: str, length: int = 13) -> D
     # Rows that agree in id and text share a key and so have the same spans.
     found = repeated_spans(docs, work_dir, length).select("row_key", F.inline("spans")).distinct()
     spans = stored(found.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), work_dir)
-    listed = bit_table(spans.select("row_key"))
-    rows = docs.select("doc_id", "text", row_key().alias("row_key")).withColumn("listed", in_bit_table(F.col("row_key"), listed))
-    # Only documents that may have spans take part in the join; the others stay where they are.
-    joined = rows.where("listed").join(spans, "row_key", "left").select("doc_id", "text", "spans")
-    untouched = rows.where(~F.col("listed")).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
-    return joined.unionByName(untouched).select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*")
+    rows = join_few(docs.select("doc_id", "text", row_key().alias("row_key")), spans, "row_key")
+    return rows.select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*")

@@ -16,7 +16,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tributary.session import run_dir
 
-__all__ = ["bit_table", "in_bit_table", "is_listed", "row_key", "run_dir", "stored"]
+__all__ = ["bit_table", "in_bit_table", "is_listed", "join_few", "row_key", "run_dir", "stored"]
 
 _TABLE_BITS = 24  # 2 MB
 _PAGE_BITS = 15  # Spark's bitmap functions build pages of 32,768 bits
@@ -64,3 +64,13 @@ def in_bit_table(column: Column, table: np.ndarray) -> Column:
         return pd.Series(is_listed(values.to_numpy(np.int64).view(np.uint64), table))
 
     return check(column)
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``few``, a stored table with one row for each of some keys.
+
+    Only rows whose key may be in ``few`` are moved for the join; the others stay where they are.
+    """
+    marked = rows.withColumn("listed", in_bit_table(F.col(key), bit_table(few.select(key))))
+    joined = marked.where("listed").join(few, key, "left").drop("listed")
+    return joined.unionByName(marked.where(~F.col("listed")).drop("listed"), allowMissingColumns=True)
