@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.llm import jobs
-from tributary.llm.tables import run_dir, stored
+from tributary.llm.tables import new_folder, stored
 
 #: Name and function of each stage. A function takes the session, the documents and the tables' folder.
 STAGES = [
@@ -24,7 +24,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in the folder; returns the packed pieces."""
-    folder = run_dir(spark, "corpus")
+    folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), folder)

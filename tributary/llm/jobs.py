@@ -20,7 +20,7 @@ from tributary.llm.quality import FEATURES, decision_list, learn_rules, with_sta
 from tributary.llm.simhash import near_duplicates
 from tributary.llm.substrings import remove_repeated_words
 from tributary.llm.surrogates import replace_personal_data
-from tributary.llm.tables import join_few, row_key, run_dir, stored
+from tributary.llm.tables import join_few, new_folder, row_key, small_batches, stored
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.tokens import tokenizer_definition
 from tributary.llm.toxicity import Classifier, toxicity_score, toxicity_threshold, train
@@ -35,7 +35,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, in runs of 10 words, and a digest of the items found."""
     hits = benchmark_hits(
-        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), run_dir(spark, "decontamination")
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), new_folder(spark, "decontamination")
     )
     return hits.select(
         "doc_id",
@@ -50,13 +50,13 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id in its near-duplicate group."""
-    groups = near_duplicates(_table(spark, tables_dir, "documents"), run_dir(spark, "simhash"), shingle=3, max_bits=2)
+    groups = near_duplicates(_table(spark, tables_dir, "documents"), new_folder(spark, "simhash"), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files and read them back: where each begins, its length and checksum."""
-    folder = run_dir(spark, "token-files")
+    folder = new_folder(spark, "token-files")
     tokenizer = tokenizer_definition("word_bpe_49k.json", tokenizer_dir)
     write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer, END_ID)
     return read_token_files(spark, folder).select(
@@ -71,6 +71,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` packed into sequences of at most 2,048 tokens, with a checksum in place of the tokens."""
+    small_batches(docs.sparkSession)
     pieces = pack_documents(docs, tokenizer_definition("byte_bpe_50k.json", tokenizer_dir), END_ID, length=2048)
     return pieces.select(
         "doc_id",
@@ -90,6 +91,7 @@ def _split(doc_id: str, parts: int) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> Classifier:
     """A classifier trained on the labels outside the held-out quarter of the documents."""
+    small_batches(docs.sparkSession)
     return train(docs, labels.where(_split("doc_id", 4) != 2), threshold=0.3)
 
 
@@ -113,7 +115,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The fixed limits reject texts of under 50 words, and texts over half of whose words repeat.
     """
-    folder = run_dir(spark, "quality")
+    folder = new_folder(spark, "quality")
     documents = stored(with_statistics(_table(spark, tables_dir, "documents")), folder)
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
     rules = learn_rules(documents.join(labels, "doc_id"), folder)
@@ -135,7 +137,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability from a language model of six sevenths of the documents."""
     docs = _table(spark, tables_dir, "documents")
-    folder = run_dir(spark, "language-model")
+    folder = new_folder(spark, "language-model")
     model, words = train_language_model(docs.where(_split("doc_id", 7) != 2), folder)
     return score_documents(docs, model, words, folder).select(
         "doc_id",
@@ -151,19 +153,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without runs of three lines or more that occur earlier in the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs, run_dir(spark, "line-dedup"))
+    return remove_repeated_lines(docs, new_folder(spark, "line-dedup"))
 
 
 def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 13 words or more from earlier ones, and a digest of the rest."""
-    kept = remove_repeated_words(_table(spark, tables_dir, "documents"), run_dir(spark, "substring-dedup"), length=13)
+    kept = remove_repeated_words(_table(spark, tables_dir, "documents"), new_folder(spark, "substring-dedup"), length=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def personal_data(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
     """The documents with personal data replaced by surrogates, drawn with ``key`` or with a new random one."""
     docs = _table(spark, tables_dir, "documents")
-    return replace_personal_data(docs, key or secrets.token_bytes(32), run_dir(spark, "surrogates"))
+    return replace_personal_data(docs, key or secrets.token_bytes(32), new_folder(spark, "surrogates"))
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -175,12 +177,12 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without runs of three lines or more that occur earlier."""
-    return remove_repeated_lines(docs, run_dir(spark, "line-dedup"))
+    return remove_repeated_lines(docs, new_folder(spark, "line-dedup"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, once if its row is repeated."""
-    folder = run_dir(spark, "simhash")
+    folder = new_folder(spark, "simhash")
     keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
     groups = near_duplicates(keyed, folder, shingle=3, max_bits=2, carry=("row_key",))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
@@ -191,7 +193,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item."""
-    folder = run_dir(spark, "decontamination")
+    folder = new_folder(spark, "decontamination")
     hits = benchmark_hits(docs, _table(spark, tables_dir, "benchmark"), folder).where("n_hit > 0")
     found = stored(hits.select("row_key", F.lit(True).alias("found")).distinct(), folder)
     rows = join_few(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), found, "row_key")

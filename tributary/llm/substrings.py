@@ -23,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from tributary.llm.tables import bit_table, in_bit_table, join_few, row_key, stored
 from tributary.llm.words import in_groups, read_words
 
-_HELD = 1 << 22  # runs that a task deals out at once
+_HELD = 1 << 20  # runs that a task deals out at once
 _TOGETHER = 256  # documents compared with one copy of a reference document
 
 
@@ -124,6 +124,7 @@ def _first_places(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         if not rows:
             return
         runs, ids = (np.concatenate(x) for x in zip(*rows, strict=True))
+        rows.clear()
         order = np.argsort(runs, kind="stable")
         runs, ids = runs[order], ids[order]
         begin = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
@@ -158,7 +159,8 @@ def repeated_spans(docs: DataFrame, work_dir: str, length: int = 13) -> DataFram
             yield pd.DataFrame({"row_key": keys, "spans": pd.Series(spans, dtype=object)})
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = stored(_first_places(docs, length, buckets), work_dir)
+    # A run takes 16 bytes here but several times that while it is sorted, so its partitions are smaller.
+    pairs = stored(_first_places(docs, length, 4 * buckets), work_dir)
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / _TOGETHER)).cast("int")
     sizes = pairs.groupBy("source").agg(F.count("*").alias("n"))
     later = pairs.join(sizes, "source").select("doc_id", "source", part.alias("part"), F.lit(False).alias("reference"))

@@ -10,18 +10,29 @@ import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tributary.session import run_dir
 
-__all__ = ["bit_table", "in_bit_table", "is_listed", "join_few", "row_key", "run_dir", "stored"]
+__all__ = ["bit_table", "in_bit_table", "is_listed", "join_few", "new_folder", "row_key", "small_batches", "stored"]
 
 _TABLE_BITS = 24  # 2 MB
 _PAGE_BITS = 15  # Spark's bitmap functions build pages of 32,768 bits
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send 1,000 rows at a time to Python instead of 10,000, since a row can hold a long text."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of a text job, in the folder that the cluster shares."""
+    small_batches(spark)
+    return run_dir(spark, job)
+
+
 def stored(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once under ``folder`` and read it back.
 
