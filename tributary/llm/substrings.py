@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tributary.llm.tables import bit_table, in_bit_table, join_few, row_key, stored
-from tributary.llm.words import in_groups, read_words
+from tributary.llm.words import in_groups, read_words, windows
 
 _HELD = 1 << 20  # runs that a task deals out at once
+_PART = 5  # words in the parts of a run that decide which task gets it
 _TOGETHER = 256  # documents compared with one copy of a reference document
 
 
@@ -91,28 +92,58 @@ class SuffixAutomaton:
         return spans
 
 
+def _first_owners(runs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal runs together, smallest id first, and in that order the smallest id of each run."""
+    order = np.lexsort((ids, runs))
+    begin = np.flatnonzero(np.append(True, np.diff(runs[order]) != 0))
+    return order, np.repeat(ids[order][begin], np.diff(np.append(begin, len(runs))))
+
+
+def _least_parts(words: np.ndarray, length: int) -> np.ndarray:
+    """For each run of ``length`` words, the least hash among its short parts.
+
+    Equal runs have equal ones, and neighbouring runs mostly do too. Dealing runs out by this hash keeps
+    those of one passage in few tasks.
+    """
+    size = min(_PART, length)
+    _, parts = windows(words, np.array([0, len(words)]), size)
+    count = length - size + 1
+    return np.lib.stride_tricks.sliding_window_view(parts, count).min(axis=1) if len(parts) >= count else parts[:0]
+
+
 def _first_places(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """``doc_id`` and ``source``: each smaller id that is the first to have a run of ``length`` words of the document."""
 
     def deal(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs: list[np.ndarray] = []
         owners: list[np.ndarray] = []
+        places: list[np.ndarray] = []
 
         def packed() -> pd.DataFrame:
-            hashes, ids = np.concatenate(runs), np.concatenate(owners)
-            runs.clear(), owners.clear()
-            bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")  # ids stay in runs of equal values, which compress well
-            kinds, begin = np.unique(bucket[order], return_index=True)
-            parts = [np.split(x[order], begin[1:]) for x in (hashes, ids)]
-            return pd.DataFrame({"bucket": kinds, "runs": [x.tobytes() for x in parts[0]], "ids": [x.tobytes() for x in parts[1]]})
+            hashes, ids, keys = np.concatenate(runs), np.concatenate(owners), np.concatenate(places)
+            runs.clear(), owners.clear(), places.clear()
+            # Of a run that several documents here share, only the first goes on; the others have met it.
+            order, first = _first_owners(hashes, ids)
+            later = ids[order] > first
+            met = pd.DataFrame({"doc_id": ids[order][later], "source": first[later]}).drop_duplicates()
+            kept = np.sort(order[np.append(True, np.diff(hashes[order]) != 0)])
+            bucket = (keys[kept] % np.uint64(buckets)).astype(np.int32)
+            kept = kept[np.argsort(bucket, kind="stable")]  # ids stay in runs of equal values, which compress well
+            kinds, begin = np.unique(np.sort(bucket), return_index=True)
+            parts = [[x.tobytes() for x in np.split(values[kept], begin[1:])] for values in (hashes, ids)]
+            packs = pd.DataFrame({"bucket": kinds, "runs": parts[0], "ids": parts[1]})
+            if len(met):
+                packs.loc[len(packs)] = [-1 - int(kinds[0]), met["doc_id"].to_numpy().tobytes(), met["source"].to_numpy().tobytes()]
+            return packs
 
         for batch in batches:
             ids = batch["doc_id"].to_numpy(np.int64)
             for part in in_groups(batch["text"].str.len()):
                 words = read_words(batch["text"].iloc[part])
-                at, hashes = words.windows(length)
+                each = words.hashes()
+                at, hashes = words.windows(length, each)
                 runs.append(hashes)
+                places.append(_least_parts(each, length)[at])
                 owners.append(ids[part][np.searchsorted(words.first, at, "right") - 1])
                 if sum(map(len, runs)) > _HELD:
                     yield packed()
@@ -120,17 +151,19 @@ def _first_places(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             yield packed()
 
     def meet(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(np.frombuffer(r, np.uint64), np.frombuffer(i, np.int64)) for b in batches for r, i in zip(b["runs"], b["ids"], strict=True)]
-        if not rows:
-            return
-        runs, ids = (np.concatenate(x) for x in zip(*rows, strict=True))
-        rows.clear()
-        order = np.argsort(runs, kind="stable")
-        runs, ids = runs[order], ids[order]
-        begin = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
-        first = np.repeat(np.minimum.reduceat(ids, begin), np.diff(np.append(begin, len(runs))))
-        later = ids > first
-        yield pd.DataFrame({"doc_id": ids[later], "source": first[later]}).drop_duplicates()
+        rows = []
+        for row in (row for batch in batches for row in batch.itertuples()):
+            runs, ids = np.frombuffer(row.runs, np.uint64), np.frombuffer(row.ids, np.int64)
+            if row.bucket < 0:  # pairs of documents that have met
+                yield pd.DataFrame({"doc_id": runs.view(np.int64), "source": ids})
+            else:
+                rows.append((runs, ids))
+        if rows:
+            runs, ids = (np.concatenate(x) for x in zip(*rows, strict=True))
+            rows.clear()
+            order, first = _first_owners(runs, ids)
+            later = ids[order] > first
+            yield pd.DataFrame({"doc_id": ids[order][later], "source": first[later]}).drop_duplicates()
 
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     dealt = texts.mapInPandas(deal, "bucket int, runs binary, ids binary").repartition(buckets, "bucket")
