@@ -24,6 +24,7 @@ from tributary.llm.words import NOT_ALPHANUMERIC, in_groups, read_words
 
 _SLOTS = 1 << 17  # embeddings
 _PREFIXES = (4, 5, 6)  # bytes of a word that have an embedding of their own
+_FEWEST = 20  # toxic texts of a language from which it gets a threshold of its own
 _CHUNK = 1 << 14  # words convolved at once
 
 
@@ -137,20 +138,22 @@ class Classifier:
         scores = self.scores(texts)
         by_lang = pd.DataFrame({"lang": langs, "score": scores, "label": labels}).groupby("lang")
         self.thresholds = {
-            str(lang): best_threshold(g["score"].to_numpy(), g["label"].to_numpy(), at) for lang, g in by_lang if g["label"].nunique() > 1
+            str(lang): best_threshold(g["score"].to_numpy(), g["label"].to_numpy(), at) for lang, g in by_lang if g["label"].sum() >= _FEWEST
         }
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray, default: float | None = None) -> float:
-    """The threshold with the best F1, in the middle of the gap around it; ``default`` if it is as good as any."""
+    """The threshold with the best F0.5, which counts a false alarm twice as much as a miss.
+
+    It lies in the middle of the gap between two scores; ``default`` is kept if it is as good as any.
+    """
     order = np.argsort(-scores, kind="stable")
     ranked, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(ranked) + 1) + max(labels.sum(), 1))
-    f1[:-1][ranked[:-1] == ranked[1:]] = -1  # equal scores fall on one side together
-    at = int(f1.argmax())
-    if default is not None and (above := scores >= default).any():
-        if 2 * labels[above].sum() / (above.sum() + max(labels.sum(), 1)) >= f1[at]:
-            return default
+    quality = hits / (np.arange(1, len(ranked) + 1) + labels.sum() / 4)
+    quality[:-1][ranked[:-1] == ranked[1:]] = -1  # equal scores fall on one side together
+    at = int(quality.argmax())
+    if default is not None and (above := int((scores >= default).sum())) and quality[above - 1] >= quality[at]:
+        return default
     return float((ranked[at] + ranked[min(at + 1, len(ranked) - 1)]) / 2)
 
 
