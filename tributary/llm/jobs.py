@@ -16,7 +16,7 @@ from tributary.llm.language_model import score_documents
 from tributary.llm.language_model import train as train_language_model
 from tributary.llm.lines import remove_repeated_lines
 from tributary.llm.packing import pack_documents
-from tributary.llm.quality import FEATURES, decision_list, learn_rules, with_statistics
+from tributary.llm.quality import decision_list, features, learn_rules, with_statistics
 from tributary.llm.simhash import near_duplicates
 from tributary.llm.substrings import remove_repeated_words
 from tributary.llm.surrogates import replace_personal_data
@@ -119,7 +119,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = stored(with_statistics(_table(spark, tables_dir, "documents")), folder)
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
     rules = learn_rules(documents.join(labels, "doc_id"), folder)
-    rejected = documents.withColumns(FEATURES).withColumn("rule", decision_list(rules))
+    rejected = documents.withColumns(features()).withColumn("rule", decision_list(rules))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rejected.select(
         "doc_id",

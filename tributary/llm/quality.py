@@ -23,16 +23,21 @@ _BINS = 32
 
 #: Statistics that rules may use, as shares that do not depend on a text's length, and the length itself.
 FEATURES = {
-    "words": F.col("n_words"),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "shout_share": F.col("n_shouts") / F.greatest("n_words", F.lit(1)),
-    "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "words": "n_words",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "shout_share": "n_shouts / greatest(n_words, 1)",
+    "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
 }
 
 
+def features() -> dict[str, Column]:
+    """The statistics that rules may use, as columns."""
+    return {name: F.expr(expression) for name, expression in FEATURES.items()}
+
+
 @dataclass(frozen=True)
 class Condition:
     """``feature >= limit``, or ``feature < limit`` when ``below``."""
@@ -128,27 +133,27 @@ def learn_rules(
     with quality 0; the first rule that is not ends the list. Other labels and missing values are
     ignored. Without rows there are no rules.
     """
-    features = list(FEATURES)
+    names = list(FEATURES)
     known = labelled.where(F.col("quality").isin(0, 1)).select(
         (F.col("quality") == 0).cast("int").alias("bad"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grows"),
-        *(expression.alias(name) for name, expression in FEATURES.items()),
+        *(value.alias(name) for name, value in features().items()),
     )
     known = stored(known, work_dir)
     steps = F.array(*(F.lit(k / _BINS) for k in range(1, _BINS)))
     # Limits from the bad rows too, since what tells them apart may be rare among all.
     found = known.agg(
-        *(F.percentile_approx(f, steps, 10_000).alias(f) for f in features),
-        *(F.percentile_approx(F.when(F.col("bad") == 1, F.col(f)), steps, 10_000).alias(f"{f}_bad") for f in features),
+        *(F.percentile_approx(f, steps, 10_000).alias(f) for f in names),
+        *(F.percentile_approx(F.when(F.col("bad") == 1, F.col(f)), steps, 10_000).alias(f"{f}_bad") for f in names),
     ).first()
-    limits = {f: sorted({float(x) for name in (f, f"{f}_bad") for x in found[name] or []}) for f in features}
+    limits = {f: sorted({float(x) for limits in (f, f"{f}_bad") for x in found[limits] or []}) for f in names}
 
     def bin_of(feature: str) -> Column:
         """How many of the limits a value reaches."""
         reached = F.filter(F.array(*map(F.lit, limits[feature])).cast("array<double>"), lambda limit: limit <= F.col(feature))
         return F.size(reached)
 
-    binned = stored(known.withColumn("bins", F.array(*map(bin_of, features))), work_dir)
+    binned = stored(known.withColumn("bins", F.array(*map(bin_of, names))), work_dir)
 
     def best_condition(rows: DataFrame) -> Condition | None:
         counts = rows.select("bad", F.posexplode("bins")).groupBy("pos", "col").agg(F.sum("bad").alias("bad"), F.count("*").alias("all"))
@@ -159,11 +164,11 @@ def learn_rules(
         for pos, bins in table.items():
             bad_all, good_all = (sum(b[k] for b in bins.values()) for k in (0, 1))
             bad = good = 0
-            for bin_, limit in enumerate(limits[features[pos]]):
+            for bin_, limit in enumerate(limits[names[pos]]):
                 bad, good = bad + bins.get(bin_, (0, 0))[0], good + bins.get(bin_, (0, 0))[1]
                 for below, b, g in ((True, bad, good), (False, bad_all - bad, good_all - good)):
                     if bad_all and (gain := _gain(b, g, bad_all, good_all)) > most:
-                        best, most = Condition(features[pos], limit, below), gain
+                        best, most = Condition(names[pos], limit, below), gain
         return best
 
     rules: list[Rule] = []

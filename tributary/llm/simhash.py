@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -119,7 +120,7 @@ def near_duplicates(docs: DataFrame, work_dir: str, shingle: int = 3, max_bits:
     meeting = replicas.groupBy("anchor").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
     links = stored(meeting.select(F.inline(to_links("members"))).distinct(), work_dir)
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups = stored(connected_components(linked, links, work_dir=work_dir), work_dir)
+    groups = stored(connected_components(linked, links, work_dir=f"{work_dir}/{uuid.uuid4().hex}"), work_dir)
     named = groups.join(distinct, groups["node"] == distinct["fingerprint"]).select("node", "component", "first_id")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     reached = named.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component", "smallest_id")
