@@ -197,3 +197,30 @@ def test_continuous_service_fills_both_sinks(spark, tables, tmp_path_factory):
     service.join(60)
     assert counts == (n, n)
     assert not service.is_alive() and not spark.streams.active
+
+
+def test_topics_landed_as_a_folder_are_read_like_a_single_file(spark, small_tables, scratch):
+    from tributary.plans.common import landed_topic
+    from tributary.sources.topics import read_topic, stream_topic
+
+    messages = spark.read.parquet(f"{small_tables}/order_messages.parquet")
+    messages.repartition(3).write.parquet(f"{scratch}/order_messages.parquet")
+    for folder in (small_tables, scratch):
+        topic = landed_topic(folder, "ecommerce", "order_messages")
+        assert read_topic(spark, topic).count() == messages.count()
+        out = f"{scratch}/out-{folder == scratch}"
+        query = stream_topic(spark, topic).writeStream.trigger(availableNow=True).option("checkpointLocation", f"{out}-checkpoint")
+        query.start(out, format="parquet").awaitTermination()
+        assert spark.read.parquet(out).count() == messages.count()
+
+
+def test_one_extreme_message_does_not_fail_the_revenue(spark):
+    from tributary.functions.columns import epoch_millis_date, millis_to_timestamp
+    from tributary.operators.orders import money_sum
+
+    rows = spark.createDataFrame([(1e30, -(2**63)), (0.1, 0), (0.2, None), (None, 5)], "amount double, ms long")
+    assert rows.agg(money_sum(rows["amount"])).first()[0] == 1e30
+    assert rows.where("amount < 1").agg(money_sum(rows["amount"])).first()[0] == 0.3
+    assert rows.where("amount is null").agg(money_sum(rows["amount"])).first()[0] is None
+    times = rows.select(millis_to_timestamp(rows["ms"]).alias("t"), epoch_millis_date(rows["ms"]).alias("d")).collect()
+    assert times[0]["t"] is None and times[0]["d"] is None

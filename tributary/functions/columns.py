@@ -23,13 +23,13 @@ def payload_text(value: Column) -> Column:
 
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to the exact instant, fraction kept; null when out of the timestamp range."""
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(ms))
 
 
 def epoch_millis_date(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     day = F.floor(ms / F.lit(_MILLIS_PER_DAY)).cast("int")
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MILLIS), F.date_from_unix_date(day))
+    return F.when(ms.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.date_from_unix_date(day))
 
 
 def utc_date(ts: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.orders import MONEY_SUM_TYPE
+from tributary.operators.orders import money_sum
 
 # Reports of one refresh, as rows of ``report, rank, label, order_date, orders, revenue, users``.
 REPORT_COLUMNS = ["report", "rank", "label", "order_date", "orders", "revenue", "users"]
@@ -27,7 +27,7 @@ def dashboard_totals(fact: DataFrame) -> DataFrame:
     totals = fact.groupingSets(sets, *keys).agg(
         level.alias("__gid"),
         F.count("order_id").alias("orders"),
-        F.sum(F.col("order_amount").cast(MONEY_SUM_TYPE)).cast("double").alias("revenue"),
+        money_sum(F.col("order_amount")).alias("revenue"),
         F.min("order_date").alias("first_date"),
     )
     names = F.when(F.col("__gid") == 3, "date").when(F.col("__gid") == 5, "product").when(F.col("__gid") == 6, "user")

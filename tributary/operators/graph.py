@@ -71,7 +71,7 @@ def _edge_summary(edges: DataFrame) -> tuple:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, work_dir: str | None = None
+    nodes: DataFrame, edges: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
     """``(node, component)``: the smallest node id connected to each node, over undirected edges.
 
@@ -82,7 +82,7 @@ def connected_components(
     rounds = _Rounds(work_dir)
     current = rounds.keep(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     summary = _edge_summary(current)
-    for _ in range(max_rounds):
+    while True:
         step = rounds.keep(_small_star(_large_star(current)))
         step_summary = _edge_summary(step)
         # Different size or checksum means the edges changed; equal ones are confirmed exactly.
@@ -90,8 +90,6 @@ def connected_components(
         current, summary = step, step_summary
         if unchanged:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
     centre = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
     labelled = nodes.join(centre, "node", "left")
@@ -106,7 +104,7 @@ def commit_components(commits: DataFrame, work_dir: str | None = None) -> DataFr
     return labels.join(sizes, "component").select(F.col("node").alias("commit"), "component", "component_size")
 
 
-def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str | None = None) -> DataFrame:
+def commit_generations(commits: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Generation of each commit: 0 without a parent in the table, else 1 + the largest parent generation.
 
     Single-parent chains are collapsed by pointer jumping: every commit learns its nearest ancestor
@@ -130,7 +128,7 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
     jumps = rounds.keep(steps.join(flags, "ptr", "left"))
 
     # Pointer jumping along single-parent links: each round doubles the distance a pointer covers.
-    for _ in range(max_rounds):
+    while True:
         if jumps.where(~F.col("done")).isEmpty():
             break
         target = jumps.select(
@@ -149,8 +147,6 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
                 (F.col("done") | F.col("next_done")).alias("done"),
             )
         )
-    else:
-        raise RuntimeError(f"chains did not collapse in {max_rounds} rounds")
 
     # Anchor graph: a merge reaches each parent's anchor with weight (parent's distance + 1).
     reach = jumps.select(F.col("c").alias("parent"), F.col("ptr").alias("to"), F.col("d").alias("dist"))
@@ -163,7 +159,7 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
     merge_edges = rounds.keep(merge_edges)
     roots_and_merges = jumps.where(F.col("anchor")).select(F.col("c").alias("a"), F.lit(0).cast("bigint").alias("g"))
     anchors = rounds.keep(roots_and_merges)
-    for _ in range(max_rounds):
+    while True:
         relaxed = (
             merge_edges.join(anchors.withColumnRenamed("a", "to"), "to")
             .groupBy(F.col("m").alias("a"))
@@ -179,8 +175,6 @@ def commit_generations(commits: DataFrame, max_rounds: int = 256, work_dir: str
         anchors = updated.select("a", "g")
         if updated.where(F.col("changed")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"generations did not converge in {max_rounds} rounds")
 
     return jumps.join(anchors.withColumnRenamed("a", "ptr"), "ptr").select(
         F.col("c").alias("commit"), (F.col("g") + F.col("d")).alias("generation")

@@ -42,4 +42,5 @@ def decode_json_text(
     parsed = df.select(*keep, json_object_fields(text, names).alias(_FIELDS), *(extra or []))
     typed = [typed_value(F.col(_FIELDS)[f.name], f.dataType).alias(rename.get(f.name, f.name)) for f in schema.fields]
     others = [c for c in parsed.columns if c not in keep and c != _FIELDS]
-    return parsed.select(*keep, *typed, *others)
+    # As a generated row the fields are computed once; a filter on them would repeat the parse otherwise.
+    return parsed.select(*keep, F.inline(F.array(F.struct(*typed))), *others)

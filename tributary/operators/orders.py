@@ -22,12 +22,19 @@ REQUIRED_ORDER_FIELDS = ["orderId", "userId", "amount", "timestamp"]
 
 # Money is summed exactly in decimal and returned as a double, so a sum does not depend on row order.
 MONEY_SUM_TYPE = "decimal(38,10)"
+LARGEST_EXACT_AMOUNT = 1e15
 
 
 
 def money_sum(c: Column) -> Column:
-    """Exact, order-independent sum of a double amount column, as a double; null when no value."""
-    return F.sum(c.cast(MONEY_SUM_TYPE)).cast("double")
+    """Sum of a double amount column, as a double; null when no value.
+
+    The sum is exact and independent of the order of rows, except for amounts beyond any real price,
+    which are added as doubles so that they cannot overflow it.
+    """
+    fits = F.abs(c) < LARGEST_EXACT_AMOUNT
+    exact = F.sum(F.when(fits, c).cast(MONEY_SUM_TYPE)).cast("double")
+    return F.when(F.count(c) > 0, F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, c)), F.lit(0.0)))
 
 
 def _with_times(decoded: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def landed_topic(tables_dir: str, name: str, table_name: str) -> Topic:
     """The topic ``name`` whose messages are the landed table ``table_name`` of the folder."""
-    return Topic(name=name, path=tables_dir, glob=f"{table_name}.parquet")
+    return Topic(name=name, path=f"{tables_dir}/{table_name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -45,5 +45,5 @@ def topic_messages(spark: SparkSession, tables_dir: str, name: str, table_name:
 def start_run(spark: SparkSession, job: str) -> tuple[str, Column]:
     """Prepare the session for a job and return its new run folder and its load time ``insert_ts``."""
     use_utc(spark)
-    as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = dt.datetime.now(dt.timezone.utc)
     return run_dir(spark, job), F.lit(as_of).cast("timestamp")

@@ -243,7 +243,7 @@ def order_star_schema_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables["fact_orders"]
 
 
-INCREMENTAL_CUTOFF = dt.datetime(2026, 3, 16)
+INCREMENTAL_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 # The fact table after loading the messages that arrived before the cutoff, then all messages,
 # adding only order ids (null matching null) not loaded before each load, for DuckDB.

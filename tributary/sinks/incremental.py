@@ -20,8 +20,10 @@ def incremental_load(df: DataFrame, store: RelationalStore, table: str, key: str
     spark = df.sparkSession
     try:
         existing = store.read(spark, table).select(key).distinct()
-    except AnalysisException:  # the target does not exist yet: every row is new
-        existing = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        existing = None  # the target does not exist yet: every row is new
     new = df if existing is None else df.join(existing, df[key].eqNullSafe(existing[key]), "left_anti")
     folder = f"{staging}/{uuid.uuid4().hex}"
     new.write.parquet(folder)

@@ -9,6 +9,7 @@ pipeline runs unchanged on either.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,8 @@ def stream_topic(
     max_files = max_files_per_trigger or topic.max_files_per_trigger
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(topic.path)
+    # A file stream takes a single file only where a pattern matches it; a folder matches as well.
+    stream = reader.parquet(re.sub(r"\.parquet$", ".parque[t]", topic.path))
     if starting_offsets == "latest":
         started = dt.datetime.now(dt.timezone.utc)
         stream = stream.where(F.col("timestamp") > F.lit(started))

@@ -67,8 +67,11 @@ def drain(*queries: StreamingQuery) -> None:
 def serve(spark, *queries: StreamingQuery) -> None:
     """Run continuous queries until any of them ends, then stop the others."""
     try:
-        spark.streams.resetTerminated()
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+        for q in queries:
+            if not q.isActive:
+                q.awaitTermination()  # raises what ended it
     finally:
         for q in queries:
             if q.isActive:
