@@ -24,7 +24,7 @@ class Encoder:
     ordinary text.
     """
 
-    def __init__(self, definition: str, memory: int = 400_000):
+    def __init__(self, definition: str, memory: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
