@@ -51,6 +51,26 @@ def test_user_table_stream_equals_batch_upsert(spark, tables, con, tmp_path_fact
     assert_same_rows(users.user_table_stream(spark, tables, topic=topic), con, users.CREATED_USERS_SQL)
 
 
+def test_user_table_keeps_rows_across_runs_and_checkpoints(spark, tables, con, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("user_table"))
+    landing = str(tmp_path_factory.mktemp("users_parts"))
+    name = "kept_users"
+    parts = spark.read.parquet(f"{tables}/user_messages.parquet").randomSplit([1.0, 1.0, 1.0], seed=3)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}")
+    fields = ", ".join(f"{f} string" for f in users.USER_TABLE_FIELDS)
+    spark.sql(f"CREATE TABLE {name}.created_users ({fields}) USING parquet LOCATION '{folder}/elsewhere'")
+    # A made-up user that only the existing table holds.
+    spark.sql(f"INSERT INTO {name}.created_users (id, username) VALUES ('made-up-id', 'made-up-name')")
+
+    # The second run continues the first checkpoint; the third starts a new one and reads everything again.
+    for part, checkpoint in zip(parts, ("one", "one", "two"), strict=True):
+        part.write.mode("append").parquet(landing)
+        stream = stream_topic(spark, Topic("users_created", path=landing))
+        table = users.stream_users_to_table(stream, f"{folder}/table", name, f"{folder}/{checkpoint}")
+    assert table.where("id = 'made-up-id'").first()["username"] == "made-up-name"
+    assert_same_rows(table.where("id <> 'made-up-id'"), con, users.CREATED_USERS_SQL)
+
+
 def test_responses_to_table_one_row_per_profile(spark, tables):
     table = users.user_responses_to_table(spark, tables)
     records = users.user_profile_ingest(spark, tables)
@@ -76,7 +96,7 @@ def test_continuous_fleet_service(spark, tables, con, tmp_path_factory):
     deadline, got = time.time() + 120, 0
     while time.time() < deadline and got != want:
         time.sleep(2)
-        if glob.glob(f"{folder}/positions/changes/batch_id=*/_SUCCESS"):
+        if glob.glob(f"{folder}/positions/changes/*/batch_id=*/_SUCCESS"):
             got = table.read(spark).count()
     spark.streams.active[0].stop()
     service.join(60)
@@ -100,7 +120,7 @@ def test_continuous_user_service(spark, tables, con, tmp_path_factory):
     deadline, got = time.time() + 120, 0
     while time.time() < deadline and got != want:
         time.sleep(2)
-        if glob.glob(f"{folder}/created_users/changes/batch_id=*/_SUCCESS"):
+        if glob.glob(f"{folder}/created_users/changes/*/batch_id=*/_SUCCESS"):
             got = table.read(spark).count()
     spark.streams.active[0].stop()
     service.join(60)

@@ -58,10 +58,13 @@ def stage_for_write(df: DataFrame, partitions: int | None = 10, writers: int | N
 
     The cache (memory, spilling to disk) lets a preview, a row count and the write share one read of
     the source; it is released when the block ends, also when the write fails. Rows are unchanged.
-    ``partitions=None`` keeps the source partitioning (no shuffle); ``writers=None`` sets no cap.
+    ``partitions=None`` keeps the source partitioning (no shuffle); ``writers=None`` sets no cap. With a
+    cap the cache is filled first, so that all tasks read the source and only the write has fewer.
     """
     staged = (df.repartition(partitions) if partitions else df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if writers:
+            staged.count()
         yield staged.coalesce(writers) if writers else staged
     finally:
         staged.unpersist()

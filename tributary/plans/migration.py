@@ -65,16 +65,16 @@ def migrate_table(
 ) -> TableStatus:
     """Copy one warehouse table to the relational table of the same name; failures are returned.
 
-    By default the source keeps its partitioning (no shuffle) and at most five tasks write, which
-    bounds the connections a relational database receives.
+    By default the source keeps its partitioning (no shuffle). At most ``writers`` tasks write to a
+    database, which bounds the connections it receives; all other work runs at full width.
     """
     try:
         source = warehouse_scan(spark, name, warehouse)
-        with stage_for_write(source, partitions, writers) as staged:
+        with stage_for_write(source, partitions, writers=None) as staged:
             staged.show(preview, truncate=60)
             converted = complex_to_json(staged)
             rows = converted.count()
-            store.write(converted, name, mode)
+            store.write(converted.coalesce(writers) if store.url and writers else converted, name, mode)
         return TableStatus(name, "ok", rows, None)
     except Exception as error:  # a failed table is reported and the others continue
         return TableStatus(name, "failed", None, f"{type(error).__name__}: {str(error).splitlines()[0][:500]}")

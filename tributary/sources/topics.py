@@ -80,11 +80,14 @@ def stream_topic(
     topic: Topic,
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
+    started_at: str | None = None,
 ) -> DataFrame:
     """Subscribe to the topic as a stream, from the ``earliest`` or the ``latest`` offset.
 
     For a folder, ``latest`` keeps only messages that arrive after the subscription starts, and
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``max_files_per_trigger`` bounds each micro-batch. ``started_at`` is a folder, beside the stream's
+    checkpoint, that remembers when the subscription first started: with it a restarted stream also
+    gets the messages that arrived while it was down, as it does from Kafka.
     """
     if starting_offsets not in ("earliest", "latest"):
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
@@ -105,6 +108,10 @@ def stream_topic(
     # A file stream takes a single file only where a pattern matches it; a folder matches as well.
     stream = reader.parquet(re.sub(r"\.parquet$", ".parque[t]", topic.path))
     if starting_offsets == "latest":
-        started = dt.datetime.now(dt.timezone.utc)
-        stream = stream.where(F.col("timestamp") > F.lit(started))
+        started = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+        if started_at:
+            now = spark.range(1).select(F.lit(started).alias("micros"))
+            now.write.mode("ignore").parquet(started_at)  # kept from the first start on
+            started = spark.read.parquet(started_at).first()["micros"]
+        stream = stream.where(F.col("timestamp") > F.timestamp_micros(F.lit(started)))
     return stream
