@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck
 from tributary.plans import order_streams as jobs
 from tributary.plans import orders as batch_jobs
-from tributary.sources.topics import Topic
+from tributary.sources.topics import Topic, stream_topic
 
 
 @pytest.fixture(scope="module")
@@ -224,3 +224,21 @@ def test_one_extreme_message_does_not_fail_the_revenue(spark):
     assert rows.where("amount is null").agg(money_sum(rows["amount"])).first()[0] is None
     times = rows.select(millis_to_timestamp(rows["ms"]).alias("t"), epoch_millis_date(rows["ms"]).alias("d")).collect()
     assert times[0]["t"] is None and times[0]["d"] is None
+
+
+def test_latest_subscription_keeps_messages_of_its_down_time(spark, tables, tmp_path):
+    from tributary.streaming import checkpointed_stream, drain
+
+    old = spark.read.parquet(f"{tables}/order_messages.parquet").limit(5)
+
+    def run() -> None:
+        topic = Topic("ecommerce", path=f"{tmp_path}/landed")
+        stream = stream_topic(spark, topic, "latest", started_at=f"{tmp_path}/started")
+        drain(checkpointed_stream(stream, f"{tmp_path}/chk", fmt="parquet", path=f"{tmp_path}/out", available_now=True))
+
+    old.write.parquet(f"{tmp_path}/landed")
+    run()
+    # Made for the test: the same messages arriving again while no stream runs.
+    old.withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(f"{tmp_path}/landed")
+    run()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 5
