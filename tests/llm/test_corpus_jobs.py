@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 import re
 import zlib
 
@@ -61,7 +62,10 @@ def _same(got, expected) -> None:
 def test_remembered_pieces_give_the_ids_of_the_whole_text(name):
     definition = tokenizer_definition(name)
     encoder = Encoder(definition, memory=50)
-    for _, text in _texts():
+    draw = random.Random(3)
+    marks = ["a", "é", "e\u0301", "'s", "'", " ", "\n", "%", "_", "9", "²", "…", "-", "ы", "字", "İ", "<|endoftext|>"]
+    mixed = ["".join(draw.choices(marks, k=30)) for _ in range(2000)]
+    for text in [*(t for _, t in _texts()), *mixed]:
         expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert encoder.encode(text).tolist() == expected
 

@@ -11,20 +11,25 @@ import numpy as np
 
 #: White space as Unicode defines it.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_MARK = r"!-/:-@\[-`{-~"  # ASCII punctuation
+_LETTER = "0-9A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ"  # and digits; without İ, whose small form ends with a combining dot
+_PIECE = re.compile(f"[{_SPACE}]*[{_MARK}]*(?:[{_LETTER}]++(?![^{_MARK}{_SPACE}])|[^{_SPACE}]+)|[{_SPACE}]+")
 _BATCH = 2048
 
 
 class Encoder:
     """Encodes texts with a tokenizer of the ``tokenizers`` library.
 
-    A text is cut before white space that follows a visible character, and each different piece is
-    encoded once while it is remembered. This gives the ids of the whole text for tokenizers that split
-    words at white space, as byte-level and word-end BPE do. Strings of special tokens in a text are
-    ordinary text.
+    A text is cut before white space that follows a visible character, and between a letter or digit and
+    the punctuation after it. Each different piece is encoded once while it is remembered. This gives the
+    ids of the whole text for tokenizers that split words there, as byte-level and word-end BPE do.
+    Strings of special tokens in a text are ordinary text.
+
+    When ``memory`` pieces are known they become the older ones, and those met again move on from there,
+    so frequent words are never encoded anew.
     """
 
-    def __init__(self, definition: str, memory: int = 1_000_000):
+    def __init__(self, definition: str, memory: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
@@ -33,13 +38,16 @@ class Encoder:
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.memory = memory
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; null counts as empty."""
         pieces = _PIECE.findall(text or "")
-        new = list(set(pieces).difference(self.known))
+        new = set(pieces).difference(self.known)
         if len(self.known) + len(new) > self.memory:
-            self.known, new = {}, list(set(pieces))
+            self.known, self.older, new = {}, self.known, set(pieces)
+        self.known |= {piece: self.older[piece] for piece in new if piece in self.older}
+        new = list(new.difference(self.older))
         for i in range(0, len(new), _BATCH):
             part = new[i : i + _BATCH]
             for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
