@@ -13,6 +13,7 @@ rewritten where they are.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import hmac
 import random
@@ -40,24 +41,32 @@ LETTERS = {"latin": ("aeiou", "bcdfghjklmnpqrstvwxyz"), "cyrillic": ("аеиоу
 
 _TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))
 _NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
-PATTERN = re.compile(
-    r"(?<![\w.+-])(?P<email>[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
-    r"|\b(?P<access_key>AKIA[0-9A-Z]{16})\b"
-    r"|\b(?:password|passwd|pwd|token|secret|api_key)\s?[=:]\s?[\"']?(?P<secret>[\w+/-]{8,})"
-    r"|(?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)"
-    r"|(?<![\d.+-])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}\b)"
-    r"|(?<![\w.-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4})(?![\w-])"
-    rf"|\b(?P<title>{_TITLES})\.? (?:(?P<first>{_NAME}) )?(?P<surname>{_NAME})"
+_SECRETS = "password|passwd|pwd|token|secret|api_key"
+#: For each kind of entity, a quick pattern that every text with one matches, and the entity's own pattern.
+PATTERNS = (
+    ("@", r"(?<![\w.+-])(?P<email>[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"),
+    ("AKIA", r"\b(?P<access_key>AKIA[0-9A-Z]{16})\b"),
+    (_SECRETS, rf"\b(?:{_SECRETS})\s?[=:]\s?[\"']?(?P<secret>[\w+/-]{{8,}})"),
+    (r"\d\.\d", r"(?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)"),
+    (r"\d{4}", r"(?<![\d.+-])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}\b)"),
+    (r"\d{3}", r"(?<![\w.-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4})(?![\w-])"),
+    (_TITLES, rf"\b(?P<title>{_TITLES})\.? (?:(?P<first>{_NAME}) )?(?P<surname>{_NAME})"),
 )
 
 
+@functools.lru_cache(maxsize=1 << len(PATTERNS))
+def _any_of(patterns: tuple[str, ...]) -> re.Pattern:
+    return re.compile("|".join(patterns))
+
+
 def _script(text: str) -> str:
     return "cyrillic" if re.search("[а-яё]", text, re.I) else "latin"
 
 
 def entities(text: str | None) -> Iterator[tuple[re.Match, str, str]]:
     """Every entity in a text: the match, its kind and its canonical form."""
-    for match in PATTERN.finditer(text or ""):
+    possible = tuple(pattern for sign, pattern in PATTERNS if re.search(sign, text or ""))
+    for match in _any_of(possible).finditer(text) if possible else ():
         kind = match.lastgroup
         value = match[kind]
         if kind in ("phone", "card"):
