@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tributary.llm import packing, simhash, surrogates, toxicity
+from tributary.llm import jobs, packing, simhash, surrogates, toxicity
 from tributary.llm.decontaminate import benchmark_hits
 from tributary.llm.language_model import score_documents
 from tributary.llm.language_model import train as train_language_model
@@ -275,6 +275,13 @@ def test_toxicity_on_texts_not_seen_before(spark, docs, no_docs):
     assert toxicity.train(no_docs, table.select("doc_id", "toxic")).scores([None, "x"]).shape == (2,)
 
 
+@pytest.mark.parametrize("classes", [(), (0,), (1,)])
+def test_no_document_is_toxic_without_labels_of_both_classes(spark, docs, scratch, classes):
+    labels = [(i, c) for c in classes for i in range(40)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert jobs.without_toxic_documents(spark, docs, scratch).count() == len(_texts())
+
+
 def test_surrogates_keep_format_distinctness_and_identity(spark, docs, no_docs, scratch):
     # Made-up personal data.
     texts = [

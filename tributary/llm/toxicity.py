@@ -163,18 +163,19 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500, threshold:
     ``labels`` holds ``doc_id`` and ``toxic``. A sample of at most ``per_class`` toxic and twice as many
     other labels is chosen by a hash of the id; their texts are fetched whole, and a third of them serves
     the calibration. ``threshold`` is the score from which a text counts as toxic, unless its language has
-    a better one. Labels without a document and null texts are left out. Without both classes every
-    text scores the same.
+    a better one. Labels without a document and null texts are left out. Without both classes nothing can
+    be learned, and every text scores next to 0.
     """
     order, limits = F.xxhash64("doc_id"), {1: per_class, 0: 2 * per_class}
     chosen = [labels.where(F.col("toxic") == c).select("doc_id", "toxic").orderBy(order).limit(n) for c, n in limits.items()]
     texts = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
     sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy(order).limit(3 * per_class).toPandas()
     model = Classifier()
-    if sample["toxic"].nunique() < 2:
-        return model
     toxic = sample["toxic"].to_numpy(np.int64)
     kept_back = np.arange(len(sample)) % 3 == 0
+    if len(np.unique(toxic[~kept_back])) < 2:
+        model.scale = (0.0, -30.0)
+        return model
     text, lang = sample["text"].to_numpy(), sample["lang"].to_numpy()
     model.fit(list(text[~kept_back]), toxic[~kept_back])
     model.calibrate(list(text[kept_back]), toxic[kept_back], list(lang[kept_back]), threshold)
