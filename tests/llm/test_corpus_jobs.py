@@ -306,6 +306,12 @@ def test_surrogates_keep_format_distinctness_and_identity(spark, docs, no_docs,
     assert replace_personal_data(no_docs, b"key", scratch).count() == 0
 
 
+@pytest.mark.parametrize("keyword", ["password", "Passwd", "PWD", "TOKEN", "Secret", "API_KEY"])
+def test_secrets_are_found_after_keywords_in_any_case(keyword):
+    # A made-up secret.
+    assert [e for _, *e in surrogates.entities(f'{keyword} = "abcd1234efgh"')] == [["secret", "abcd1234efgh"]]
+
+
 def test_pipeline_stages_chain(spark, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     assert os.environ["TOKENIZER_DIR"]

@@ -46,7 +46,8 @@ _SECRETS = "password|passwd|pwd|token|secret|api_key"
 PATTERNS = (
     ("@", r"(?<![\w.+-])(?P<email>[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"),
     ("AKIA", r"\b(?P<access_key>AKIA[0-9A-Z]{16})\b"),
-    (_SECRETS, rf"\b(?:{_SECRETS})\s?[=:]\s?[\"']?(?P<secret>[\w+/-]{{8,}})"),
+    # A set of first letters is found faster than a whole keyword without regard to case.
+    (r"[APSTapst](?i:assword|asswd|wd|oken|ecret|pi_key)", rf"\b(?i:{_SECRETS})\s?[=:]\s?[\"']?(?P<secret>[\w+/-]{{8,}})"),
     (r"\d\.\d", r"(?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)"),
     (r"\d{4}", r"(?<![\d.+-])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}\b)"),
     (r"\d{3}", r"(?<![\w.-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4})(?![\w-])"),
