@@ -312,6 +312,18 @@ def test_secrets_are_found_after_keywords_in_any_case(keyword):
     assert [e for _, *e in surrogates.entities(f'{keyword} = "abcd1234efgh"')] == [["secret", "abcd1234efgh"]]
 
 
+def test_people_keep_apart_and_are_replaced_without_a_title_too(spark, scratch):
+    names = ["Adam", "Paul", "Leon", "Hugo", "Karl", "Otto", "Emil", "Kurt", "Hans", "Fritz", "Ernst", "Georg", "Rolf", "Uwe"]
+    # Made-up people, more than there are first names to draw from.
+    texts = [f"Smith is here. Mr {n} Smith met Mr Jones; later {n} Smith and SMITH's dog left. Smithy stayed." for n in names]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r["text"] for r in replace_personal_data(rows, b"key", scratch).orderBy("doc_id").collect()]
+    form = r"(\w+) is here\. Mr (\w+) \1 met Mr \w+; later \2 \1 and ([A-Z]+)'s dog left\. Smithy stayed\."
+    people = [re.fullmatch(form, t) for t in out]
+    assert len({p[2] for p in people}) == len(names) and not {p[2] for p in people} & set(names)
+    assert {p[1] for p in people} == {p[3].capitalize() for p in people} != {"Smith"}
+
+
 def test_pipeline_stages_chain(spark, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     assert os.environ["TOKENIZER_DIR"]

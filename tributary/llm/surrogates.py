@@ -1,7 +1,7 @@
 """Replacement of personal data by surrogates of the same kind and format.
 
-E-mail addresses, phone and card numbers, IP addresses, access keys, passwords and surnames after a title
-are found by pattern. Each gets a surrogate drawn with a secret key from the entity's canonical form, so
+E-mail addresses, phone and card numbers, IP addresses, access keys, passwords and names after a title are
+found by pattern, and so is every other mention of such a name in the same text. Each gets a surrogate drawn with a secret key from the entity's canonical form, so
 the same person or number has the same surrogate in every document, however it is written. Letters are
 replaced by letters of the same script and case, digits by digits, and a first name by one of the gender
 that the title tells.
@@ -13,6 +13,7 @@ rewritten where they are.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
 import hmac
@@ -60,13 +61,21 @@ def _any_of(patterns: tuple[str, ...]) -> re.Pattern:
     return re.compile("|".join(patterns))
 
 
+_CAPITALISED = re.compile(rf"\b{_NAME}\b")
+
+
 def _script(text: str) -> str:
     return "cyrillic" if re.search("[а-яё]", text, re.I) else "latin"
 
 
-def entities(text: str | None) -> Iterator[tuple[re.Match, str, str]]:
-    """Every entity in a text: the match, its kind and its canonical form."""
+def entities(text: str | None) -> list[tuple[tuple[int, int], str, str]]:
+    """Every entity in a text, in order: where it lies, its kind and its canonical form.
+
+    A first name is of the kind ``male`` or ``female``, as the title before it tells. Names found after a
+    title are also found where they stand without one.
+    """
     possible = tuple(pattern for sign, pattern in PATTERNS if re.search(sign, text or ""))
+    found, first_names, surnames = [], {}, {}
     for match in _any_of(possible).finditer(text) if possible else ():
         kind = match.lastgroup
         value = match[kind]
@@ -74,13 +83,31 @@ def entities(text: str | None) -> Iterator[tuple[re.Match, str, str]]:
             value = re.sub(r"\D", "", value)[-10 if kind == "phone" else 0 :]
         elif kind in ("email", "surname"):
             value = value.lower()
-        yield match, kind, value
+        if kind == "surname":
+            surnames[value] = kind
+            if match["first"]:
+                gender, first = "male" if match["title"] in MALE_TITLES else "female", match["first"].lower()
+                first_names.setdefault(first, gender)
+                found.append((match.span("first"), gender, first))
+        found.append((match.span(kind), kind, value))
+    if surnames:
+        names, known = first_names | surnames, list(found)
+        for match in _CAPITALISED.finditer(text):
+            if kind := names.get(match[0].lower()):
+                at = bisect.bisect(known, match.end(), key=lambda e: e[0][0])
+                if not at or known[at - 1][0][1] <= match.start():
+                    found.append((match.span(), kind, match[0].lower()))
+        found.sort()
+    return found
 
 
 def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     """The surrogate of a canonical form. Later attempts differ, and are longer where a format is used up."""
     seed = hmac.new(key, f"{kind}\0{entity}\0{attempt}".encode(), hashlib.sha256).digest()
     draw = random.Random(seed)
+    if kind in ("male", "female"):  # later attempts join several names, so the names never run out
+        names = [n.lower() for n in FIRST_NAMES[_script(entity), kind] if n.lower() != entity]
+        return "".join(draw.choice(names) for _ in range(1 + attempt // 2))
     if kind == "ip":
         spans = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
         return ".".join(str(draw.randint(*(spans[len(part)] if attempt < 8 else (1, 254)))) for part in entity.split("."))
@@ -110,25 +137,19 @@ def _written_like(value: str, found: str, kind: str) -> str:
     if kind in ("phone", "card"):
         digits = list(value)
         return "".join(reversed([digits.pop() if c.isdigit() and digits else c for c in reversed(found)]))
-    if kind == "surname":
+    if kind in ("male", "female", "surname"):
         return value.upper() if found.isupper() else value.capitalize()
     return value
 
 
 def replace(text: str | None, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str | None, int]:
     """The text with all entities replaced, and their number. ``attempts`` names entities drawn more than once."""
-    out, at, count = [], 0, 0
-    for match, kind, entity in entities(text):
-        value = _written_like(surrogate(kind, entity, key, attempts.get((kind, entity), 0)), match[kind], kind)
-        if kind == "surname" and match["first"]:
-            gender = "male" if match["title"] in MALE_TITLES else "female"
-            names = FIRST_NAMES[_script(match["first"]), gender]
-            draw = random.Random(hmac.new(key, match["first"].lower().encode(), hashlib.sha256).digest())
-            out += [text[at : match.start("first")], draw.choice(names)]
-            at = match.end("first")
-        out += [text[at : match.start(kind)], value]
-        at, count = match.end(kind), count + 1
-    return (text if not count else "".join([*out, text[at:]])), count
+    out, at, found = [], 0, entities(text)
+    for (start, end), kind, entity in found:
+        value = surrogate(kind, entity, key, attempts.get((kind, entity), 0))
+        out += [text[at:start], _written_like(value, text[start:end], kind)]
+        at = end
+    return (text if not found else "".join([*out, text[at:]])), len(found)
 
 
 def _settled(found: DataFrame, key: bytes, work_dir: str) -> DataFrame:
