@@ -218,6 +218,15 @@ def test_repeated_lines(docs, no_docs, scratch):
     assert out.count() == docs.count() and remove_repeated_lines(no_docs, scratch).count() == 0
 
 
+def test_repeated_long_lines(spark, scratch):
+    long, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 26), ("c", 25)))
+    fifty = long.rsplit(" ", 1)[0]
+    texts = [f"{long}\n{half}\n\n{other}\n{fifty}", long, f"x\n {long}\ny\nz", f"{half}\n{other}\nend", half, f"{fifty}\nend", f"n\n{long}\n{half}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r["text"] for r in remove_repeated_lines(rows, scratch).orderBy("doc_id").collect()]
+    assert out == [texts[0], "", "x\ny\nz", "end", half, f"{fifty}\nend", "n"]
+
+
 def test_language_model(docs, no_docs, scratch):
     model, words = train_language_model(docs, scratch)
     counts = collections.Counter(w for _, t in _texts() for w in [*WORD.findall(_lower(t)), None])

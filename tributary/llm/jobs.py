@@ -151,7 +151,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents without runs of three lines or more that occur earlier in the corpus."""
+    """The documents without runs of three lines, or of over 50 words, that occur earlier in the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, new_folder(spark, "line-dedup"))
 
@@ -176,7 +176,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without runs of three lines or more that occur earlier."""
+    """``docs`` without runs of three lines, or of over 50 words in whole lines, that occur earlier."""
     return remove_repeated_lines(docs, new_folder(spark, "line-dedup"))
 
 

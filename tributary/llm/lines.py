@@ -5,10 +5,14 @@ hash is its fingerprint. Equal runs have equal windows, so wherever a run of ``g
 repeats, its fingerprint repeats too, while neighbouring windows mostly share theirs. Only fingerprints
 that occur twice are followed further: the runs around them, to both sides, are looked up by their own
 hash, and every run but the first of its kind is deleted. Runs that overlap add up to longer ones.
+
+A shorter run of lines counts too if it holds many words. Each of those is a fingerprint by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -26,50 +30,60 @@ def written_lines(text: str | None) -> tuple[list[str], np.ndarray]:
     return lines, np.array([i for i, line in enumerate(lines) if line.strip()], np.int64)
 
 
-def fingerprints(text: str | None, gram: int, window: int) -> list[dict]:
-    """The fingerprints of a text, each with the runs that it stands for: first line and hash."""
+def fingerprints(text: str | None, gram: int, window: int, words: int) -> list[dict]:
+    """The fingerprints of a text, each with the runs that it stands for: first line, number of lines and hash.
+
+    Runs of fewer than ``gram + window - 1`` lines are among them if they hold over ``words`` words.
+    """
     lines, written = written_lines(text)
     hashes = np.array([xxhash.xxh3_64_intdigest(lines[i].strip().encode()) for i in written], np.uint64)
     bounds = np.array([0, len(hashes)])
+    length = gram + window - 1
+    out = []
+    total = np.cumsum([0, *(len(lines[i].split()) for i in written)])
+    for size in range(1, length):
+        starts, runs = windows(hashes, bounds, size)
+        for s in starts[total[starts + size] - total[starts] > words]:
+            run = int(runs[s].view(np.int64))
+            out.append({"fingerprint": run, "runs": [{"start": int(s), "lines": size, "run": run}]})
     _, grams = windows(hashes, bounds, gram)
-    starts, runs = windows(hashes, bounds, gram + window - 1)
+    starts, runs = windows(hashes, bounds, length)
     if not len(runs):
-        return []
+        return out
     least = np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1) + starts
-    return [
+    return out + [
         {
             "fingerprint": int(grams[at].view(np.int64)),
-            "runs": [{"start": int(s), "run": int(runs[s].view(np.int64))} for s in starts[least == at]],
+            "runs": [{"start": int(s), "lines": length, "run": int(runs[s].view(np.int64))} for s in starts[least == at]],
         }
         for at in np.unique(least)
     ]
 
 
-def without_runs(text: str, starts: np.ndarray, length: int) -> str:
-    """The text without the runs of ``length`` written lines that begin at ``starts``; empty if none is left."""
+def without_runs(text: str, runs: Iterable[dict]) -> str:
+    """The text without the written lines of ``runs``, each a first line and a number of lines; empty if none is left."""
     lines, written = written_lines(text)
-    gone = {int(i) for s in starts for i in written[s : s + length]}
+    gone = {int(i) for r in runs for i in written[r["start"] : r["start"] + r["lines"]]}
     return "" if len(gone) == len(written) else "\n".join(line for i, line in enumerate(lines) if i not in gone)
 
 
-def remove_repeated_lines(docs: DataFrame, work_dir: str, gram: int = 2, window: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, work_dir: str, gram: int = 2, window: int = 2, words: int = 50) -> DataFrame:
     """``docs`` with the same columns, without runs of lines that occur earlier.
 
-    A run is ``gram + window - 1`` consecutive lines, not counting blank ones and the white space around a
-    line. The earlier place is the one with the smaller ``doc_id`` (null is smallest), or higher up in the
+    A run is ``gram + window - 1`` consecutive lines, or fewer that hold over ``words`` words, not counting
+    blank lines and the white space around a line. The earlier place is the one with the smaller ``doc_id`` (null is smallest), or higher up in the
     same text; rows that agree in id and text are one document and treated alike. Texts without a
     repeated run, null and empty ones included, stay as they are. Intermediate tables go under
     ``work_dir``.
     """
-    length = gram + window - 1
 
-    @pandas_udf("array<struct<fingerprint:bigint,runs:array<struct<start:int,run:bigint>>>>")
+    @pandas_udf("array<struct<fingerprint:bigint,runs:array<struct<start:int,lines:int,run:bigint>>>>")
     def chosen(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprints(t, gram, window) for t in texts], dtype=object)
+        return pd.Series([fingerprints(t, gram, window, words) for t in texts], dtype=object)
 
     @pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else without_runs(t, s, length) for t, s in zip(texts, starts, strict=True)], dtype=object)
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else without_runs(t, r) for t, r in zip(texts, runs, strict=True)], dtype=object)
 
     found = stored(docs.select("doc_id", row_key().alias("row_key"), F.inline(chosen("text"))), work_dir)
     repeated = found.groupBy("fingerprint").agg(F.count("*").alias("n"), F.max(F.size("runs")).alias("most"))
@@ -77,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, work_dir: str, gram: int = 2, window:
     places = stored(followed.select("doc_id", "row_key", F.inline("runs")), work_dir)
     first = places.groupBy("run").agg(F.min(F.struct("doc_id", "row_key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(first, "run").where(F.struct("doc_id", "row_key", "start") > F.col("first"))
-    starts = stored(later.groupBy("row_key").agg(F.collect_set("start").alias("starts")), work_dir)
-    rows = join_few(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), starts, "row_key")
-    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(F.col("cut"))
-    return rows.withColumn("cut", cut("row.text", "starts")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    gone = stored(later.groupBy("row_key").agg(F.collect_set(F.struct("start", "lines")).alias("runs")), work_dir)
+    rows = join_few(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")), gone, "row_key")
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.col("cut"))
+    return rows.withColumn("cut", cut("row.text", "runs")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
