@@ -243,6 +243,17 @@ def test_language_model(docs, no_docs, scratch):
     assert score_documents(docs, empty, none, scratch).count() == len(_texts())
 
 
+def test_many_copies_leave_unseen_pairs_a_probability(spark, scratch):
+    rng = np.random.default_rng(4)
+    # Made-up texts: many copies of one, and others whose words follow each other at random.
+    texts = ["one two three four five six seven eight"] * 600 + [" ".join(rng.choice(list("abcdefgh"), 20)) for _ in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, words = train_language_model(rows, scratch)
+    assert model.trust.max() < 1
+    unseen = spark.createDataFrame([(1, "two one a three"), (2, "h eight h one")], "doc_id long, text string")
+    assert all(np.isfinite(r["score"]) for r in score_documents(unseen, model, words, scratch).collect())
+
+
 def test_quality_statistics_and_rules(spark, docs, no_docs, scratch):
     expected = []
     for doc_id, text in _texts():

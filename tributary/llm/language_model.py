@@ -8,7 +8,7 @@ to be trusted. Bigrams below it are scored by their second word alone.
 
 The probability of a word mixes its share among the words that followed the one before it with its
 share in the corpus. How much the former counts depends on how often the previous word was seen, and is
-fitted on a bounded sample of the training texts whose own counts are taken out.
+fitted on all training texts, each word's own occurrence taken out of the counts.
 """
 
 from __future__ import annotations
@@ -155,27 +155,43 @@ class Model:
         return np.log10(trust * after + (1 - trust) * alone)
 
 
-def fit_trust(model: Model, texts: list[str], rounds: int = 20) -> np.ndarray:
-    """The weight of the previous word by the level of its count, by expectation maximisation."""
+def fit_trust(model: Model, docs: DataFrame, rounds: int = 20) -> np.ndarray:
+    """The weight of the previous word by the level of its count, by expectation maximisation.
+
+    A token matters by that level and by how much likelier the previous word makes it. Spark counts the
+    tokens by both, the latter to 8 binary digits, so the rounds need one small table, whatever the number of texts.
+    """
+
+    def weigh(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, read in _read(batch["text"]):
+                alone, after, level = model.evidence(*read, own=1)
+                gain = (after / alone).astype(np.float32).view(np.uint32) >> np.uint32(15)
+                kinds, n = np.unique(level << 17 | gain.astype(np.int64), return_counts=True)
+                yield pd.DataFrame({"kind": kinds, "n": n})
+
+    table = docs.select("text").mapInPandas(weigh, "kind bigint, n bigint").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
+    kind, n = table["kind"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
+    level = kind >> 17
+    gain = ((kind & 0x1FFFF) << 15 | 1 << 14).astype(np.uint32).view(np.float32).astype(np.float64)
+    return settled_trust(level, gain, n, rounds)
+
+
+def settled_trust(level: np.ndarray, gain: np.ndarray, n: np.ndarray, rounds: int = 20) -> np.ndarray:
+    """The weights after some rounds, for ``n`` tokens of each level and gain; all are below 1."""
     trust = np.full(len(_LEVELS) + 1, 0.5)
     trust[0] = 0.0  # a word not seen before says nothing about the next
-    parts = [model.evidence(*read, own=1) for _, read in _read(pd.Series(texts, dtype=object))]
-    if not parts:
-        return trust * 0
-    alone, after, level = (np.concatenate(x) for x in zip(*parts, strict=True))
-    seen = np.bincount(level, minlength=len(trust))
+    seen = np.bincount(level, n, len(trust)) + 1  # one more, which the previous word did not foretell
     for _ in range(rounds):
-        own = trust[level] * after
-        share = own / (own + (1 - trust[level]) * alone)
-        trust = np.bincount(level, share, len(trust)) / np.maximum(seen, 1)
+        own = trust[level] * gain
+        trust = np.bincount(level, n * own / (own + 1 - trust[level]), len(trust)) / seen
     return trust
 
 
-def train(docs: DataFrame, work_dir: str, sample: int = 400) -> tuple[Model, DataFrame]:
+def train(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
     """Learn a model from all texts of ``docs``; also returns the exact count ``n`` of each token ``gram``.
 
-    Words are runs without ASCII white space, with A-Z as a-z. ``sample`` is the number of texts, chosen
-    by a hash, that decide how much the previous word counts; everything else comes from all texts.
+    Words are runs without ASCII white space, with A-Z as a-z.
     """
     spark = docs.sparkSession
     words = stored(_counted(docs, pairs=False).groupBy("gram").agg(F.sum("n").alias("n")), work_dir)
@@ -225,8 +241,7 @@ def train(docs: DataFrame, work_dir: str, sample: int = 400) -> tuple[Model, Dat
         bits[row["page"]] = np.frombuffer(row["bits"], np.uint8)
     trust = np.zeros(len(_LEVELS) + 1)
     model = Model(total, kinds, hashes[order], common["n"].to_numpy()[order], trust, spark.sparkContext.broadcast(bits.ravel()))
-    chosen = docs.where(F.col("text").isNotNull()).select("text").orderBy(F.xxhash64("text")).limit(sample)
-    model.trust = fit_trust(model, [r["text"] for r in chosen.collect()])
+    model.trust = fit_trust(model, docs)
     return model, words
 
 
