@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tributary.llm import jobs, packing, simhash, surrogates, toxicity
+from tributary.llm import jobs, language_model, packing, simhash, surrogates, toxicity
 from tributary.llm.decontaminate import benchmark_hits
 from tributary.llm.language_model import score_documents
 from tributary.llm.language_model import train as train_language_model
@@ -254,6 +254,11 @@ def test_many_copies_leave_unseen_pairs_a_probability(spark, scratch):
     assert all(np.isfinite(r["score"]) for r in score_documents(unseen, model, words, scratch).collect())
 
 
+def test_language_model_filter_grows_with_its_entries():
+    for entries in (0, 10**6, 10**8, 10**10):
+        assert 2 ** language_model.filter_pages(entries) * 2**18 >= 12 * entries
+
+
 def test_quality_statistics_and_rules(spark, docs, no_docs, scratch):
     expected = []
     for doc_id, text in _texts():

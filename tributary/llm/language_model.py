@@ -2,9 +2,8 @@
 
 Counts are rounded down to a level: exact up to 4, then two levels for each doubling. An n-gram enters
 the filter once for each level up to its own, so probing level after level until one is missing gives
-its count. The filter is sent to all workers and therefore has a fixed size. The count from which a
-bigram is stored follows from that size: 1 for a small corpus, more where the filter would be too full
-to be trusted. Bigrams below it are scored by their second word alone.
+its count. The filter has as many pages as the corpus needs. No worker holds it whole: the different
+n-grams of some texts are sent to the tasks that hold their pages, and the levels found are sent back.
 
 The probability of a word mixes its share among the words that followed the one before it with its
 share in the corpus. How much the former counts depends on how often the previous word was seen, and is
@@ -13,12 +12,14 @@ fitted on all training texts, each word's own occurrence taken out of the counts
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +28,14 @@ from tributary.llm.words import Words, in_groups, mix, read_words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for what precedes its first word
 _PAIR = np.uint64(0x9FB21C651E98DF25)
-_PAGES, _PAGE_BITS = 10, 18  # powers of two: pages of the filter, and bits in each; 32 MB in all
+_PAGE_BITS = 18  # bits in a page of the filter, as a power of two
+_PART = 6  # pages that a task holds at once, as a power of two; 2 MB
+_FEWEST_PAGES = 10  # as a power of two
 _PROBES = 7
 _BITS_PER_ENTRY = 12
-_SAMPLED = np.uint64(63)  # one n-gram in 64, by hash, foretells how many entries a cutoff leaves
+_SAMPLED = np.uint64(63)  # one n-gram in 64, by hash, foretells how many entries there are
 _LEVELS = np.array([1, 2, 3] + [m << k for k in range(1, 60) for m in (2, 3)], np.int64)
 _IN_PAGE = np.uint64((1 << _PAGE_BITS) - 1)
-_HIGHEST_CUTOFF = 1000
 _HELD = 1 << 22  # tokens that a task counts at once
 _COMMON = 1 << 20  # words that may have an N-th of all tokens each: never more than N
 
@@ -56,19 +58,28 @@ def _read(texts: pd.Series) -> Iterator[tuple[slice, tuple[np.ndarray, np.ndarra
         yield part, tokens(read_words(texts.iloc[part], lower=True))
 
 
-def _entry(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Page, first probe and step between probes of each gram's entry at a level; all levels share a page."""
+def filter_pages(entries: int) -> int:
+    """The number of pages, as a power of two, that give each entry its bits."""
+    return max(_FEWEST_PAGES, (entries * _BITS_PER_ENTRY >> _PAGE_BITS).bit_length())
+
+
+def _entry(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First probe and step between probes of each gram's entry at a level; all levels share a page."""
     h = mix(grams + np.uint64(level))
-    return (grams >> np.uint64(64 - _PAGES)) << np.uint64(_PAGE_BITS), h, (h >> np.uint64(32)) | np.uint64(1)
+    return h, (h >> np.uint64(32)) | np.uint64(1)
 
 
-def look_up(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The number of levels found for each gram, by probing level after level until one is missing."""
+def look_up(bits: np.ndarray, grams: np.ndarray, pages: int) -> np.ndarray:
+    """The number of levels found for each gram, by probing level after level until one is missing.
+
+    ``bits`` is the part of the filter that holds all these grams; the whole has ``2**pages`` pages.
+    """
     out = np.zeros(len(grams), np.int64)
+    start = (grams >> np.uint64(64 - pages) & np.uint64((1 << _PART) - 1)) << np.uint64(_PAGE_BITS)
     left, level = np.arange(len(grams)), 0
     while len(left):
         level += 1
-        page, probe, step = _entry(grams[left], level)
+        page, (probe, step) = start[left], _entry(grams[left], level)
         for _ in range(_PROBES):
             bit = page | (probe & _IN_PAGE)
             there = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -119,7 +130,11 @@ class Model:
     common: np.ndarray  #: hashes of the most frequent tokens, sorted
     counts: np.ndarray  #: and how often each occurs
     trust: np.ndarray  #: weight of the previous word, by the level of its count
-    bits: Broadcast  #: the filter
+    pages: int  #: pages of the filter, as a power of two
+    bits: DataFrame | None  #: the filter: ``page`` and its ``bits``
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"bits": None}  # workers get the filter in parts
 
     def common_counts(self, token: np.ndarray) -> np.ndarray:
         """The exact count of each common token, 0 for others."""
@@ -128,49 +143,116 @@ class Model:
         at = np.minimum(np.searchsorted(self.common, token), len(self.common) - 1)
         return np.where(self.common[at] == token, self.counts[at], 0)
 
-    def evidence(self, token: np.ndarray, pair: np.ndarray, first: np.ndarray, own: int = 0) -> tuple[np.ndarray, ...]:
+    def looked_up(self, token: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """The different grams of some texts whose counts lie in the filter, sorted."""
+        return np.unique(np.append(token[self.common_counts(token) == 0], pair))
+
+    def evidence(self, token: np.ndarray, pair: np.ndarray, first: np.ndarray, found: np.ndarray, own: int = 0) -> tuple[np.ndarray, ...]:
         """Share of each token in the corpus, its share after the one before, and the level of that one's count.
 
-        ``own`` is taken off every count. Counts of what is predicted are rounded down and those of what
+        ``found`` are the levels of the grams that were looked up. ``own`` is taken off every count. Counts of what is predicted are rounded down and those of what
         precedes it up, so the shares never add up to more than 1.
         """
-        bits = self.bits.value
+        grams, of_grams = self.looked_up(token, pair), found
         low = self.common_counts(token)
         high = low.copy()
         rare = np.flatnonzero(low == 0)
-        found = look_up(bits, token[rare])
+        found = of_grams[np.searchsorted(grams, token[rare])]
         low[rare], high[rare] = np.where(found > 0, _LEVELS[found - 1], 0), np.where(found > 0, _LEVELS[found] - 1, 0)
         before = np.insert(high[:-1], 0, 0)
         before[first[:-1]] = self.common_counts(np.array([END]))[0]
-        found = look_up(bits, pair)
+        found = of_grams[np.searchsorted(grams, pair)]
         both = np.minimum(np.where(found > 0, _LEVELS[found - 1], 0), np.minimum(high, before))
         alone = (np.maximum(low - own, 0) + 1) / (self.tokens + self.kinds + 1)
         before = np.maximum(before - own, 0)
         return alone, np.maximum(both - own, 0) / np.maximum(before, 1), levels(before)
 
-    def log_probabilities(self, token: np.ndarray, pair: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, token: np.ndarray, pair: np.ndarray, first: np.ndarray, found: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the one before it."""
-        alone, after, level = self.evidence(token, pair, first)
+        alone, after, level = self.evidence(token, pair, first, found)
         trust = self.trust[level]
         return np.log10(trust * after + (1 - trust) * alone)
 
 
-def fit_trust(model: Model, docs: DataFrame, rounds: int = 20) -> np.ndarray:
+def _with_levels(docs: DataFrame, model: Model, use: Callable[..., pa.RecordBatch], schema: str, work_dir: str) -> DataFrame:
+    """What ``use`` makes of some rows of ``docs`` at a time, their tokens, and the levels of the grams looked up.
+
+    The rows have a ``text``. Pages and questions meet in the tasks by the grams' first bits, so answers in
+    the order of the parts are in the order of the grams.
+    """
+    part_bits = model.pages - _PART
+    names = docs.columns
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for rows in in_groups(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()):
+                some = pa.concat_batches([batch.slice(rows.start, rows.stop - rows.start)])
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(some)], pa.int32()), some[n]) for n in names]
+                yield pa.record_batch([pa.array([group], pa.int64()), *lists], ["group", *names])
+                group += 1
+
+    def ask(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, texts in zip(batch["group"], batch["text"], strict=True):
+                token, pair, _ = tokens(read_words(texts, lower=True))
+                grams = model.looked_up(token, pair)
+                parts, at = np.unique(grams >> np.uint64(64 - part_bits), return_index=True)
+                data = [grams[a:b].tobytes() for a, b in zip(at, [*at[1:], len(grams)], strict=True)]
+                yield pd.DataFrame({"part": parts.astype(np.int64), "group": group, "page": 0, "data": data})
+
+    def answer(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, bits = -1, np.zeros((1 << _PART, 1 << (_PAGE_BITS - 3)), np.uint8)
+        for batch in batches:
+            out = []
+            for part, group, page, data in batch.itertuples(index=False):
+                if part != held:
+                    held = part
+                    bits[:] = 0
+                if group < 0:
+                    bits[page] = np.frombuffer(data, np.uint8)
+                else:
+                    out.append((group, part, look_up(bits.ravel(), np.frombuffer(data, np.uint64), model.pages).astype(np.uint8).tobytes()))
+            yield pd.DataFrame(out, columns=["group", "part", "levels"])
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = []
+        for batch in batches:
+            for i in range(len(batch)):
+                if batch["levels"][i].is_valid:
+                    levels.append(batch["levels"][i].as_py())
+                    continue
+                rows = pa.record_batch([batch[n][i].values for n in names], names)
+                found = np.frombuffer(b"".join(levels), np.uint8).astype(np.int64)
+                levels.clear()
+                yield use(rows, tokens(read_words(rows["text"].to_pylist(), lower=True)), found)
+
+    lists = ", ".join(f"`{f.name}` array<{f.dataType.simpleString()}>" for f in docs.schema)
+    groups = stored(docs.mapInArrow(gather, f"group bigint, {lists}"), work_dir)
+    page = F.col("page")
+    pages = model.bits.select(F.shiftright(page, _PART).cast("bigint").alias("part"), F.lit(-1).cast("bigint").alias("group"), (page % (1 << _PART)).cast("bigint").alias("page"), F.col("bits").alias("data"))
+    asked = groups.select("group", "text").mapInPandas(ask, "part bigint, group bigint, page bigint, data binary")
+    met = pages.unionByName(asked).repartition("part").sortWithinPartitions("part", "group")
+    answers = met.mapInPandas(answer, "group bigint, part bigint, levels binary")
+    both = answers.unionByName(groups.withColumn("part", F.lit(1 << 62)), allowMissingColumns=True)
+    return both.repartition("group").sortWithinPartitions("group", "part").mapInArrow(finish, schema)
+
+
+def fit_trust(model: Model, docs: DataFrame, work_dir: str, rounds: int = 20) -> np.ndarray:
     """The weight of the previous word by the level of its count, by expectation maximisation.
 
     A token matters by that level and by how much likelier the previous word makes it. Spark counts the
     tokens by both, the latter to 8 binary digits, so the rounds need one small table, whatever the number of texts.
     """
 
-    def weigh(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, read in _read(batch["text"]):
-                alone, after, level = model.evidence(*read, own=1)
-                gain = (after / alone).astype(np.float32).view(np.uint32) >> np.uint32(15)
-                kinds, n = np.unique(level << 17 | gain.astype(np.int64), return_counts=True)
-                yield pd.DataFrame({"kind": kinds, "n": n})
+    def weigh(rows: pa.RecordBatch, read: tuple[np.ndarray, ...], found: np.ndarray) -> pa.RecordBatch:
+        alone, after, level = model.evidence(*read, found, own=1)
+        gain = (after / alone).astype(np.float32).view(np.uint32) >> np.uint32(15)
+        kinds, n = np.unique(level << 17 | gain.astype(np.int64), return_counts=True)
+        return pa.record_batch([pa.array(kinds), pa.array(n)], ["kind", "n"])
 
-    table = docs.select("text").mapInPandas(weigh, "kind bigint, n bigint").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
+    weighed = _with_levels(docs.select("text"), model, weigh, "kind bigint, n bigint", work_dir)
+    table = weighed.groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
     kind, n = table["kind"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
     level = kind >> 17
     gain = ((kind & 0x1FFFF) << 15 | 1 << 14).astype(np.uint32).view(np.float32).astype(np.float64)
@@ -193,7 +275,6 @@ def train(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
 
     Words are runs without ASCII white space, with A-Z as a-z.
     """
-    spark = docs.sparkSession
     words = stored(_counted(docs, pairs=False).groupBy("gram").agg(F.sum("n").alias("n")), work_dir)
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     limit = -(-total // _COMMON)
@@ -201,47 +282,38 @@ def train(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
     hashes = common["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
 
-    def entries(counts: DataFrame) -> np.ndarray:
-        """Filter entries of all grams by their count; those of ``_HIGHEST_CUTOFF`` or more are one group."""
-        out = np.zeros(_HIGHEST_CUTOFF + 1, np.int64)
-        for row in counts.groupBy(F.least("n", F.lit(_HIGHEST_CUTOFF)).alias("seen")).count().collect():
-            out[row["seen"]] = row["count"] * levels(np.array([row["seen"]]))[0]
-        return out
+    def entries(counts: DataFrame) -> int:
+        """Filter entries of all grams by their count."""
+        seen = counts.groupBy(F.least("n", F.lit(1 << 20)).alias("seen")).count().toPandas()
+        return int((levels(seen["seen"].to_numpy(np.int64)) * seen["count"].to_numpy(np.int64)).sum())
 
-    pairs = _counted(docs, pairs=True, sampled=True).groupBy("gram").agg(F.sum("n").alias("n"))
-    from_cutoff = (int(_SAMPLED) + 1) * entries(pairs)[::-1].cumsum()[::-1]
-    room = (1 << (_PAGES + _PAGE_BITS)) // _BITS_PER_ENTRY - entries(words.where(F.col("n") < limit)).sum()
-    cutoff = max(1, int(np.argmax(np.append(from_cutoff, 0) <= max(room, 0))))
+    sampled = _counted(docs, pairs=True, sampled=True).groupBy("gram").agg(F.sum("n").alias("n"))
+    needed = (int(_SAMPLED) + 1) * entries(sampled) + entries(words.where(F.col("n") < limit))
+    n_pages = filter_pages(needed)
 
     def fill(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The pages of this partition, which holds all grams of each."""
-        parts = [(b["gram"].to_numpy(np.int64).view(np.uint64), b["n"].to_numpy(), b["word"].to_numpy(bool)) for b in batches]
+        parts = [(b["gram"].to_numpy(np.int64).view(np.uint64), b["n"].to_numpy()) for b in batches]
         if not parts:
             return
-        grams, n, word = (np.concatenate(x) for x in zip(*parts, strict=True))
-        pairs, n_pairs = _summed(grams[~word], n[~word])
-        kept = n_pairs >= cutoff
-        grams, n = _summed(np.append(grams[word], pairs[kept]), np.append(n[word], n_pairs[kept]))
-        top, bounds = np.unique(grams >> np.uint64(64 - _PAGES), return_index=True)
+        grams, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        grams, n = _summed(grams, n)
+        top, bounds = np.unique(grams >> np.uint64(64 - n_pages), return_index=True)
         for page, a, b in zip(top, bounds, np.append(bounds[1:], len(grams)), strict=True):
             bits = np.zeros(1 << _PAGE_BITS, bool)
             reached = levels(n[a:b])
             for level in range(1, int(reached.max()) + 1):
-                _, probe, step = _entry(grams[a:b][reached >= level], level)
+                probe, step = _entry(grams[a:b][reached >= level], level)
                 for _ in range(_PROBES):
                     bits[probe & _IN_PAGE] = True
                     probe = probe + step
             yield pd.DataFrame({"page": [int(page)], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    rare = words.where(F.col("n") < limit).withColumn("word", F.lit(True))
-    grams = _counted(docs, pairs=True).withColumn("word", F.lit(False)).unionByName(rare)
-    pages = grams.repartition(F.shiftrightunsigned("gram", 64 - _PAGES)).mapInPandas(fill, "page int, bits binary")
-    bits = np.zeros((1 << _PAGES, 1 << (_PAGE_BITS - 3)), np.uint8)
-    for row in pages.collect():
-        bits[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    grams = _counted(docs, pairs=True).unionByName(words.where(F.col("n") < limit))
+    pages = grams.repartition(F.shiftrightunsigned("gram", 64 - n_pages)).mapInPandas(fill, "page int, bits binary")
     trust = np.zeros(len(_LEVELS) + 1)
-    model = Model(total, kinds, hashes[order], common["n"].to_numpy()[order], trust, spark.sparkContext.broadcast(bits.ravel()))
-    model.trust = fit_trust(model, docs)
+    model = Model(total, kinds, hashes[order], common["n"].to_numpy()[order], trust, n_pages, stored(pages, work_dir))
+    model.trust = fit_trust(model, docs, work_dir)
     return model, words
 
 
@@ -253,15 +325,11 @@ def score_documents(docs: DataFrame, model: Model, words: DataFrame, work_dir: s
     each) and ``score`` (log10 probability from the model). A null or empty text is an end alone.
     """
 
-    @F.pandas_udf("n_tokens bigint, n_known bigint, known_part double, score double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for _, (token, pair, first) in _read(texts):
-            counts, at = model.common_counts(token), first[:-1]
-            sums = (np.add.reduceat(x, at) for x in (counts > 0, np.log10(counts + 1), model.log_probabilities(token, pair, first)))
-            out.append(np.stack([np.diff(first), *sums], axis=1))
-        table = pd.DataFrame(np.concatenate(out), columns=["n_tokens", "n_known", "known_part", "score"])
-        return table.astype({"n_tokens": "int64", "n_known": "int64"})
+    def score(rows: pa.RecordBatch, read: tuple[np.ndarray, ...], found: np.ndarray) -> pa.RecordBatch:
+        token, pair, first = read
+        counts, at = model.common_counts(token), first[:-1]
+        sums = [np.add.reduceat(x, at) for x in ((counts > 0).astype(np.int64), np.log10(counts + 1), model.log_probabilities(*read, found))]
+        return pa.record_batch([rows["doc_id"], rows["row_key"], *map(pa.array, (np.diff(first), *sums))], names)
 
     def rare_tokens(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -271,7 +339,9 @@ def score_documents(docs: DataFrame, model: Model, words: DataFrame, work_dir: s
                 yield pd.DataFrame({"row_key": keys, "gram": token[rare].view(np.int64)})
 
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
-    scored = stored(keyed.select("doc_id", "row_key", score("text").alias("s")).select("doc_id", "row_key", "s.*"), work_dir)
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, n_tokens bigint, n_known bigint, known_part double, score double"
+    names = ["doc_id", "row_key", "n_tokens", "n_known", "known_part", "score"]
+    scored = stored(_with_levels(keyed, model, score, columns, work_dir), work_dir)
     # Rare tokens, each with a small share of all, find their counts by a join.
     rare = keyed.select("row_key", "text").mapInPandas(rare_tokens, "row_key bigint, gram bigint").join(words, "gram")
     added = rare.groupBy("row_key").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("part"))
