@@ -349,6 +349,12 @@ def test_people_keep_apart_and_are_replaced_without_a_title_too(spark, scratch):
     assert {p[1] for p in people} == {p[3].capitalize() for p in people} != {"Smith"}
 
 
+def test_documents_are_packed_in_the_order_of_their_ids(spark, docs):
+    pieces = jobs.packed(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    ids = [-1 if r["doc_id"] is None else r["doc_id"] for r in pieces]
+    assert ids == sorted(ids) and set(ids) == {-1 if i is None else i for i, _ in _texts()}
+
+
 def test_pipeline_stages_chain(spark, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     assert os.environ["TOKENIZER_DIR"]

@@ -201,5 +201,5 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` packed into sequences of at most 2,048 tokens."""
-    return packed_pieces(docs)
+    """``docs`` packed into sequences of at most 2,048 tokens, in the order of their ids."""
+    return packed_pieces(docs.sort("doc_id"))
