@@ -5,6 +5,9 @@ double. The pipelines need the opposite - a field whose JSON type is not the dec
 missing. So the top-level fields are read by ``from_json`` as VARIANT values (one parse, JVM-side),
 and each is kept only when its JSON type fits. Nested documents are parsed into one VARIANT and read
 by path with the same checks.
+
+The parsers also stop after the first value and take no notice of what follows it. So a text is parsed as the
+first element of an array whose second element is a mark: whatever follows the value hides the mark.
 """
 
 from __future__ import annotations
@@ -20,23 +23,36 @@ _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
+_MARK = "end of text"
+# Numbers that are not finite and names in single quotes are no JSON, but accepted by default.
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def _once(value: Column, use) -> Column:
+    """What ``use`` makes of ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def parse_json(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for null, empty or malformed text."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for null, empty or malformed text, and for more than one value."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    return _once(parsed, lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _MARK, F.try_variant_get(v, "$[0]", "variant")))
 
 
-def json_object_fields(text: Column, names: list[str]) -> Column:
-    """The named top-level fields of a JSON object as a struct of VARIANT values.
+def json_object_fields(text: Column, names: list[str], kind: str = "variant") -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANT values, or of another type.
 
-    A field that is absent is null; a null, empty, malformed or non-object text gives all nulls.
+    A field that is absent is null. A text that is not one JSON object and nothing else gives null.
     """
-    schema = ", ".join("`" + n.replace("`", "``") + "` variant" for n in names)
-    return F.from_json(text, schema)
+    fields = "".join("`" + n.replace("`", "``") + f"`:{kind}," for n in names)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}`{_MARK}`:boolean>>", _STRICT)
+    return _once(parsed, lambda both: F.when(F.get(both, 1)[_MARK], F.get(both, 0)))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object and nothing else."""
+    return json_object_fields(text, []).isNotNull()
 
 
 def json_path(*parts: str | int) -> str:

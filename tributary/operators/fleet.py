@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import event_key, lat_lon, payload_text, position_time, position_time_text, utc_date
 from tributary.functions.jsonfields import is_json_object
 from tributary.operators.jsontext import decode_json_text
-from tributary.operators.sequences import row_sequence, time_bucket
+from tributary.operators.sequences import latest_so_far, next_in_key, row_sequence, time_bucket
 from tributary.schemas import POSITION_EVENT, ROUTE_DOC
 
 POSITION_COLUMNS = ["busId", "key", "event_time", "latitude", "longitude"]
@@ -200,3 +200,24 @@ def route_coverage(decoded: DataFrame, routes: DataFrame) -> DataFrame:
         F.sum("n").alias("positions"),
         F.count(F.lit(1)).alias("vertices_visited"),
     ).withColumn("coverage", F.col("vertices_visited") / F.col("n_points"))
+
+
+def route_laps(decoded: DataFrame, routes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each vehicle's history split into laps of its route.
+
+    A lap starts whenever the vehicle is at the route's first point and ends with the next start; the time after the
+    last start is no lap. ``points_seen`` counts the different route points at which the vehicle was meanwhile, out of
+    ``route_points``. Vehicles whose route has fewer than two points are left out. The order in which messages arrive,
+    and re-sent ones, do not matter. A busy vehicle is spread over time buckets.
+    """
+    lines = route_points(routes).where(F.col("n_points") > 1).select(F.col("bus_id").alias("busId"), F.array_distinct("points").alias("points"))
+    points = lines.select("busId", F.size("points").alias("route_points"), F.posexplode("points").alias("point", "at"))
+    places = points.select("busId", "route_points", "point", F.get("at", 0).alias("longitude"), F.get("at", 1).alias("latitude"))
+    visits = decoded.where(F.col("event_time").isNotNull()).join(places, ["busId", "longitude", "latitude"])
+    visits = visits.select("busId", "event_time", "point", "route_points").distinct()
+    start = F.when(F.col("point") == 0, F.col("event_time"))
+    of_lap = latest_so_far(visits, "busId", "event_time", start, "lap_start", bucket_seconds).where(F.col("lap_start").isNotNull())
+    seen = of_lap.groupBy("busId", "lap_start", "point").agg(F.first("route_points").alias("route_points"))
+    laps = seen.groupBy("busId", "lap_start").agg(F.count("*").cast("int").alias("points_seen"), F.first("route_points").alias("route_points"))
+    ended = next_in_key(laps, "busId", ["lap_start"], time_bucket(F.col("lap_start"), 24 * bucket_seconds), "lap_start", "lap_end")
+    return ended.where(F.col("lap_end").isNotNull()).select("busId", "lap_start", "lap_end", "points_seen", "route_points")

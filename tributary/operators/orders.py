@@ -21,7 +21,8 @@ FACT_COLUMNS = ["order_id", "user_id", "product_id", "order_amount", "order_ts",
 REQUIRED_ORDER_FIELDS = ["orderId", "userId", "amount", "timestamp"]
 
 # Money is summed exactly in decimal and returned as a double, so a sum does not depend on row order.
-MONEY_SUM_TYPE = "decimal(38,10)"
+MONEY_TYPE = "decimal(25,10)"
+MONEY_SUM_TYPE = "decimal(37,10)"  # one digit less than there can be, so that two of them can be added exactly
 LARGEST_EXACT_AMOUNT = 1e15
 
 
@@ -32,9 +33,29 @@ def money_sum(c: Column) -> Column:
     The sum is exact and independent of the order of rows, except for amounts beyond any real price,
     which are added as doubles so that they cannot overflow it.
     """
+    exact, large = money_parts(c)
+    return money_total(F.sum(exact), F.sum(large))
+
+
+def money_parts(c: Column) -> tuple[Column, Column]:
+    """An amount as an exact decimal and as a double, one of them null: it is a double from 1e15 on.
+
+    Sums of either part can be added up in any order and put together by ``money_total``.
+    """
     fits = F.abs(c) < LARGEST_EXACT_AMOUNT
-    exact = F.sum(F.when(fits, c).cast(MONEY_SUM_TYPE)).cast("double")
-    return F.when(F.count(c) > 0, F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, c)), F.lit(0.0)))
+    return F.when(fits, c).cast(MONEY_TYPE), F.when(~fits, c)
+
+
+def money_added(exact: Column, more: Column) -> Column:
+    """Two sums of exact parts in one, of which either can be null."""
+    both = exact.cast(MONEY_SUM_TYPE) + more.cast(MONEY_SUM_TYPE)
+    return F.coalesce(both, exact, more).cast(MONEY_SUM_TYPE)
+
+
+def money_total(exact: Column, large: Column) -> Column:
+    """The double that two sums of ``money_parts`` make together; null when both are null."""
+    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
+    return F.when(exact.isNotNull() | large.isNotNull(), total)
 
 
 def _with_times(decoded: DataFrame) -> DataFrame:
@@ -225,14 +246,15 @@ def user_order_sessions(fact: DataFrame, gap_seconds: int = 1800, bucket_seconds
     rows = fact.where(F.col("user_id").isNotNull() & F.col("order_ts").isNotNull()).select(
         "user_id", "order_ts", "order_amount"
     )
-    money = {"revenue": F.col("order_amount").cast(MONEY_SUM_TYPE)}
+    exact, large = money_parts(F.col("order_amount"))
+    money = {"exact": exact, "large": large}
     sessions = session_totals(rows, "user_id", "order_ts", gap_seconds, money, bucket_seconds)
     return sessions.select(
         "user_id",
         "session_start",
         "session_end",
         F.col("rows").alias("orders"),
-        F.col("revenue").cast("double").alias("revenue"),
+        money_total(F.col("exact"), F.col("large")).alias("revenue"),
     )
 
 
