@@ -1,4 +1,5 @@
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,10 +81,18 @@ def test_flatten_and_validate_edge_cases(spark):
 
 
 def test_created_users_table_keeps_rows(spark, tables):
-    described = jobs.created_users_table(spark, tables).collect()
+    namespace = f"users_{uuid.uuid4().hex}"
+    described = jobs.created_users_table(spark, tables, namespace).collect()
     assert [r["column_name"] for r in described] == USER_TABLE_FIELDS
     assert [r["column_name"] for r in described if r["is_key"]] == ["id"]
-    assert spark.table("users.created_users").count() == jobs.created_users_upsert(spark, tables).count()
+    assert spark.table(f"{namespace}.created_users").count() == jobs.created_users_upsert(spark, tables).count() > 0
+
+
+def test_namespaces_of_one_run_are_dropped(spark, tables):
+    before = {r[0] for r in spark.sql("SHOW NAMESPACES").collect()}
+    assert jobs.user_table_stream(spark, tables).count() == jobs.created_users_upsert(spark, tables).count()
+    jobs.created_users_table(spark, tables)
+    assert {r[0] for r in spark.sql("SHOW NAMESPACES").collect()} == before
 
 
 def test_published_records_round_trip(spark, tables):

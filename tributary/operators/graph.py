@@ -179,3 +179,37 @@ def commit_generations(commits: DataFrame, work_dir: str | None = None) -> DataF
     return jumps.join(anchors.withColumnRenamed("a", "ptr"), "ptr").select(
         F.col("c").alias("commit"), (F.col("g") + F.col("d")).alias("generation")
     )
+
+
+def author_links(commits: DataFrame) -> DataFrame:
+    """``src, dst, weight``: how many parents of ``src``'s commits are commits of another author ``dst``."""
+    commit = commits.select("commit", F.col("author.name").alias("author"), "parent")
+    links = commit.select(F.col("author").alias("src"), F.explode("parent").alias("commit"))
+    joined = links.join(commit.select("commit", F.col("author").alias("dst")), "commit")
+    return joined.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight"))
+
+
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, work_dir: str | None = None) -> DataFrame:
+    """``node, score``: PageRank over weighted links, by power iteration until no score changes by over ``tolerance`` of itself.
+
+    ``nodes`` has column ``node`` without repeats; ``links`` has ``src``, ``dst`` and ``weight``, once per pair of nodes.
+    A node's score flows along its links by their weight. Scores of nodes without links are shared by all nodes, so
+    the scores add up to 1.
+    """
+    rounds = _Rounds(work_dir)
+    totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = rounds.keep(links.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")))
+    linked = shares.select(F.col("src").alias("node"), F.lit(True).alias("linked")).distinct()
+    count = nodes.count()
+    scores = nodes.join(linked, "node", "left").select("node", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / max(count, 1)).alias("score"))
+    scores = rounds.keep(scores.withColumn("change", F.lit(1.0)))
+    while True:
+        loose, change = scores.agg(F.sum(F.when(~F.col("linked"), F.col("score"))), F.max("change")).first()
+        if change is None or change <= tolerance:
+            return scores.select("node", "score")
+        flows = shares.join(scores.select(F.col("node").alias("src"), "score"), "src")
+        received = flows.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+        score = (1 - damping + damping * (loose or 0.0)) / count + damping * F.coalesce("received", F.lit(0.0))
+        updated = scores.drop("change").join(received, "node", "left").withColumn("new", score)
+        change = F.abs(F.col("new") - F.col("score")) / F.col("new")
+        scores = rounds.keep(updated.select("node", "linked", F.col("new").alias("score"), change.alias("change")))

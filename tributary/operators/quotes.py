@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # CSV layout of a quote file: Date,Open,High,Low,Close,Adj Close,Volume.
@@ -32,3 +32,27 @@ def typed_quotes(lines: DataFrame) -> DataFrame:
         number("a").alias("adj_close"),
         F.col("q.v").try_cast("bigint").alias("volume"),
     )
+
+
+def risk_report(quotes: DataFrame, trading_days: int = 252) -> DataFrame:
+    """Per share (``file_name``): days, total return, yearly volatility, largest loss and sensitivity to the market.
+
+    Prices are positive, finite ``adj_close`` values; of a date's lines the last counts. The market's return on a
+    date is the mean of all shares' returns on it. ``beta`` is null where the market did not vary. A share has one row per
+    day at most, so its window stays small.
+    """
+    usable = quotes.where(F.col("quote_date").isNotNull() & (F.col("adj_close") > 0) & (F.col("adj_close") < float("inf")))
+    prices = usable.groupBy("file_name", "quote_date").agg(F.max_by("adj_close", "line_no").alias("price"))
+    so_far = Window.partitionBy("file_name").orderBy("quote_date")
+    rows = prices.withColumns({"before": F.lag("price").over(so_far), "top": F.max("price").over(so_far)})
+    returns = rows.withColumn("change", F.col("price") / F.col("before") - 1)
+    market = returns.groupBy("quote_date").agg(F.avg("change").alias("market"))
+    moved = F.when(F.col("change").isNotNull(), F.col("market"))
+    several = F.count("change") > 1
+    return returns.join(market, "quote_date").groupBy("file_name").agg(
+        F.count("*").alias("days"),
+        (F.max_by("price", "quote_date") / F.min_by("price", "quote_date") - 1).alias("total_return"),
+        F.when(several, F.stddev_samp("change") * trading_days**0.5).alias("volatility"),
+        F.max(1 - F.col("price") / F.col("top")).alias("max_drawdown"),
+        F.when(several, F.try_divide(F.covar_samp("change", moved), F.var_samp(moved))).alias("beta"),
+    )

@@ -127,3 +127,36 @@ def session_totals(
         F.sum("__rows").alias("rows"),
         *[F.sum(f"__sum_{name}").alias(name) for name in sums],
     )
+
+
+def totals_before(df: DataFrame, key: str, order: list[str], bucket: Column, sums: dict[str, Column]) -> DataFrame:
+    """Add, per name in ``sums``, the sum of that column over the earlier rows of the same ``key``, null without any.
+
+    ``bucket`` must not decrease along ``order`` within a key.
+    """
+    with_b = df.withColumn(_B, bucket)
+    totals = with_b.groupBy(key, _B).agg(*[F.sum(c).alias(f"__sum_{name}") for name, c in sums.items()])
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, _B, *[F.sum(f"__sum_{name}").over(before).alias(f"__carried_{name}") for name in sums])
+    earlier = Window.partitionBy(key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = with_b.withColumns({f"__local_{name}": F.sum(c).over(earlier) for name, c in sums.items()})
+    out = local.join(carried, [key, _B], "inner")
+    for name in sums:
+        here = F.col(f"__local_{name}")
+        there = F.col(f"__carried_{name}").cast(out.schema[f"__local_{name}"].dataType)  # wider decimals would lose digits
+        out = out.withColumn(name, F.coalesce(here + there, here, there))
+    return out.select(*df.columns, *sums)
+
+
+def latest_so_far(df: DataFrame, key: str, ts: str, value: Column, name: str, bucket_seconds: int) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the rows of the same ``key`` up to and including the time ``ts``.
+
+    Rows of the same time see each other. Null without any value so far.
+    """
+    with_b = df.withColumn(_B, time_bucket(F.col(ts), bucket_seconds)).withColumn("__value", value)
+    tops = with_b.groupBy(key, _B).agg(F.max("__value").alias("__top"))
+    before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(key, _B, F.max("__top").over(before).alias("__carried"))
+    here = F.max("__value").over(Window.partitionBy(key, _B).orderBy(ts))
+    out = with_b.withColumn("__here", here).join(carried, [key, _B], "inner")
+    return out.withColumn(name, F.coalesce("__here", "__carried")).select(*df.columns, name)

@@ -10,6 +10,7 @@ from tributary.operators.lateness import arrival_lag
 from tributary.plans.common import landed_topic, start_run, table, topic_messages
 from tributary.schemas import POSITION_EVENT
 from tributary.sinks.keyed import KeyedTable
+from tributary.sinks.tables import write_and_read
 from tributary.sinks.topics import publish, to_messages
 from tributary.sources.topics import Topic, read_topic, stream_topic
 from tributary.streaming import drain, keyed_state_stream, serve
@@ -162,7 +163,12 @@ def stream_positions(spark: SparkSession, tables_dir: str, topic: Topic | None =
 
 def position_table(folder: str) -> KeyedTable:
     """The keyed table of current positions, one row per vehicle, the latest event winning."""
-    return KeyedTable(f"{folder}/positions", "busId", ops.POSITION_COLUMNS, LATEST_ORDER)
+    return live_position_table(f"{folder}/positions")
+
+
+def live_position_table(path: str) -> KeyedTable:
+    """The same table stored at ``path``."""
+    return KeyedTable(path, "busId", ops.POSITION_COLUMNS, LATEST_ORDER)
 
 
 def run_live_positions(decoded: DataFrame, folder: str) -> DataFrame:
@@ -240,3 +246,11 @@ def vehicle_route_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_run(spark, "vehicle_route_coverage")
     decoded = ops.decode_positions(position_messages(spark, tables_dir), keep=[])
     return ops.route_coverage(decoded, table(spark, tables_dir, "bus_routes"))
+
+
+def route_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start and end of every lap that a vehicle drove, and how much of the route was seen on it."""
+    folder, _ = start_run(spark, "route_lap_times")
+    decoded = ops.decode_positions(position_messages(spark, tables_dir), keep=[])
+    laps = ops.route_laps(decoded, table(spark, tables_dir, "bus_routes"))
+    return write_and_read(laps, f"{folder}/laps")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.graph import commit_components, commit_generations
+from tributary.operators.graph import author_links, commit_components, commit_generations, pagerank
 from tributary.operators.nested import complex_to_json, inspect_table, stage_for_write
 from tributary.plans.common import start_run, table
 from tributary.sources.relational import RelationalStore
@@ -179,6 +179,14 @@ def warehouse_table_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def contributor_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The authors of the commit table, ranked by how much others build on their commits."""
+    folder, _ = start_run(spark, "contributor_pagerank")
+    commits = table(spark, tables_dir, "repo_commits").select("commit", "author", "parent")
+    authors = commits.select(F.col("author.name").alias("node")).where(F.col("node").isNotNull()).distinct()
+    return pagerank(authors, author_links(commits), work_dir=f"{folder}/rounds").select(F.col("node").alias("author"), "score")
+
+
 def commit_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected histories of the commit table over parent links."""
     start_run(spark, "commit_graph_components")

@@ -124,11 +124,6 @@ def order_raw_archive(spark: SparkSession, tables_dir: str, topic: Topic | None
     return read_archive(spark, f"{folder}/archive")
 
 
-def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the raw archive from the topic and read it back for reprocessing."""
-    return order_raw_archive(spark, tables_dir)
-
-
 def order_document_store(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
     """Append decoded orders to the document store; returns the collection read back."""
     folder, _ = start_run(spark, "order_document_store")

@@ -6,15 +6,18 @@ compare each job with its SQL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
+from tributary.operators.churn import churn_probabilities, daily_orders, train_churn_model
 from tributary.operators.dashboard import dashboard_reports, dashboard_totals
 from tributary.operators.lateness import arrival_lag
 from tributary.operators.nested import preview
 from tributary.operators.recommend import recommend_products
-from tributary.plans.common import start_run, topic_messages
+from tributary.plans.common import start_run, table, topic_messages
 from tributary.sinks.csvfiles import csv_export as write_csv
 from tributary.sinks.csvfiles import csv_read_back
 from tributary.sinks.tables import write_and_read, write_partitioned
@@ -340,7 +343,7 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """Any ``n`` order messages (``partition, offset, topic``), or the first ``n`` in a given order."""
     start_run(spark, "table_preview")
-    return preview(order_messages(spark, tables_dir).select("partition", "offset", "topic"), n, order_by)
+    return preview(table(spark, tables_dir, ORDER_TABLE).select("partition", "offset", "topic"), n, order_by)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,6 +361,20 @@ def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return recommend_products(written_fact(spark, tables_dir, folder, ["user_id", "product_id"]), k)
 
 
+CHURN_DATE = dt.date(2026, 3, 28)
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str, as_of: dt.date = CHURN_DATE) -> DataFrame:
+    """How likely each user is to place no order in the three days from ``as_of``, and whether they placed none.
+
+    The model learns from the days before, is saved in the run folder, and scores from there.
+    """
+    folder, insert_ts = start_run(spark, "churn_prediction")
+    daily = write_and_read(daily_orders(fact_rows(spark, tables_dir, insert_ts)), f"{folder}/daily_orders")
+    train_churn_model(daily, as_of, f"{folder}/model")
+    return churn_probabilities(daily, as_of, f"{folder}/model")
+
+
 def order_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order date: orders with a time, how many arrived over an hour late, and lag quantiles."""
     start_run(spark, "order_arrival_lag")

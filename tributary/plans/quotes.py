@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators.nested import inspect_table
-from tributary.operators.quotes import typed_quotes
+from tributary.operators.quotes import risk_report, typed_quotes
 from tributary.plans.common import start_run, table
 from tributary.sources.files import csv_scan
 
@@ -24,3 +24,9 @@ def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed quote file line as a typed daily quote row."""
     start_run(spark, "csv_typed_scan")
     return typed_quotes(table(spark, tables_dir, "quote_lines"))
+
+
+def quote_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return, volatility, largest loss and market sensitivity of every share in the price files."""
+    start_run(spark, "quote_risk_report")
+    return risk_report(typed_quotes(table(spark, tables_dir, "quote_lines")))

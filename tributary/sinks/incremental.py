@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.sources.relational import RelationalStore
 
@@ -18,16 +18,34 @@ def incremental_load(df: DataFrame, store: RelationalStore, table: str, key: str
     of rows added; loading the same rows again adds none.
     """
     spark = df.sparkSession
-    try:
-        existing = store.read(spark, table).select(key).distinct()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        existing = None  # the target does not exist yet: every row is new
-    new = df if existing is None else df.join(existing, df[key].eqNullSafe(existing[key]), "left_anti")
+    existing = store.read_if_there(spark, table)
+    new = df
+    if existing is not None:
+        # Rows without a key are all new or all known. In the join they would meet in one task.
+        known = existing.select(key)
+        new = df.where(F.col(key).isNotNull()).join(known, key, "left_anti").select(*df.columns)
+        if known.where(F.col(key).isNull()).isEmpty():
+            new = new.unionByName(df.where(F.col(key).isNull()))
     folder = f"{staging}/{uuid.uuid4().hex}"
     new.write.parquet(folder)
     staged = spark.read.parquet(folder)
     added = staged.count()
     store.write(staged, table, "append")
     return added
+
+
+def append_once(df: DataFrame, store: RelationalStore, table: str, load_time: str = "insert_ts") -> None:
+    """Append the rows of one load to ``table``, also when part of them got there before a failure.
+
+    All rows have the same ``load_time``, which no other load has. Rows of the table with that time are what
+    an earlier attempt at this load has written, so only the others are added.
+    """
+    existing = store.read_if_there(df.sparkSession, table)
+    first = df.select(load_time).first()
+    if first is None:
+        return
+    if existing is not None:
+        written = existing.where(F.col(load_time) == F.lit(first[0])).select(*df.columns)
+        if not written.isEmpty():
+            df = df.exceptAll(written)
+    store.write(df, table, "append")

@@ -31,12 +31,15 @@ def _landed(messages: DataFrame, topic: Topic, first_offset: int) -> DataFrame:
     )
 
 
-def publish(messages: DataFrame, topic: Topic, first_offset: int = 0) -> None:
+def publish(messages: DataFrame, topic: Topic, batch_id: int | None = None) -> None:
     """Write ``key, value`` messages to the topic.
 
     To Kafka, topic settings such as ``acks`` and ``retries`` are passed to the producer. To a folder,
-    messages are appended as Parquet with the message columns; offsets rise within each partition
-    from ``first_offset``.
+    messages are written as Parquet with the message columns; offsets rise within each partition.
+
+    A stream passes its ``batch_id``. In a folder topic each batch has a folder of its own, so one that is
+    published again after a failure replaces itself, with the same offsets. Kafka has no such key: there a
+    batch that is retried is published again.
     """
     if topic.is_kafka:
         (
@@ -46,17 +49,7 @@ def publish(messages: DataFrame, topic: Topic, first_offset: int = 0) -> None:
             .option("topic", topic.name)
             .save()
         )
+    elif batch_id is None:
+        _landed(messages, topic, 0).write.mode("append").parquet(topic.path)
     else:
-        _landed(messages, topic, first_offset).write.mode("append").parquet(topic.path)
-
-
-def publish_batch(topic: Topic):
-    """A ``foreachBatch`` function publishing each micro-batch of ``key, value`` messages to the topic.
-
-    Offsets of a folder topic are numbered from the batch id, so a retried batch reuses its offsets.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, topic, first_offset=batch_id << 40)
-
-    return write
+        _landed(messages, topic, batch_id << 40).write.mode("overwrite").parquet(f"{topic.path}/batch-{batch_id}")

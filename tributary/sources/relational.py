@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,3 +66,12 @@ class RelationalStore:
                 )
             return reader.load()
         return spark.read.parquet(self.location(table))
+
+    def read_if_there(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """``table``, or None while the folder has no such table."""
+        try:
+            return self.read(spark, table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None

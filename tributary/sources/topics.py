@@ -69,7 +69,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("startingOffsets", "earliest")
             .load()
         )
-    reader = spark.read.schema(MESSAGE)
+    reader = spark.read.schema(MESSAGE).option("recursiveFileLookup", True)  # a batch can have a folder of its own
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     return reader.parquet(topic.path)
@@ -99,7 +99,7 @@ def stream_topic(
             .option("startingOffsets", starting_offsets)
             .load()
         )
-    reader = spark.readStream.schema(MESSAGE)
+    reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     max_files = max_files_per_trigger or topic.max_files_per_trigger
