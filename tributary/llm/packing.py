@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from tributary.llm.tokens import shared_encoder
 
-_BLOCK = 1 << 20  # tokens packed at once; the last, open sequence moves on to the next block
+_BLOCK = 1 << 18  # tokens packed at once; the last, open sequence moves on to the next block
 _SENTENCE_ENDS = (".", "!", "?", "\n", "\u010a")  # byte-level vocabularies write a line feed as U+010A
 _PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 

@@ -23,8 +23,9 @@ _PAGE_BITS = 15  # Spark's bitmap functions build pages of 32,768 bits
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send 1,000 rows at a time to Python instead of 10,000, since a row can hold a long text."""
+    """Send at most 1,000 rows or 16 MB at a time to Python, since a row can hold a long text."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
 
 
 def new_folder(spark: SparkSession, job: str) -> str:

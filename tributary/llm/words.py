@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -19,7 +20,7 @@ NOT_ALPHANUMERIC = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
-_SLAB = 1 << 20  # bytes hashed at once, so that working memory does not grow with a text
+_SLAB = 1 << 18  # bytes hashed at once, so that working memory does not grow with a text
 
 
 @functools.lru_cache(maxsize=4)
@@ -101,8 +102,11 @@ def read_words(texts: Iterable[str | None], separators: bytes = WHITE_SPACE, low
     return Words(data, start, end, np.append(0, np.searchsorted(start, ends)).astype(np.int64))
 
 
-def in_groups(lengths: Iterable[int], most: int = 1 << 20) -> Iterator[slice]:
-    """Cut a sequence of texts into runs of at most ``most`` characters; a longer text is a run of its own."""
+def in_groups(lengths: Iterable[int], most: int = 1 << 19) -> Iterator[slice]:
+    """Cut a sequence of texts into runs of at most ``most`` characters; a longer text is a run of its own.
+
+    After the last run, memory that Arrow keeps for later batches is given back: a worker may serve many jobs.
+    """
     begin = total = 0
     i = -1
     for i, n in enumerate(lengths):
@@ -112,3 +116,4 @@ def in_groups(lengths: Iterable[int], most: int = 1 << 20) -> Iterator[slice]:
         total += n + 1
     if i >= begin:
         yield slice(begin, i + 1)
+    pa.default_memory_pool().release_unused()
