@@ -195,7 +195,7 @@ def mine_hard_negatives(
     is from ``lowest`` to ``highest`` percent of the positive's, so none for a positive that scores below 0.
 
     All rows are searched, and scores are exact while below 2**53. Only the codebooks of ``codes`` entries are
-    fitted on a sample, of at most ``sample`` rows. Rows with a null in what is read, and vectors shorter than the longest
+    fitted on a sample, of about ``sample`` rows, chosen by a hash of their ids. Rows with a null in what is read, and vectors shorter than the longest
     one, take no part. Of rows with equal ids, the one with the smallest label and vector counts. An empty table gives an
     empty result. Intermediate tables go under ``work_dir``.
 
@@ -209,7 +209,9 @@ def mine_hard_negatives(
     size, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     rows = rows.where(F.size("vector") == (longest or 0))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _SHARD))
-    points = np.array(rows.orderBy(F.xxhash64("vec_id")).limit(sample).toPandas()["vector"].tolist(), np.float64).reshape(-1, longest or 1)
+    part = int(2**53 * min(1.0, sample / max(size, 1)))
+    chosen = rows.where(F.shiftrightunsigned(F.xxhash64("vec_id"), 11) < part).select("vector")
+    points = np.array(chosen.toPandas()["vector"].tolist(), np.float64).reshape(-1, longest or 1)
     points = points if len(points) else np.zeros((1, 1))
     codebooks = tuple(codebook(half, codes) for half in np.split(points, [points.shape[1] // 2], axis=1))
 
