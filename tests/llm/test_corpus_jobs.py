@@ -243,6 +243,29 @@ def test_language_model(docs, no_docs, scratch):
     assert score_documents(docs, empty, none, scratch).count() == len(_texts())
 
 
+def test_training_and_scoring_together_gives_the_same_scores(docs, scratch):
+    learned = docs["doc_id"] % 3 != 0
+    model, words = train_language_model(docs.where(learned), scratch)
+    apart = score_documents(docs, model, words, scratch).collect()
+    both, together = language_model.train_and_score(docs, learned, scratch)
+    assert np.allclose(both.trust, model.trust)
+
+    def rounded(rows):
+        return [(r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in rows]
+
+    _same(rounded(together.collect()), rounded(apart))
+
+
+def test_filter_returns_the_level_of_every_count():
+    numbers = np.random.default_rng(1).choice(1 << 32, 50_000, replace=False).astype(np.uint32)
+    counts = np.arange(50_000) % 200 + 1
+    bits = np.frombuffer(language_model.fill(numbers[:40_000], counts[:40_000]), np.uint8)
+    found = language_model.look_up(bits, numbers)
+    reached = language_model.levels(counts[:40_000])
+    assert (found[:40_000] >= reached).all() and (found[:40_000] == reached).mean() > 0.98
+    assert (found[40_000:] == 0).mean() > 0.98
+
+
 def test_many_copies_leave_unseen_pairs_a_probability(spark, scratch):
     rng = np.random.default_rng(4)
     # Made-up texts: many copies of one, and others whose words follow each other at random.

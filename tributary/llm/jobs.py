@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.decontaminate import benchmark_hits
-from tributary.llm.language_model import score_documents
-from tributary.llm.language_model import train as train_language_model
+from tributary.llm.language_model import train_and_score
 from tributary.llm.lines import remove_repeated_lines
 from tributary.llm.packing import pack_documents
 from tributary.llm.quality import decision_list, features, learn_rules, with_statistics
@@ -138,8 +137,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability from a language model of six sevenths of the documents."""
     docs = _table(spark, tables_dir, "documents")
     folder = new_folder(spark, "language-model")
-    model, words = train_language_model(docs.where(_split("doc_id", 7) != 2), folder)
-    return score_documents(docs, model, words, folder).select(
+    model, scored = train_and_score(docs, _split("doc_id", 7) != 2, folder)
+    return scored.select(
         "doc_id",
         (_split("doc_id", 7) == 2).alias("held_out"),
         "n_tokens",

@@ -2,8 +2,9 @@
 
 Counts are rounded down to a level: exact up to 4, then two levels for each doubling. An n-gram enters
 the filter once for each level up to its own, so probing level after level until one is missing gives
-its count. The filter has as many pages as the corpus needs. No worker holds it whole: the different
-n-grams of some texts are sent to the tasks that hold their pages, and the levels found are sent back.
+its count. The filter has as many parts as the corpus needs. No worker holds it whole: the different
+n-grams of some texts are sent to the tasks that hold their parts, and the levels found are sent back.
+That is done once; what it tells of each token is stored, to fit the weights and to score.
 
 The probability of a word mixes its share among the words that followed the one before it with its
 share in the corpus. How much the former counts depends on how often the previous word was seen, and is
@@ -12,7 +13,7 @@ fitted on all training texts, each word's own occurrence taken out of the counts
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tributary.llm.tables import row_key, stored
 from tributary.llm.words import Words, in_groups, mix, read_words
@@ -29,13 +31,14 @@ from tributary.llm.words import Words, in_groups, mix, read_words
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for what precedes its first word
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _PAGE_BITS = 18  # bits in a page of the filter, as a power of two
-_PART = 6  # pages that a task holds at once, as a power of two; 2 MB
+_PART = 6  # pages in a part, which a task holds at once, as a power of two; 2 MB
 _FEWEST_PAGES = 10  # as a power of two
 _PROBES = 7
 _BITS_PER_ENTRY = 12
 _SAMPLED = np.uint64(63)  # one n-gram in 64, by hash, foretells how many entries there are
 _LEVELS = np.array([1, 2, 3] + [m << k for k in range(1, 60) for m in (2, 3)], np.int64)
 _IN_PAGE = np.uint64((1 << _PAGE_BITS) - 1)
+_GAIN_BITS = np.uint32(15)  # dropped from a gain, which leaves 8 binary digits and fits 16 bits
 _HELD = 1 << 22  # tokens that a task counts at once
 _COMMON = 1 << 20  # words that may have an N-th of all tokens each: never more than N
 
@@ -63,62 +66,142 @@ def filter_pages(entries: int) -> int:
     return max(_FEWEST_PAGES, (entries * _BITS_PER_ENTRY >> _PAGE_BITS).bit_length())
 
 
-def _entry(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """First probe and step between probes of each gram's entry at a level; all levels share a page."""
-    h = mix(grams + np.uint64(level))
-    return h, (h >> np.uint64(32)) | np.uint64(1)
+def _by_part(grams: np.ndarray, pages: int) -> tuple[np.ndarray, list[slice], np.ndarray]:
+    """Of sorted grams, the parts of the filter they lie in, the grams in each, and each gram's number there.
 
+    A part holds up to 2**21 entries, so 32 bits tell its grams apart better than the filter itself does.
+    """
+    part_bits = pages - _PART
+    parts, at = np.unique(grams >> np.uint64(64 - part_bits), return_index=True)
+    bounds = [*at.tolist(), len(grams)]
+    numbers = (grams >> np.uint64(32 - part_bits)).astype(np.uint32)
+    return parts.astype(np.int64), [slice(a, b) for a, b in zip(bounds, bounds[1:], strict=False)], numbers
 
-def look_up(bits: np.ndarray, grams: np.ndarray, pages: int) -> np.ndarray:
-    """The number of levels found for each gram, by probing level after level until one is missing.
 
-    ``bits`` is the part of the filter that holds all these grams; the whole has ``2**pages`` pages.
-    """
-    out = np.zeros(len(grams), np.int64)
-    start = (grams >> np.uint64(64 - pages) & np.uint64((1 << _PART) - 1)) << np.uint64(_PAGE_BITS)
-    left, level = np.arange(len(grams)), 0
+def _entry(numbers: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bit of the page, first probe and step between probes of each gram's entry at a level."""
+    wide = numbers.astype(np.uint64)
+    h = mix(wide + np.uint64(level << 32))
+    return wide >> np.uint64(32 - _PART) << np.uint64(_PAGE_BITS), h, (h >> np.uint64(32)) | np.uint64(1)
+
+
+def fill(numbers: np.ndarray, counts: np.ndarray) -> bytes:
+    """The part of the filter that holds these different grams."""
+    bits = np.zeros(1 << (_PAGE_BITS + _PART), bool)
+    reached, level = levels(counts), 0
+    while len(numbers):
+        level += 1
+        page, probe, step = _entry(numbers, level)
+        for _ in range(_PROBES):
+            bits[page | (probe & _IN_PAGE)] = True
+            probe = probe + step
+        more = reached > level
+        numbers, reached = numbers[more], reached[more]
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def look_up(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The number of levels found for each gram, by probing level after level until one is missing."""
+    out = np.zeros(len(numbers), np.uint8)
+    left, level = np.arange(len(numbers)), 0
     while len(left):
         level += 1
-        page, (probe, step) = start[left], _entry(grams[left], level)
+        page, probe, step = _entry(numbers[left], level)
         for _ in range(_PROBES):
             bit = page | (probe & _IN_PAGE)
             there = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left, page, probe, step = left[there], page[there], (probe + step)[there], step[there]
+            if there.all():
+                probe = probe + step
+            else:
+                left, page, probe, step = left[there], page[there], (probe + step)[there], step[there]
         out[left] = level
     return out
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams and how often each occurs."""
-    if counts is None:
-        return np.unique(grams, return_counts=True)
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, sorted, and the sum of each one's counts."""
     order = np.argsort(grams, kind="stable")
     grams = grams[order]
     begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
     return grams[begin], np.add.reduceat(counts[order], begin) if len(begin) else counts[:0]
 
 
-def _counted(docs: DataFrame, pairs: bool, sampled: bool = False) -> DataFrame:
-    """``gram`` and ``n``: the tokens (or pairs of tokens) of all texts, added up within a task."""
+def _count_words(docs: DataFrame) -> DataFrame:
+    """How often (``n``) each token (``gram``) occurs, and each of a share of the pairs (``pair`` is true)."""
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[np.ndarray] = []
+        waiting: dict[bool, list[np.ndarray]] = {False: [], True: []}
 
-        def total() -> pd.DataFrame:
-            grams, n = _summed(np.concatenate(waiting))
-            waiting.clear()
-            return pd.DataFrame({"gram": grams.view(np.int64), "n": n})
+        def totals() -> Iterator[pd.DataFrame]:
+            for pair, held in waiting.items():
+                grams, n = np.unique(np.concatenate(held), return_counts=True)
+                held.clear()
+                yield pd.DataFrame({"pair": pair, "gram": grams.view(np.int64), "n": n})
 
         for batch in batches:
             for _, (token, pair, _) in _read(batch["text"]):
-                grams = pair if pairs else token
-                waiting.append(grams[grams & _SAMPLED == 0] if sampled else grams)
-                if sum(map(len, waiting)) > _HELD:
-                    yield total()
+                waiting[False].append(token)
+                waiting[True].append(pair[pair & _SAMPLED == 0])
+                if sum(map(len, waiting[False])) > _HELD:
+                    yield from totals()
+        if waiting[False]:
+            yield from totals()
+
+    counted = docs.select("text").mapInPandas(count, "pair boolean, gram bigint, n bigint")
+    return counted.groupBy("pair", "gram").agg(F.sum("n").alias("n"))
+
+
+def _filter(docs: DataFrame, rare: DataFrame, pages: int) -> DataFrame:
+    """The filter of all pairs in the texts and of the tokens in ``rare``: each ``part`` with its ``bits``."""
+
+    def packed(counts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def total() -> pd.DataFrame:
+            grams, n = _summed(*(np.concatenate(x) for x in zip(*waiting, strict=True)))
+            waiting.clear()
+            parts, slices, numbers = _by_part(grams, pages)
+            n = n.astype(np.uint32)
+            return pd.DataFrame({"part": parts, "numbers": [numbers[x].tobytes() for x in slices], "n": [n[x].tobytes() for x in slices]})
+
+        for some in counts:
+            waiting.append(some)
+            if sum(len(grams) for grams, _ in waiting) > _HELD:
+                yield total()
         if waiting:
             yield total()
 
-    return docs.select("text").mapInPandas(count, "gram bigint, n bigint")
+    def pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = (pair for batch in batches for _, (_, pair, _) in _read(batch["text"]))
+        yield from packed((pair, np.ones(len(pair), np.int64)) for pair in read)
+
+    def tokens_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from packed((b["gram"].to_numpy(np.int64).view(np.uint64), b["n"].to_numpy(np.int64)) for b in batches)
+
+    def build(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come part after part. The counts of one part are added up as they come."""
+        held, most = None, _HELD
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def total() -> tuple[np.ndarray, np.ndarray]:
+            return _summed(*(np.concatenate(x) for x in zip(*waiting, strict=True)))
+
+        for batch in batches:
+            for part, numbers, n in batch.itertuples(index=False):
+                if part != held and waiting:
+                    yield pd.DataFrame({"part": [held], "bits": [fill(*total())]})
+                    waiting, most = [], _HELD
+                held = part
+                waiting.append((np.frombuffer(numbers, np.uint32), np.frombuffer(n, np.uint32).astype(np.int64)))
+                if sum(len(x) for x, _ in waiting) > most:
+                    waiting = [total()]
+                    most = 2 * len(waiting[0][0]) + _HELD
+        if waiting:
+            yield pd.DataFrame({"part": [held], "bits": [fill(*total())]})
+
+    schema = "part bigint, numbers binary, n binary"
+    counts = docs.select("text").mapInPandas(pairs, schema).unionByName(rare.select("gram", "n").mapInPandas(tokens_of, schema))
+    return counts.repartition("part").sortWithinPartitions("part").mapInPandas(build, "part bigint, bits binary")
 
 
 @dataclass
@@ -131,7 +214,7 @@ class Model:
     counts: np.ndarray  #: and how often each occurs
     trust: np.ndarray  #: weight of the previous word, by the level of its count
     pages: int  #: pages of the filter, as a power of two
-    bits: DataFrame | None  #: the filter: ``page`` and its ``bits``
+    bits: DataFrame | None  #: the filter: each ``part`` and its ``bits``
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"bits": None}  # workers get the filter in parts
@@ -147,116 +230,146 @@ class Model:
         """The different grams of some texts whose counts lie in the filter, sorted."""
         return np.unique(np.append(token[self.common_counts(token) == 0], pair))
 
-    def evidence(self, token: np.ndarray, pair: np.ndarray, first: np.ndarray, found: np.ndarray, own: int = 0) -> tuple[np.ndarray, ...]:
-        """Share of each token in the corpus, its share after the one before, and the level of that one's count.
+    def ranges(self, known: np.ndarray, token: np.ndarray, pair: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Lowest and highest count that each token can have, and the lowest of it after the one before.
 
-        ``found`` are the levels of the grams that were looked up. ``own`` is taken off every count. Counts of what is predicted are rounded down and those of what
-        precedes it up, so the shares never add up to more than 1.
+        ``known`` are the counts of common tokens, ``found`` the levels of the grams that were looked up.
+        """
+        rare = np.flatnonzero(known == 0)
+        _, at = np.unique(np.append(token[rare], pair), return_inverse=True)
+        found = found[at]
+        lowest = np.where(found > 0, _LEVELS[found - 1], 0)
+        low, high = known.copy(), known.copy()
+        low[rare] = lowest[: len(rare)]
+        high[rare] = np.where(found > 0, _LEVELS[found] - 1, 0)[: len(rare)]
+        return low, high, lowest[len(rare) :]
+
+    def evidence(self, low: np.ndarray, high: np.ndarray, both: np.ndarray, first: np.ndarray, own: int = 0) -> tuple[np.ndarray, ...]:
+        """Each token's share in the corpus, how much likelier the one before makes it, and the level of that one's count.
+
+        ``own`` is taken off every count. Counts of what is predicted are rounded down and those of what
+        precedes it up, and the gain is rounded down, so a word's probabilities never add up to more than 1.
         """
-        grams, of_grams = self.looked_up(token, pair), found
-        low = self.common_counts(token)
-        high = low.copy()
-        rare = np.flatnonzero(low == 0)
-        found = of_grams[np.searchsorted(grams, token[rare])]
-        low[rare], high[rare] = np.where(found > 0, _LEVELS[found - 1], 0), np.where(found > 0, _LEVELS[found] - 1, 0)
         before = np.insert(high[:-1], 0, 0)
         before[first[:-1]] = self.common_counts(np.array([END]))[0]
-        found = of_grams[np.searchsorted(grams, pair)]
-        both = np.minimum(np.where(found > 0, _LEVELS[found - 1], 0), np.minimum(high, before))
+        both = np.minimum(both, np.minimum(high, before))
         alone = (np.maximum(low - own, 0) + 1) / (self.tokens + self.kinds + 1)
         before = np.maximum(before - own, 0)
-        return alone, np.maximum(both - own, 0) / np.maximum(before, 1), levels(before)
+        gain = (np.maximum(both - own, 0) / np.maximum(before, 1) / alone).astype(np.float32)
+        return alone, (gain.view(np.uint32) >> _GAIN_BITS).astype(np.uint16), levels(before).astype(np.uint8)
+
+
+def _gains(rounded: np.ndarray) -> np.ndarray:
+    return (rounded.astype(np.uint32) << _GAIN_BITS).view(np.float32).astype(np.float64)
+
+
+def _pack(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
 
-    def log_probabilities(self, token: np.ndarray, pair: np.ndarray, first: np.ndarray, found: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        alone, after, level = self.evidence(token, pair, first, found)
-        trust = self.trust[level]
-        return np.log10(trust * after + (1 - trust) * alone)
+def _unpack(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
 
 
-def _with_levels(docs: DataFrame, model: Model, use: Callable[..., pa.RecordBatch], schema: str, work_dir: str) -> DataFrame:
-    """What ``use`` makes of some rows of ``docs`` at a time, their tokens, and the levels of the grams looked up.
+def weigh_tokens(docs: DataFrame, model: Model, work_dir: str) -> DataFrame:
+    """What the counts tell of each text, whatever the weights of the previous word are.
 
-    The rows have a ``text``. Pages and questions meet in the tasks by the grams' first bits, so answers in
-    the order of the parts are in the order of the grams.
+    ``docs`` has ``doc_id``, ``row_key``, ``text`` and ``learned``, whether the model was trained on the row.
+    One row per text: ``n_tokens``, ``n_known`` and ``known_part`` (common tokens and their part of the base
+    score), ``rare`` (the other tokens), ``alone`` (log10 probability from single tokens), and ``gain`` and
+    ``level`` of each token. One row of each group of texts also has ``kinds`` and ``seen``: levels and gains
+    of all learned tokens of the group, their own occurrence taken out, and how often each occurs.
+
+    Parts of the filter and questions meet in the tasks by the grams' first bits, so answers in the order of
+    the parts are in the order of the grams.
     """
-    part_bits = model.pages - _PART
-    names = docs.columns
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in in_groups(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()):
-                some = pa.concat_batches([batch.slice(rows.start, rows.stop - rows.start)])
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(some)], pa.int32()), some[n]) for n in names]
-                yield pa.record_batch([pa.array([group], pa.int64()), *lists], ["group", *names])
+                data = _pack(batch.slice(rows.start, rows.stop - rows.start))
+                yield pa.record_batch([pa.array([group], pa.int64()), pa.array([data], pa.binary())], ["group", "data"])
                 group += 1
 
     def ask(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for group, texts in zip(batch["group"], batch["text"], strict=True):
-                token, pair, _ = tokens(read_words(texts, lower=True))
-                grams = model.looked_up(token, pair)
-                parts, at = np.unique(grams >> np.uint64(64 - part_bits), return_index=True)
-                data = [grams[a:b].tobytes() for a, b in zip(at, [*at[1:], len(grams)], strict=True)]
-                yield pd.DataFrame({"part": parts.astype(np.int64), "group": group, "page": 0, "data": data})
+            for group, data in batch.itertuples(index=False):
+                token, pair, _ = tokens(read_words(_unpack(data)["text"].to_pylist(), lower=True))
+                parts, slices, numbers = _by_part(model.looked_up(token, pair), model.pages)
+                yield pd.DataFrame({"part": parts, "group": group, "data": [numbers[x].tobytes() for x in slices]})
 
     def answer(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, bits = -1, np.zeros((1 << _PART, 1 << (_PAGE_BITS - 3)), np.uint8)
+        held, bits, none = -1, None, np.zeros(1 << (_PAGE_BITS + _PART - 3), np.uint8)
         for batch in batches:
             out = []
-            for part, group, page, data in batch.itertuples(index=False):
+            for part, group, data in batch.itertuples(index=False):
                 if part != held:
-                    held = part
-                    bits[:] = 0
+                    held, bits = part, none
                 if group < 0:
-                    bits[page] = np.frombuffer(data, np.uint8)
+                    bits = np.frombuffer(data, np.uint8)
                 else:
-                    out.append((group, part, look_up(bits.ravel(), np.frombuffer(data, np.uint64), model.pages).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(out, columns=["group", "part", "levels"])
+                    out.append((group, part, look_up(bits, np.frombuffer(data, np.uint32)).tobytes()))
+            yield pd.DataFrame(out, columns=["group", "part", "data"])
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = []
+        found: list[bytes] = []
         for batch in batches:
-            for i in range(len(batch)):
-                if batch["levels"][i].is_valid:
-                    levels.append(batch["levels"][i].as_py())
-                    continue
-                rows = pa.record_batch([batch[n][i].values for n in names], names)
-                found = np.frombuffer(b"".join(levels), np.uint8).astype(np.int64)
-                levels.clear()
-                yield use(rows, tokens(read_words(rows["text"].to_pylist(), lower=True)), found)
-
-    lists = ", ".join(f"`{f.name}` array<{f.dataType.simpleString()}>" for f in docs.schema)
-    groups = stored(docs.mapInArrow(gather, f"group bigint, {lists}"), work_dir)
-    page = F.col("page")
-    pages = model.bits.select(F.shiftright(page, _PART).cast("bigint").alias("part"), F.lit(-1).cast("bigint").alias("group"), (page % (1 << _PART)).cast("bigint").alias("page"), F.col("bits").alias("data"))
-    asked = groups.select("group", "text").mapInPandas(ask, "part bigint, group bigint, page bigint, data binary")
-    met = pages.unionByName(asked).repartition("part").sortWithinPartitions("part", "group")
-    answers = met.mapInPandas(answer, "group bigint, part bigint, levels binary")
-    both = answers.unionByName(groups.withColumn("part", F.lit(1 << 62)), allowMissingColumns=True)
-    return both.repartition("group").sortWithinPartitions("group", "part").mapInArrow(finish, schema)
-
-
-def fit_trust(model: Model, docs: DataFrame, work_dir: str, rounds: int = 20) -> np.ndarray:
+            for part, data in zip(batch["part"].to_pylist(), batch["data"], strict=True):
+                if part == texts_last:
+                    yield weigh(_unpack(data.as_py()), np.frombuffer(b"".join(found), np.uint8).astype(np.int64))
+                    found.clear()
+                else:
+                    found.append(data.as_py())
+
+    def weigh(rows: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
+        token, pair, first = tokens(read_words(rows["text"].to_pylist(), lower=True))
+        known = model.common_counts(token)
+        counts = model.ranges(known, token, pair, found)
+        alone, gain, level = model.evidence(*counts, first)
+        sums = [np.add.reduceat(x, first[:-1]) for x in ((known > 0).astype(np.int64), np.log10(known + 1), np.log10(alone))]
+        rare = np.flatnonzero(known == 0)
+        learned = np.repeat(rows["learned"].to_numpy(zero_copy_only=False), np.diff(first))
+        _, less, under = model.evidence(*counts, first, own=1)
+        kinds, seen = np.unique((under.astype(np.int64) << 16 | less)[learned], return_counts=True)
+        once = pa.array(np.append(0, np.full(len(rows), len(kinds))), pa.int32())
+        each = list(zip(first[:-1].tolist(), first[1:].tolist(), strict=True))
+        columns = [
+            *(rows["doc_id"], rows["row_key"], pa.array(np.diff(first)), *map(pa.array, sums)),
+            pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), pa.array(token[rare].view(np.int64))),
+            *(pa.array([x[a:b].tobytes() for a, b in each], pa.binary()) for x in (gain, level)),
+            *(pa.ListArray.from_arrays(once, pa.array(x.astype(np.int64))) for x in (kinds, seen)),
+        ]
+        return pa.record_batch(columns, names)
+
+    texts_last = 1 << 62
+    names = ["doc_id", "row_key", "n_tokens", "n_known", "known_part", "alone", "rare", "gain", "level", "kinds", "seen"]
+    schema = (
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, n_tokens bigint, n_known bigint, known_part double, "
+        "alone double, rare array<bigint>, gain binary, level binary, kinds array<bigint>, seen array<bigint>"
+    )
+    groups = stored(docs.select("doc_id", "row_key", "text", "learned").mapInArrow(gather, "group bigint, data binary"), work_dir)
+    parts = model.bits.select("part", F.lit(-1).cast("bigint").alias("group"), F.col("bits").alias("data"))
+    asked = groups.mapInPandas(ask, "part bigint, group bigint, data binary")
+    met = parts.unionByName(asked).repartition("part").sortWithinPartitions("part", "group")
+    answers = met.mapInPandas(answer, "group bigint, part bigint, data binary")
+    both = answers.unionByName(groups.withColumn("part", F.lit(texts_last)))
+    return stored(both.repartition("group").sortWithinPartitions("group", "part").mapInArrow(finish, schema), work_dir)
+
+
+def fit_trust(weighed: DataFrame, rounds: int = 20) -> np.ndarray:
     """The weight of the previous word by the level of its count, by expectation maximisation.
 
     A token matters by that level and by how much likelier the previous word makes it. Spark counts the
-    tokens by both, the latter to 8 binary digits, so the rounds need one small table, whatever the number of texts.
+    learned tokens by both, so the rounds need one small table, whatever the number of texts.
     """
-
-    def weigh(rows: pa.RecordBatch, read: tuple[np.ndarray, ...], found: np.ndarray) -> pa.RecordBatch:
-        alone, after, level = model.evidence(*read, found, own=1)
-        gain = (after / alone).astype(np.float32).view(np.uint32) >> np.uint32(15)
-        kinds, n = np.unique(level << 17 | gain.astype(np.int64), return_counts=True)
-        return pa.record_batch([pa.array(kinds), pa.array(n)], ["kind", "n"])
-
-    weighed = _with_levels(docs.select("text"), model, weigh, "kind bigint, n bigint", work_dir)
-    table = weighed.groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
-    kind, n = table["kind"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
-    level = kind >> 17
-    gain = ((kind & 0x1FFFF) << 15 | 1 << 14).astype(np.uint32).view(np.float32).astype(np.float64)
-    return settled_trust(level, gain, n, rounds)
+    pairs = weighed.select(F.explode(F.arrays_zip("kinds", "seen")).alias("x")).groupBy("x.kinds").agg(F.sum("x.seen").alias("n"))
+    table = pairs.toPandas()
+    kind, n = table["kinds"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
+    return settled_trust(kind >> 16, _gains((kind & 0xFFFF).astype(np.uint16)), n, rounds)
 
 
 def settled_trust(level: np.ndarray, gain: np.ndarray, n: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -270,12 +383,10 @@ def settled_trust(level: np.ndarray, gain: np.ndarray, n: np.ndarray, rounds: in
     return trust
 
 
-def train(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
-    """Learn a model from all texts of ``docs``; also returns the exact count ``n`` of each token ``gram``.
-
-    Words are runs without ASCII white space, with A-Z as a-z.
-    """
-    words = stored(_counted(docs, pairs=False).groupBy("gram").agg(F.sum("n").alias("n")), work_dir)
+def _counted_model(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
+    """A model of all texts of ``docs`` whose weights are still to be fitted, and the count of each token."""
+    counted = stored(_count_words(docs), work_dir)
+    words = counted.where(~F.col("pair")).select("gram", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     limit = -(-total // _COMMON)
     common = words.where((F.col("n") >= limit) | (F.col("gram") == int(END.view(np.int64)))).toPandas()
@@ -287,33 +398,24 @@ def train(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
         seen = counts.groupBy(F.least("n", F.lit(1 << 20)).alias("seen")).count().toPandas()
         return int((levels(seen["seen"].to_numpy(np.int64)) * seen["count"].to_numpy(np.int64)).sum())
 
-    sampled = _counted(docs, pairs=True, sampled=True).groupBy("gram").agg(F.sum("n").alias("n"))
-    needed = (int(_SAMPLED) + 1) * entries(sampled) + entries(words.where(F.col("n") < limit))
-    n_pages = filter_pages(needed)
-
-    def fill(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The pages of this partition, which holds all grams of each."""
-        parts = [(b["gram"].to_numpy(np.int64).view(np.uint64), b["n"].to_numpy()) for b in batches]
-        if not parts:
-            return
-        grams, n = (np.concatenate(x) for x in zip(*parts, strict=True))
-        grams, n = _summed(grams, n)
-        top, bounds = np.unique(grams >> np.uint64(64 - n_pages), return_index=True)
-        for page, a, b in zip(top, bounds, np.append(bounds[1:], len(grams)), strict=True):
-            bits = np.zeros(1 << _PAGE_BITS, bool)
-            reached = levels(n[a:b])
-            for level in range(1, int(reached.max()) + 1):
-                probe, step = _entry(grams[a:b][reached >= level], level)
-                for _ in range(_PROBES):
-                    bits[probe & _IN_PAGE] = True
-                    probe = probe + step
-            yield pd.DataFrame({"page": [int(page)], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    grams = _counted(docs, pairs=True).unionByName(words.where(F.col("n") < limit))
-    pages = grams.repartition(F.shiftrightunsigned("gram", 64 - n_pages)).mapInPandas(fill, "page int, bits binary")
+    rare = words.where(F.col("n") < limit)
+    pages = filter_pages((int(_SAMPLED) + 1) * entries(counted.where("pair")) + entries(rare))
     trust = np.zeros(len(_LEVELS) + 1)
-    model = Model(total, kinds, hashes[order], common["n"].to_numpy()[order], trust, n_pages, stored(pages, work_dir))
-    model.trust = fit_trust(model, docs, work_dir)
+    bits = stored(_filter(docs, rare, pages), work_dir)
+    return Model(total, kinds, hashes[order], common["n"].to_numpy()[order], trust, pages, bits), words
+
+
+def _keyed(docs: DataFrame, learned: Column) -> DataFrame:
+    return docs.select("doc_id", row_key().alias("row_key"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+
+
+def train(docs: DataFrame, work_dir: str) -> tuple[Model, DataFrame]:
+    """Learn a model from all texts of ``docs``; also returns the exact count ``n`` of each token ``gram``.
+
+    Words are runs without ASCII white space, with A-Z as a-z.
+    """
+    model, words = _counted_model(docs, work_dir)
+    model.trust = fit_trust(weigh_tokens(_keyed(docs, F.lit(True)), model, work_dir))
     return model, words
 
 
@@ -322,32 +424,41 @@ def score_documents(docs: DataFrame, model: Model, words: DataFrame, work_dir: s
 
     Returns one row per input row: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``base_score`` (log10 probability of the text from exact single-token counts, one added to
-    each) and ``score`` (log10 probability from the model). A null or empty text is an end alone.
+    each) and ``score`` (log10 probability from the model). A null or empty text is an end alone. A very long
+    text is scored by itself in one task.
     """
+    return _scores(weigh_tokens(_keyed(docs, F.lit(False)), model, work_dir), model, words)
 
-    def score(rows: pa.RecordBatch, read: tuple[np.ndarray, ...], found: np.ndarray) -> pa.RecordBatch:
-        token, pair, first = read
-        counts, at = model.common_counts(token), first[:-1]
-        sums = [np.add.reduceat(x, at) for x in ((counts > 0).astype(np.int64), np.log10(counts + 1), model.log_probabilities(*read, found))]
-        return pa.record_batch([rows["doc_id"], rows["row_key"], *map(pa.array, (np.diff(first), *sums))], names)
 
-    def rare_tokens(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part, (token, _, first) in _read(batch["text"]):
-                rare = np.flatnonzero(model.common_counts(token) == 0)
-                keys = batch["row_key"].to_numpy()[part][np.searchsorted(first, rare, "right") - 1]
-                yield pd.DataFrame({"row_key": keys, "gram": token[rare].view(np.int64)})
-
-    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
-    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, n_tokens bigint, n_known bigint, known_part double, score double"
-    names = ["doc_id", "row_key", "n_tokens", "n_known", "known_part", "score"]
-    scored = stored(_with_levels(keyed, model, score, columns, work_dir), work_dir)
+def train_and_score(docs: DataFrame, learned: Column, work_dir: str) -> tuple[Model, DataFrame]:
+    """Learn a model from the rows where ``learned`` is true, and score all rows as ``score_documents`` does.
+
+    The counts of all texts are looked up once, which takes less than to train and score one after the other.
+    """
+    model, words = _counted_model(docs.where(learned), work_dir)
+    weighed = weigh_tokens(_keyed(docs, learned), model, work_dir)
+    model.trust = fit_trust(weighed)
+    return model, _scores(weighed, model, words)
+
+
+def _scores(weighed: DataFrame, model: Model, words: DataFrame) -> DataFrame:
+    trust = model.trust
+
+    @pandas_udf("double")
+    def after_previous(gain: pd.Series, level: pd.Series) -> pd.Series:
+        def total(gain: bytes, level: bytes) -> float:
+            weight = trust[np.frombuffer(level, np.uint8)]
+            return float(np.log10(weight * _gains(np.frombuffer(gain, np.uint16)) + 1 - weight).sum())
+
+        return pd.Series([total(*x) for x in zip(gain, level, strict=True)], dtype=float)
+
     # Rare tokens, each with a small share of all, find their counts by a join.
-    rare = keyed.select("row_key", "text").mapInPandas(rare_tokens, "row_key bigint, gram bigint").join(words, "gram")
+    rare = weighed.select("row_key", F.explode("rare").alias("gram")).join(words, "gram")
     added = rare.groupBy("row_key").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("part"))
-    copies = scored.groupBy("row_key").agg(F.count("*").alias("copies"))  # repeated rows share a key
+    copies = weighed.groupBy("row_key").agg(F.count("*").alias("copies"))  # repeated rows share a key
     each = copies.join(added, "row_key").select("row_key", (F.col("n") / F.col("copies")).alias("n"), (F.col("part") / F.col("copies")).alias("part"))
     scale = float(np.log10(model.tokens + model.kinds + 1))
+    scored = weighed.select("doc_id", "row_key", "n_tokens", "n_known", "known_part", (F.col("alone") + after_previous("gain", "level")).alias("score"))
     return scored.join(each, "row_key", "left").select(
         "doc_id",
         "n_tokens",
