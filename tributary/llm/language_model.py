@@ -35,7 +35,7 @@ _PART = 6  # pages in a part, which a task holds at once, as a power of two; 2 M
 _FEWEST_PAGES = 10  # as a power of two
 _PROBES = 7
 _BITS_PER_ENTRY = 12
-_SAMPLED = np.uint64(63)  # one n-gram in 64, by hash, foretells how many entries there are
+_SAMPLED = np.uint64(255)  # one n-gram in 256, by hash, foretells how many entries there are
 _LEVELS = np.array([1, 2, 3] + [m << k for k in range(1, 60) for m in (2, 3)], np.int64)
 _IN_PAGE = np.uint64((1 << _PAGE_BITS) - 1)
 _GAIN_BITS = np.uint32(15)  # dropped from a gain, which leaves 8 binary digits and fits 16 bits
@@ -78,6 +78,16 @@ def _by_part(grams: np.ndarray, pages: int) -> tuple[np.ndarray, list[slice], np
     return parts.astype(np.int64), [slice(a, b) for a, b in zip(bounds, bounds[1:], strict=False)], numbers
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as steps from one to the next, high bytes first: those are mostly zero and compress well."""
+    return np.diff(numbers, prepend=np.uint32(0)).astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _expand(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(">u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def _entry(numbers: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First bit of the page, first probe and step between probes of each gram's entry at a level."""
     wide = numbers.astype(np.uint64)
@@ -162,7 +172,7 @@ def _filter(docs: DataFrame, rare: DataFrame, pages: int) -> DataFrame:
             waiting.clear()
             parts, slices, numbers = _by_part(grams, pages)
             n = n.astype(np.uint32)
-            return pd.DataFrame({"part": parts, "numbers": [numbers[x].tobytes() for x in slices], "n": [n[x].tobytes() for x in slices]})
+            return pd.DataFrame({"part": parts, "numbers": [_squeeze(numbers[x]) for x in slices], "n": [n[x].tobytes() for x in slices]})
 
         for some in counts:
             waiting.append(some)
@@ -192,7 +202,7 @@ def _filter(docs: DataFrame, rare: DataFrame, pages: int) -> DataFrame:
                     yield pd.DataFrame({"part": [held], "bits": [fill(*total())]})
                     waiting, most = [], _HELD
                 held = part
-                waiting.append((np.frombuffer(numbers, np.uint32), np.frombuffer(n, np.uint32).astype(np.int64)))
+                waiting.append((_expand(numbers), np.frombuffer(n, np.uint32).astype(np.int64)))
                 if sum(len(x) for x, _ in waiting) > most:
                     waiting = [total()]
                     most = 2 * len(waiting[0][0]) + _HELD
@@ -284,7 +294,8 @@ def weigh_tokens(docs: DataFrame, model: Model, work_dir: str) -> DataFrame:
     of all learned tokens of the group, their own occurrence taken out, and how often each occurs.
 
     Parts of the filter and questions meet in the tasks by the grams' first bits, so answers in the order of
-    the parts are in the order of the grams.
+    the parts are in the order of the grams. ``docs`` comes from stored tables: a task that is repeated after a
+    loss must see its rows in the same order.
     """
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,30 +311,29 @@ def weigh_tokens(docs: DataFrame, model: Model, work_dir: str) -> DataFrame:
             for group, data in batch.itertuples(index=False):
                 token, pair, _ = tokens(read_words(_unpack(data)["text"].to_pylist(), lower=True))
                 parts, slices, numbers = _by_part(model.looked_up(token, pair), model.pages)
-                yield pd.DataFrame({"part": parts, "group": group, "data": [numbers[x].tobytes() for x in slices]})
+                yield pd.DataFrame({"part": parts, "group": group, "data": [_squeeze(numbers[x]) for x in slices]})
 
     def answer(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, bits, none = -1, None, np.zeros(1 << (_PAGE_BITS + _PART - 3), np.uint8)
         for batch in batches:
-            out = []
-            for part, group, data in batch.itertuples(index=False):
+            for part, rows in batch.groupby("part"):  # many questions at once, since each is short
                 if part != held:
                     held, bits = part, none
-                if group < 0:
-                    bits = np.frombuffer(data, np.uint8)
-                else:
-                    out.append((group, part, look_up(bits, np.frombuffer(data, np.uint32)).tobytes()))
-            yield pd.DataFrame(out, columns=["group", "part", "data"])
+                if rows["group"].iloc[0] < 0:
+                    bits = np.frombuffer(rows["data"].iloc[0], np.uint8)
+                    rows = rows.iloc[1:]
+                if len(rows):
+                    numbers = [_expand(data) for data in rows["data"]]
+                    ends = np.cumsum([len(x) for x in numbers])
+                    found = np.split(look_up(bits, np.concatenate(numbers)), ends[:-1])
+                    yield pd.DataFrame({"asked_by": rows["group"], "part": part, "found": [x.tobytes() for x in found]})
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[bytes] = []
         for batch in batches:
-            for part, data in zip(batch["part"].to_pylist(), batch["data"], strict=True):
-                if part == texts_last:
-                    yield weigh(_unpack(data.as_py()), np.frombuffer(b"".join(found), np.uint8).astype(np.int64))
-                    found.clear()
-                else:
-                    found.append(data.as_py())
+            for data, answers in zip(batch["data"], batch["answers"], strict=True):
+                in_order = sorted(answers.as_py(), key=lambda x: x["part"])
+                found = np.frombuffer(b"".join(x["found"] for x in in_order), np.uint8)
+                yield weigh(_unpack(data.as_py()), found.astype(np.int64))
 
     def weigh(rows: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
         token, pair, first = tokens(read_words(rows["text"].to_pylist(), lower=True))
@@ -345,19 +355,21 @@ def weigh_tokens(docs: DataFrame, model: Model, work_dir: str) -> DataFrame:
         ]
         return pa.record_batch(columns, names)
 
-    texts_last = 1 << 62
     names = ["doc_id", "row_key", "n_tokens", "n_known", "known_part", "alone", "rare", "gain", "level", "kinds", "seen"]
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, n_tokens bigint, n_known bigint, known_part double, "
         "alone double, rare array<bigint>, gain binary, level binary, kinds array<bigint>, seen array<bigint>"
     )
-    groups = stored(docs.select("doc_id", "row_key", "text", "learned").mapInArrow(gather, "group bigint, data binary"), work_dir)
+    # Both the questions and the last step read the shuffled groups, which Spark writes once.
+    groups = docs.select("doc_id", "row_key", "text", "learned").mapInArrow(gather, "group bigint, data binary").repartition("group")
     parts = model.bits.select("part", F.lit(-1).cast("bigint").alias("group"), F.col("bits").alias("data"))
     asked = groups.mapInPandas(ask, "part bigint, group bigint, data binary")
     met = parts.unionByName(asked).repartition("part").sortWithinPartitions("part", "group")
-    answers = met.mapInPandas(answer, "group bigint, part bigint, data binary")
-    both = answers.unionByName(groups.withColumn("part", F.lit(texts_last)))
-    return stored(both.repartition("group").sortWithinPartitions("group", "part").mapInArrow(finish, schema), work_dir)
+    found = met.mapInPandas(answer, "asked_by bigint, part bigint, found binary")
+    answers = found.groupBy("asked_by").agg(F.collect_list(F.struct("part", "found")).alias("answers"))
+    # Every group has answers; an outer join keeps both uses of the groups alike, so that the shuffle is shared.
+    both = groups.join(answers.hint("merge"), F.col("group") == F.col("asked_by"), "left").select("data", "answers")
+    return stored(both.mapInArrow(finish, schema), work_dir, compression="zstd")
 
 
 def fit_trust(weighed: DataFrame, rounds: int = 20) -> np.ndarray:

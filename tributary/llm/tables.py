@@ -34,14 +34,14 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
 
 
-def stored(df: DataFrame, folder: str) -> DataFrame:
+def stored(df: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under ``folder`` and read it back.
 
     Later steps start from the files, so they neither repeat the work nor need the executors that
     did it.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
