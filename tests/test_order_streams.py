@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 from collections import Counter
 
@@ -167,6 +168,46 @@ def test_page_ingest_matches_brute_force(spark, tables):
     assert sum(revenue.values()) == sum(want.values())
 
 
+def _gaps(pages):
+    # Brute force over the pages in order.
+    seen, newest, rejected, out = set(), None, 0, []
+    for p in sorted(pages, key=lambda p: (p["fetched_at"], p["poll_id"])):
+        rows = _page_rows(p["body"], p["http_status"])
+        if rows is None:
+            rejected += 1
+        elif rows:
+            ids, times = {r[0] for r in rows}, [r[4] for r in rows]
+            if newest is not None and not ids & seen:
+                out.append((p["poll_id"], newest, min(times), rejected))
+            seen |= ids
+            newest, rejected = max(times + ([] if newest is None else [newest])), 0
+    return sorted(out)
+
+
+def test_poll_gaps_match_brute_force(spark, tables):
+    pages = spark.read.parquet(f"{tables}/order_pages.parquet").collect()
+    assert sorted(tuple(r) for r in jobs.order_poll_gaps(spark, tables).collect()) == _gaps(pages)
+
+
+def test_poll_gaps_across_days_and_rejected_polls(spark, tmp_path):
+    # Made-up polls: each list holds the numbers of the page's orders, None is a failed poll.
+    polls = [None, [1, 2], [], [2, 3], None, [9, 8], None, None, [], None, [20], [1, 30], [40], None]
+    start = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+    def body(ids):
+        return json.dumps([{"orderId": f"o{i}", "userId": "u", "amount": 1, "timestamp": 1000 * i} for i in ids])
+
+    rows = [
+        (n, start + dt.timedelta(hours=7 * n), 503 if ids is None else 200, None if ids is None else body(ids)) for n, ids in enumerate(polls)
+    ]
+    schema = "poll_id bigint, fetched_at timestamp, http_status int, body string"
+    spark.createDataFrame(rows[::-1] + rows[5:6], schema).write.parquet(f"{tmp_path}/order_pages.parquet")
+    got = sorted(tuple(r) for r in jobs.order_poll_gaps(spark, str(tmp_path)).collect())
+    assert got == [(5, 3000, 8000, 1), (10, 9000, 20000, 3), (12, 30000, 40000, 0)]
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/order_pages.parquet")
+    assert jobs.order_poll_gaps(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_continuous_service_fills_both_sinks(spark, tables, tmp_path_factory):
     import shutil
     import threading

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.jsonfields import json_field_type, json_path, parse_json
@@ -58,3 +58,53 @@ def rejected_pages(checked: DataFrame) -> DataFrame:
     """``poll_id, reason`` of every rejected page."""
     return checked.where(F.col("reason").isNotNull()).select("poll_id", "reason")
 
+
+
+def poll_gaps(checked: DataFrame) -> DataFrame:
+    """Where successive polls did not overlap, so that orders between them may be missing.
+
+    A gap lies before a valid page with orders when an earlier one exists and none of the page's order ids
+    is in any earlier valid page. Returns ``poll_id`` of that page, ``gap_start_ms`` (newest order before it),
+    ``gap_end_ms`` (oldest order in it) and ``rejected_polls`` since the last valid page with orders. Pages are
+    ordered by ``fetched_at``, then ``poll_id``; rows that agree in both are one page. ``checked`` is stored.
+
+    Only orders are shuffled by id. What earlier pages hold is worked out within each day of polls and
+    carried from day to day by a table of one row per day.
+    """
+    place = ["fetched_at", "poll_id"]
+    orders = page_orders(checked.withColumn("poll_id", F.struct(*place))).select("poll_id", "order_id", "ts_ms")
+    by_id = orders.groupBy("order_id").agg(F.min("poll_id").alias("page"))
+    new = by_id.groupBy("page").agg(F.count("*").alias("new_ids"))
+    held = orders.groupBy(F.col("poll_id").alias("page")).agg(
+        F.countDistinct("order_id").alias("ids"), F.min("ts_ms").alias("oldest"), F.max("ts_ms").alias("newest")
+    )
+    rejected = checked.groupBy(F.struct(*place).alias("page")).agg(F.count("reason").alias("rejected"))
+    pages = rejected.join(held, "page", "left").join(new, "page", "left").withColumn("day", F.to_date("page.fetched_at"))
+
+    in_day = Window.partitionBy("day").orderBy("page")
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    counted = pages.withColumn("rejected_so_far", F.sum("rejected").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    at_orders = F.when(F.col("ids").isNotNull(), F.col("rejected_so_far"))
+    within = counted.withColumn("newest_before", F.max("newest").over(earlier)).withColumn("rejected_at_last", F.max(at_orders).over(earlier))
+
+    days = counted.groupBy("day").agg(F.sum("rejected").alias("rejected"), F.max("newest").alias("newest"), F.max(at_orders).alias("at_last"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    base = days.withColumn("rejected_days", F.coalesce(F.sum("rejected").over(before), F.lit(0)))
+    carried = base.select(
+        F.col("day").alias("of_day"),
+        "rejected_days",
+        F.max("newest").over(before).alias("newest_days"),
+        F.max(F.col("rejected_days") + F.col("at_last")).over(before).alias("last_days"),
+    )
+    last = F.coalesce(F.col("rejected_days") + F.col("rejected_at_last"), "last_days")
+    return (
+        within.join(carried, F.col("day").eqNullSafe(F.col("of_day")))
+        .withColumn("gap_start_ms", F.greatest("newest_before", "newest_days"))
+        .where((F.col("new_ids") == F.col("ids")) & F.col("gap_start_ms").isNotNull())
+        .select(
+            "page.poll_id",
+            "gap_start_ms",
+            F.col("oldest").alias("gap_end_ms"),
+            (F.col("rejected_days") + F.col("rejected_so_far") - last).alias("rejected_polls"),
+        )
+    )

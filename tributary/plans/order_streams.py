@@ -297,6 +297,13 @@ def order_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders
 
 
+def order_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls that did not overlap with earlier ones, and the time between them in which orders may be missing."""
+    folder, _ = start_run(spark, "order_poll_gaps")
+    checked = page_ops.checked_pages(table(spark, tables_dir, "order_pages"))
+    return page_ops.poll_gaps(write_and_read(checked.drop("body"), f"{folder}/checked_pages"))
+
+
 def order_pages_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages to daily revenue: validate, publish, archive the messages, build the star tables."""
     folder, insert_ts = start_run(spark, "order_pages_to_revenue")
