@@ -75,3 +75,18 @@ class RelationalStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
+
+    def execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run SQL statements in the database, all in one transaction."""
+        jvm = spark._jvm
+        settings = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.close()
