@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.columns import epoch_millis_date, payload_text
 from tributary.functions.jsonfields import json_bigint, parse_json
@@ -18,6 +19,7 @@ from tributary.plans.fleet import position_messages
 from tributary.plans.orders import DECODED_ORDERS_SQL, ORDER_TABLE, ORDER_TOPIC, order_messages, star_schema
 from tributary.plans.users import user_messages
 from tributary.schemas import ORDER_EVENT
+from tributary.sinks.dated_archive import DatedArchive
 from tributary.sinks.incremental import incremental_load
 from tributary.sinks.keyed import KeyedTable
 from tributary.sinks.tables import write_and_read, write_partitioned
@@ -34,6 +36,7 @@ from tributary.streaming import (
     serve,
     stream_fanout,
 )
+from tributary.streaming.queries import ARCHIVE_INTERVAL
 
 # Every message's payload as text with its partition and offset.
 TOPIC_SCAN_SQL = """
@@ -185,14 +188,24 @@ def streaming_active_users_approx(spark: SparkSession, tables_dir: str, topic: T
     return _aggregate_stream(spark, tables_dir, "streaming_active_users_approx", aggregate, topic)
 
 
+def dated_payloads(messages: DataFrame) -> DataFrame:
+    """Each message's payload as ``json_str`` with its ``order_date``, null for unreadable ones."""
+    text = payload_text(F.col("value"))
+    raw = messages.select(text.alias("json_str"), parse_json(text).alias("doc"))
+    return raw.select("json_str", epoch_millis_date(json_bigint(F.col("doc"), "timestamp")).alias("order_date"))
+
+
+def dated_archive_stream(messages: DataFrame, archive: DatedArchive, checkpoint: str, bounded: bool = False) -> StreamingQuery:
+    """Append every message to an archive by date, every 30 seconds, or once in a ``bounded`` run."""
+    timing = {"available_now": True} if bounded else {"interval": ARCHIVE_INTERVAL}
+    return checkpointed_stream(dated_payloads(messages), checkpoint, foreach_batch=archive.add_batch, **timing)
+
+
 def order_archive_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw archive partitioned by the payload's order date (unreadable ones in the null
     folder) so readers prune by day; returns the archive read back."""
     folder, _ = start_run(spark, "order_archive_by_date")
-    text = payload_text(F.col("value"))
-    raw = order_messages(spark, tables_dir).select(text.alias("json_str"), parse_json(text).alias("doc"))
-    dated = raw.select("json_str", epoch_millis_date(json_bigint(F.col("doc"), "timestamp")).alias("order_date"))
-    write_partitioned(dated, f"{folder}/archive_by_date", ["order_date"])
+    write_partitioned(dated_payloads(order_messages(spark, tables_dir)), f"{folder}/archive_by_date", ["order_date"])
     return spark.read.parquet(f"{folder}/archive_by_date")
 
 
