@@ -1,6 +1,7 @@
 """An archive by date that keeps every message while its files are merged."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ def test_large_dates_get_several_files_and_failures_change_nothing(spark, scratc
     archive = DatedArchive(f"{scratch}/archive")
     day = F.when(F.col("id") % 3 > 0, F.lit("2026-03-01").cast("date"))
     rows = spark.range(30_000).select(F.sha2(F.col("id").cast("string"), 256).alias("json_str"), day.alias("order_date"))
+    archive.compact(spark)
+    assert archive.read(spark).isEmpty()
     archive.add_batch(rows.where("json_str < '8'"), 0)
     archive.add_batch(rows.where("json_str >= '8'"), 1)
     # A batch whose files are there but which was not finished does not count.
     rows.write.partitionBy("order_date").parquet(f"{scratch}/archive/batches/batch=2")
+    Path(f"{scratch}/archive/written/batch=2/_temporary").mkdir(parents=True)
     create = type(spark).createDataFrame
     with monkeypatch.context() as failing:  # after the merged files are written, before they are recorded
         failing.setattr(type(spark), "createDataFrame", lambda self, rows, schema: 1 / 0 if rows else create(self, rows, schema))
@@ -50,3 +54,6 @@ def test_large_dates_get_several_files_and_failures_change_nothing(spark, scratc
     files = {r["order_date"]: r["files"] for r in archive.files(spark).collect()}
     assert archive.read(spark).distinct().count() == archive.read(spark).count() == 30_000
     assert 1 < max(files.values()) <= 8
+    for _ in range(2):
+        archive.add_batch(rows.limit(5), 2)
+        assert archive.read(spark).count() == 30_005

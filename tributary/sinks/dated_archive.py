@@ -24,6 +24,15 @@ def _day() -> Column:
     return F.coalesce(F.col("order_date").cast("string"), F.lit(_NO_DATE)).alias("day")
 
 
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # the latter: a write that failed
+            raise
+        return None
+
+
 @dataclass
 class DatedArchive:
     """Rows of ``json_str`` and ``order_date`` under ``path``. One stream adds to it, and one compaction runs at a time."""
@@ -31,7 +40,9 @@ class DatedArchive:
     path: str
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch; adding it again after a failure replaces it."""
+        """Add a micro-batch. One that failed half-way is written anew, and one that is complete stays as it is."""
+        if _read_if_there(rows.sparkSession, f"{self.path}/written/batch={batch_id}") is not None:
+            return
         write_partitioned(rows.select("json_str", "order_date"), f"{self.path}/batches/batch={batch_id}", ["order_date"], mode="overwrite")
         # Only now the batch counts: the files above appear one by one.
         done = rows.sparkSession.range(batch_id, batch_id + 1, numPartitions=1)
@@ -71,17 +82,15 @@ class DatedArchive:
 
     def _compacted(self, spark: SparkSession) -> tuple[int, dict[str, str]]:
         # The last batch that was merged, and the run whose files hold each day.
-        try:
-            records = spark.read.parquet(f"{self.path}/compactions")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        records = _read_if_there(spark, f"{self.path}/compactions")
+        if records is None:
             return -1, {}
         upto = records.agg(F.max("upto")).first()[0]
         return upto, {r["day"]: r["run"] for r in records.where(F.col("upto") == upto).collect()}
 
     def _last_batch(self, spark: SparkSession) -> int:
-        return spark.read.parquet(f"{self.path}/written").agg(F.max("id")).first()[0]
+        written = _read_if_there(spark, f"{self.path}/written")
+        return -1 if written is None else written.agg(F.max("id")).first()[0]
 
     def _rows(self, spark: SparkSession) -> DataFrame:
         upto, holders = self._compacted(spark)
