@@ -189,11 +189,11 @@ def contributor_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commit_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected histories of the commit table over parent links."""
-    start_run(spark, "commit_graph_components")
-    return commit_components(table(spark, tables_dir, "repo_commits"))
+    folder, _ = start_run(spark, "commit_graph_components")
+    return commit_components(table(spark, tables_dir, "repo_commits"), work_dir=f"{folder}/rounds")
 
 
 def commit_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generation number of every commit."""
-    start_run(spark, "commit_generation")
-    return commit_generations(table(spark, tables_dir, "repo_commits"))
+    folder, _ = start_run(spark, "commit_generation")
+    return commit_generations(table(spark, tables_dir, "repo_commits"), work_dir=f"{folder}/rounds")
