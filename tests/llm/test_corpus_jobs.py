@@ -1,6 +1,7 @@
 """The text jobs on small tables with odd rows, against plain Python."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -70,6 +71,16 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(name):
         assert encoder.encode(text).tolist() == expected
 
 
+def test_encoder_remembers_the_words_of_a_large_vocabulary():
+    # Made-up words: a corpus in many languages has hundreds of thousands, and encoding one anew is slow.
+    encoder = Encoder(tokenizer_definition("word_bpe_49k.json"))
+    words = [" " + "".join(w) for w in itertools.islice(itertools.product("abcdefghij", repeat=6), 320_000)]
+    for i in range(0, len(words), 1000):
+        encoder.encode("".join(words[i : i + 1000]))
+    encoded = encoder.known | encoder.older
+    assert all(word in encoded for word in words[1:])
+
+
 def test_token_files_round_trip(spark, docs, no_docs, scratch):
     definition = tokenizer_definition("word_bpe_49k.json")
     encoder = Encoder(definition)
