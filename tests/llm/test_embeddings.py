@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tributary.llm.negatives import MultiIndex, codebook, mine_hard_negatives
+from tributary.llm import negatives
+from tributary.llm.negatives import MultiIndex, Walk, codebook, mine_hard_negatives
 from tributary.llm.whitening import whitened_components
 
 SCHEMA = "vec_id bigint, label int, vector array<bigint>, score string, shard int"
@@ -59,6 +60,32 @@ def test_clustered_vectors_need_few_cells():
     assert visited < 50 * 8 / 2  # of the eight cells with vectors, less than half
 
 
+def test_found_vectors_are_seldom_sorted(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(0, 100, (4000, 16)).round()  # without clusters, so that each anchor visits nearly all cells
+    index = MultiIndex(np.arange(4000), np.zeros(4000, int), vectors, tuple(codebook(h, 8) for h in np.split(vectors, 2, axis=1)))
+    best, sorts = negatives._best, []
+    monkeypatch.setattr(negatives, "_best", lambda *found: sorts.append(1) or best(*found))
+    everything = np.full((200, 1), 1 << 53)
+    search = (np.arange(200), np.zeros(200, int), vectors[:200], -everything, everything, 5, True)
+    (_, _, item, _), visited = index.search(*search)
+    assert visited > 200 * 32 and len(sorts) < 64  # fewer than there are cells
+    scores = vectors[:200] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert item.reshape(200, 5).tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].tolist()
+    monkeypatch.setattr(negatives, "_WAITING", 100)
+    assert index.search(*search)[0][2].tolist() == item.tolist()
+
+
+def test_cells_come_by_falling_bounds():
+    left, right = np.array([[5.0, 1, -np.inf], [0, 0, 0]]), np.array([[2.0, 7], [-np.inf, 3]])
+    walk, both = Walk(left, right), np.arange(2)
+    steps = [walk.next(both) for _ in range(4)]
+    assert [s[0][0] for s in steps] == [12, 8, 7, 3] and [s[1][0] for s in steps] == [1, 3, 0, 2]
+    assert [s[0][1] for s in steps] == [3, 3, 3, -np.inf] and [s[1][1] for s in steps[:3]] == [1, 3, 5]
+    assert walk.next(both[:1])[0] == -np.inf
+
+
 def test_whitening(spark, scratch):
     rng = np.random.default_rng(6)
     x = (rng.normal(0, 1, (500, 12)) @ rng.normal(0, 1, (12, 12)) * 300 + 100_000).astype(int)

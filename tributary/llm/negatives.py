hard_negatives: search and settle for many anchors at a time

Symptom: Mining hard negatives spent most of its CPU time in Python, 861 of 1,192 seconds per GB on 51,282 vectors.
Evidence: A profile showed all vectors found so far being sorted again after every cell, and a heap advanced cell by cell for each anchor.
Fix: What is found is sorted once per step of the search, and the cells' bounds are merged for a block of anchors at once, in the same order by falling bounds. The results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 456 -> 313 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4837 -> 1280 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 0.6 GB of input CPU 436 -> 310 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,15 +3,13 @@
 Vectors are dealt out to shards of bounded size. In each shard, the halves of its vectors are assigned to the
 nearest entry of a codebook, one for either half, and a vector's two entries name its cell. By the
 Cauchy-Schwarz inequality, no vector of a cell can score more against an anchor than the sum, over the halves,
-of the anchor's product with the entry and its length times the entry's radius. A heap yields an anchor's cells
-by falling bounds, and the search stops once no cell left can change what was found. So the result is exact, and
+of the anchor's product with the entry and its length times the entry's radius. An anchor visits the cells by
+falling bounds, and the search stops once no cell left can change what was found. So the result is exact, and
 how many cells are visited depends on how well the vectors cluster.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,7 +21,8 @@ from tributary.llm.tables import stored
 
 _SHARD = 1 << 17  # vectors in a shard, on average at most
 _BLOCK = 512  # anchors searched together
-_STEP = 1024  # vectors that an anchor asks for before what was found is settled
+_STEP = 1024  # vectors that an anchor asks for at first before what was found is settled, then twice as many each time
+_WAITING = 1 << 16  # vectors found that wait to be settled, over all anchors of a block
 _FAR = 1 << 53
 
 
@@ -43,6 +42,30 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
 
+class Walk:
+    """Yields the cells of many anchors at a time, those of each anchor by falling bounds.
+
+    ``left`` and ``right`` have a row for each anchor and a column for each entry of a codebook. A cell's bound is the
+    sum of its entries' bounds, so each entry on the left meets those on the right from the highest to the lowest, and
+    an anchor's next cell is the best of those that its entries on the left have ahead.
+    """
+
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        self.left, self.entries = left, right.shape[1]
+        right = np.pad(right, ((0, 0), (0, 1)), constant_values=-np.inf)  # ahead of an entry that has met all others
+        self.order = np.argsort(-right, axis=1, kind="stable")
+        self.right = np.take_along_axis(right, self.order, axis=1)
+        self.met = np.zeros(left.shape, np.int64)
+
+    def next(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds and numbers of the next cells of ``some`` anchors. The bound is -inf if none is left."""
+        ahead = self.left[some] + self.right[some[:, None], self.met[some]]
+        entry = ahead.argmax(axis=1)
+        other = self.order[some, self.met[some, entry]]
+        self.met[some, entry] += 1
+        return ahead[np.arange(len(some)), entry], entry * self.entries + other
+
+
 class MultiIndex:
     """The vectors of one shard in cells, each a pair of entries of the codebooks for the two halves."""
 
@@ -62,29 +85,13 @@ class MultiIndex:
     def halves(self, vectors: np.ndarray) -> list[np.ndarray]:
         return np.split(vectors, [self.codebooks[0].shape[1]], axis=1)
 
-    def walks(self, anchors: np.ndarray) -> list[Iterator[tuple[float, int]]]:
-        """For each anchor, the cells with vectors and the most that these can score, by falling bounds."""
+    def walk(self, anchors: np.ndarray) -> Walk:
+        """The way of each anchor through the cells, by the most that a vector of a cell can score."""
         bounds = []
         for centres, radius, half in zip(self.codebooks, self.radii, self.halves(anchors), strict=True):
             reach = np.linalg.norm(half, axis=1)[:, None] * np.where(radius < 0, 0, radius)
             bounds.append(np.where(radius < 0, -np.inf, half @ centres.T + reach))
-        return [self._walk(a, b) for a, b in zip(*bounds, strict=True)]
-
-    def _walk(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[float, int]]:
-        rows, columns = np.argsort(-left), np.argsort(-right)
-        left, right = left[rows].tolist(), right[columns].tolist()
-        heap = [(-left[0] - right[0], 0, 0)]
-        while heap:
-            bound, i, j = heapq.heappop(heap)
-            if bound == np.inf:
-                return
-            if j + 1 < len(right):
-                heapq.heappush(heap, (-left[i] - right[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(left):
-                heapq.heappush(heap, (-left[i + 1] - right[0], i + 1, 0))
-            cell = int(rows[i]) * len(right) + int(columns[j])
-            if self.starts[cell] < self.starts[cell + 1]:
-                yield -bound, cell
+        return Walk(*bounds)
 
     def search(
         self, ids: np.ndarray, labels: np.ndarray, anchors: np.ndarray, low: np.ndarray, high: np.ndarray, most: int, same: bool
@@ -99,41 +106,50 @@ class MultiIndex:
         found = tuple(np.zeros(0, np.int64) for _ in range(3))  # window counted over all anchors, score, id
         lowest = np.where(low > high, np.inf, low).astype(np.float64)
         floor = lowest.copy()  # what a vector has to score to be among the best of a window
-        walks = self.walks(anchors)
-        ahead, visited = [next(walk, None) for walk in walks], 0
-        live = range(len(anchors))
-        while live:
+        walk, sizes, visited = self.walk(anchors), np.diff(self.starts), 0
+        live, step = np.arange(len(anchors)), _STEP
+        while len(live):
             least = floor.min(axis=1)
-            asked, still = defaultdict(list), []
-            for a in live:
-                rows = 0
-                while rows < _STEP and ahead[a] is not None and ahead[a][0] + 0.5 >= least[a]:  # scores are whole numbers
-                    cell = ahead[a][1]
-                    asked[cell].append(a)
-                    rows += self.starts[cell + 1] - self.starts[cell]
-                    ahead[a] = next(walks[a], None)
-                if rows:
-                    still.append(a)
-            live = still
-            for cell, some in asked.items():
-                visited += len(some)
-                some = np.array(some)
+            asking, asked, rows = live, [], np.zeros(len(anchors), np.int64)
+            while len(asking):
+                bound, cell = walk.next(asking)
+                near = bound + 0.5 >= least[asking]  # scores are whole numbers
+                live = np.setdiff1d(live, asking[~near], assume_unique=True)
+                asking, cell = asking[near], cell[near]
+                rows[asking] += sizes[cell]
+                asked.append((cell[sizes[cell] > 0], asking[sizes[cell] > 0]))
+                asking = asking[rows[asking] < step]
+            step *= 2
+            cells, some = (np.concatenate(x) for x in zip(*asked, strict=True))
+            visited += len(cells)
+            order = np.argsort(cells, kind="stable")
+            cells, first = np.unique(cells[order], return_index=True)
+            new, waiting = [], 0
+            for cell, some in zip(cells, np.split(some[order], first[1:]), strict=False):
                 for start in range(self.starts[cell], self.starts[cell + 1], _STEP):
                     part = slice(start, min(start + _STEP, self.starts[cell + 1]))
                     scores = anchors[some] @ self.vectors[part].T
-                    fits = ((labels[some][:, None] == self.labels[part]) == same) & (scores >= floor[some].min(axis=1)[:, None])
-                    a, row = np.nonzero(fits & (ids[some][:, None] != self.ids[part]))
+                    a, row = np.nonzero((scores >= least[some][:, None]) & ((labels[some][:, None] == self.labels[part]) == same))
                     score, a, row = scores[a, row], some[a], row + start
-                    at, window = np.nonzero((score[:, None] >= floor[a]) & (score[:, None] <= high[a]))
-                    new = a[at] * windows + window, score[at].astype(np.int64), self.ids[row[at]]
-                    found = _best(*(np.concatenate(x) for x in zip(found, new, strict=True)), most)
-                    full = np.flatnonzero(np.bincount(found[0], minlength=floor.size) == most)
-                    last = np.searchsorted(found[0], full, "right") - 1
-                    floor.ravel()[full] = found[1][last]
+                    at, window = np.nonzero((score[:, None] >= floor[a]) & (score[:, None] <= high[a]) & (ids[a] != self.ids[row])[:, None])
+                    new.append((a[at] * windows + window, score[at].astype(np.int64), self.ids[row[at]]))
+                    waiting += len(at)
+                    if waiting >= _WAITING:
+                        found, new, waiting = _settled(found, new, floor, most), [], 0
+                        least = floor.min(axis=1)
+            found = _settled(found, new, floor, most)
         window, score, item = found
         return (window // windows, window % windows, item, score), visited
 
 
+def _settled(found: tuple[np.ndarray, ...], new: list[tuple[np.ndarray, ...]], floor: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The best of what was ``found`` before and what is ``new``. Raises the ``floor`` of windows that are full."""
+    found = _best(*(np.concatenate(x) for x in zip(found, *new, strict=True)), most)
+    full = np.flatnonzero(np.bincount(found[0], minlength=floor.size) == most)
+    floor.ravel()[full] = found[1][np.searchsorted(found[0], full, "right") - 1]
+    return found
+
+
 def _best(group: np.ndarray, score: np.ndarray, item: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first ``most`` of each group, by falling score and rising id."""
     order = np.lexsort((item, -score, group))
