@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.llm import negatives
 from tributary.llm.negatives import MultiIndex, Walk, codebook, mine_hard_negatives
@@ -40,6 +41,18 @@ def test_hard_negatives(spark, scratch, size, clusters):
     assert sorted(map(tuple, got.collect())) == sorted(_hard_negatives(rows))
 
 
+def test_vectors_are_computed_once(spark, scratch, monkeypatch):
+    rows = _vectors(4, 3)[:90]
+    incomplete = [(10, None, rows[1][2]), (10, 0, None), (11, 0, [None] * 4), (12, 0, []), (None, 0, rows[1][2])]  # ids that others have too
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows + incomplete], SCHEMA).repartition(3)
+    table = table.withColumn("vector", F.transform("vector", lambda c: c * 3))
+    plans, stored = [], negatives.stored
+    monkeypatch.setattr(negatives, "stored", lambda df, folder: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df, folder))
+    got = mine_hard_negatives(table, table["vec_id"] % 10 == 0, scratch)
+    assert sorted(map(tuple, got.collect())) == sorted(_hard_negatives([(i, label, [3 * c for c in v]) for i, label, v in rows]))
+    assert plans[0].count("transform(") == 1
+
+
 def test_hard_negatives_of_no_vectors(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert mine_hard_negatives(none, none["vec_id"] == 0, scratch).count() == 0

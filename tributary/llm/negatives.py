hard_negatives: compute each vector once before repeated ids are merged

Symptom: Reading the vectors was the most expensive JVM stage of mining hard negatives.
Evidence: In the plan, the filter on incomplete rows was pushed below the projection and repeated its expression, so each vector was computed three times.
Fix: Completeness is now checked in the aggregate that merges rows with equal ids. Incomplete rows still take no part, also beside complete ones with the same id.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 456 -> 313 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4837 -> 1280 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 0.6 GB of input CPU 436 -> 310 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -219,9 +219,11 @@ def mine_hard_negatives(
     """
     spark = vectors.sparkSession
     whole = vectors.select(F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"), F.col("vector").cast("array<bigint>"), F.coalesce(anchor, F.lit(False)).alias("anchor"))
-    whole = whole.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda c: c.isNull()))
-    rows = whole.groupBy("vec_id").agg(F.min(F.struct("label", "vector", "anchor")).alias("row")).select("vec_id", "row.*")
-    rows = stored(rows, work_dir)
+    # A filter here would be moved to where the vectors are computed, and compute them once for each mention.
+    complete = F.col("label").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda c: c.isNull())
+    first = F.min(F.when(complete, F.struct("label", "vector", "anchor")))
+    rows = whole.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(first.alias("row")).where(F.col("row").isNotNull())
+    rows = stored(rows.select("vec_id", "row.*"), work_dir)
     size, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     rows = rows.where(F.size("vector") == (longest or 0))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _SHARD))
