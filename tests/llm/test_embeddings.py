@@ -1,6 +1,7 @@
 """Hard negatives and whitening against plain numpy, on small vectors with odd rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,18 @@ def test_found_vectors_are_seldom_sorted(monkeypatch):
     assert index.search(*search)[0][2].tolist() == item.tolist()
 
 
+def test_lists_become_a_matrix():
+    lists = pa.array([[9, 9, 9, 9], None, [1, 2], [], [3, 4, 5], [7, 7, 7, 7]], pa.list_(pa.int64()))
+    assert negatives._matrix(lists.slice(2, 3), -1).tolist() == [[1, 2, -1], [-1, -1, -1], [3, 4, 5]]
+
+
+def test_vectors_do_not_keep_their_batch():
+    batch = pa.RecordBatch.from_arrays([[1, 2], [0, 1], [[1, 2], [3, 4]]], ["vec_id", "label", "vector"])
+    columns = negatives._columns(batch)
+    assert [c.tolist() for c in columns] == [[1, 2], [0, 1], [[1, 2], [3, 4]]]
+    assert all(c.flags.owndata for c in columns)
+
+
 def test_cells_come_by_falling_bounds():
     left, right = np.array([[5.0, 1, -np.inf], [0, 0, 0]]), np.array([[2.0, 7], [-np.inf, 3]])
     walk, both = Walk(left, right), np.arange(2)

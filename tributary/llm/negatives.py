hard_negatives: read vectors from Arrow columns instead of pandas rows

Symptom: Next to the search itself, Python workers still spent CPU time on getting vectors and score windows into matrices.
Evidence: Each vector arrived as an object of its own and was stacked with the others, and the windows of each anchor were padded one anchor at a time, in every shard.
Fix: The search reads Arrow batches, whose lists become a matrix at once. Ids and labels are copied, so that a batch's memory is freed after it was read. The results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 456 -> 313 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4837 -> 1280 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 0.6 GB of input CPU 436 -> 310 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,36 +158,49 @@ def _best(group: np.ndarray, score: np.ndarray, item: np.ndarray, most: int) ->
     return group[keep], score[keep], item[keep]
 
 
+def _matrix(lists: pa.ListArray, fill: int) -> np.ndarray:
+    """A row for each list, the shorter ones filled up."""
+    sizes = lists.value_lengths().to_numpy()
+    rows = np.full((len(lists), sizes.max()), fill)
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    return rows
+
+
+def _columns(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, labels and vectors, copied so that they do not keep the memory of the batch."""
+    return rows["vec_id"].to_numpy().copy(), rows["label"].to_numpy().copy(), _matrix(rows["vector"], 0).astype(np.float64)
+
+
 def _found(items: DataFrame, anchors: DataFrame, codebooks: tuple[np.ndarray, np.ndarray], shards: int, most: int, same: bool) -> DataFrame:
     """The best ``most`` vectors of all ``items`` in each window ``low`` to ``high`` of every anchor."""
 
-    def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, index = None, [], None
         for batch in batches:
-            for number, rows in batch.groupby("shard"):
+            numbers, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
+            for number, start, end in zip(numbers, starts, [*starts[1:], len(batch)], strict=False):
                 if number != shard:
                     shard, parts, index = number, [], None
-                asks = rows["low"].notna().to_numpy()
-                if not asks.all():
-                    parts.append((rows["vec_id"].to_numpy()[~asks], rows["label"].to_numpy()[~asks], np.stack(rows["vector"][~asks]).astype(np.float64)))
-                if not asks.any() or not parts and index is None:
+                rows = batch.slice(start, end - start)
+                first = rows["low"].null_count  # the shard's anchors come after its vectors
+                if first:
+                    parts.append(_columns(rows.slice(0, first)))
+                if first == len(rows) or not parts and index is None:
                     continue
                 index = index or MultiIndex(*(np.concatenate(x) for x in zip(*parts, strict=True)), codebooks)
                 parts = []
-                rows = rows[asks]
-                for start in range(0, len(rows), _BLOCK):
-                    some = rows.iloc[start : start + _BLOCK]
-                    ids, labels = some["vec_id"].to_numpy(), some["label"].to_numpy()
-                    width = max(map(len, some["low"]))
-                    low, high = (np.stack([np.pad(x, (0, width - len(x)), constant_values=fill) for x in some[n]]) for n, fill in (("low", 1), ("high", 0)))
-                    (a, window, item, score), _ = index.search(ids, labels, np.stack(some["vector"]).astype(np.float64), low, high, most, same)
-                    yield pd.DataFrame({"anchor_id": ids[a], "window": window, "item_id": item, "score": score})
+                for at in range(first, len(rows), _BLOCK):
+                    some = rows.slice(at, _BLOCK)
+                    ids, labels, vectors = _columns(some)
+                    low, high = _matrix(some["low"], 1), _matrix(some["high"], 0)  # what is filled up is an empty window
+                    (a, window, item, score), _ = index.search(ids, labels, vectors, low, high, most, same)
+                    yield pa.RecordBatch.from_arrays([ids[a], window.astype(np.int32), item, score], ["anchor_id", "window", "item_id", "score"])
 
     none = F.lit(None).cast("array<bigint>")
     dealt = items.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), "*", none.alias("low"), none.alias("high"))
     everywhere = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id", "label", "vector", "low", "high")
     met = dealt.unionByName(everywhere).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", F.col("low").isNotNull())
-    found = met.mapInPandas(search, "anchor_id bigint, window int, item_id bigint, score bigint")
+    found = met.mapInArrow(search, "anchor_id bigint, window int, item_id bigint, score bigint")
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "item_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
